@@ -70,13 +70,14 @@ def message_version(timestamp: Column, topic: Column, partition: Column, offset:
                     partition.cast("long").alias("block"), offset.cast("long").alias("pos"))
 
 
-def to_protein_rows(df: DataFrame, version: Column, n: int = DEFAULT_BUCKETS) -> DataFrame:
+def to_protein_rows(df: DataFrame, version: Column, n: int = DEFAULT_BUCKETS,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
     """Complete decoded or annotated records into versioned protein rows.
 
     ``df`` has ``db``, ``accession``, ``description`` and ``amino``; ``version``
     is a version struct over its columns.  The id's time is the version's time
     and its other bits come from the version's source and position, so the
-    same record always gets the same id.
+    same record always gets the same id.  Columns named in ``carry`` are kept.
     """
     v = df.select("*", version.alias("version"))
     uuid = time_uuid(F.col("version.ts"), F.col("version.source"), F.col("version.block"), F.col("version.pos"))
@@ -85,6 +86,7 @@ def to_protein_rows(df: DataFrame, version: Column, n: int = DEFAULT_BUCKETS) ->
         sequence_prefix(F.col("amino")).alias("firstaminos"),
         hash_bucket(F.col("amino"), n).alias("randompartition"),
         "version",
+        *carry,
     )
 
 
