@@ -142,6 +142,46 @@ def oversize_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.unionByName(msgs).where(F.col("amino_bytes") > MAX_KEY_BYTES)
 
 
+
+def topic_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message envelope of both protein topics, read as a stream from the
+    earliest offsets into an exactly-once file sink; returns the sink's rows."""
+    from seqforge.schema import MESSAGE_ENVELOPE_SCHEMA
+    from seqforge.streaming.preview import start_file_sink, subscribed
+
+    workspace = run_dir(spark, "topic-read")
+    folder, pattern = messages_source(base_dir)
+    stream = subscribed(read_envelope_files(spark, folder, file_pattern=pattern))
+    start_file_sink(stream, f"{workspace}/envelopes", f"{workspace}/_checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(MESSAGE_ENVELOPE_SCHEMA).parquet(f"{workspace}/envelopes")
+
+
+def topic_console_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Show arriving messages on the console as key and value text, from the
+    earliest offsets; returns every previewed row."""
+    from seqforge.streaming.preview import ConsolePreview
+
+    workspace = run_dir(spark, "topic-preview")
+    folder, pattern = messages_source(base_dir)
+    preview = ConsolePreview(f"{workspace}/preview")
+    preview.start(read_envelope_files(spark, folder, file_pattern=pattern), f"{workspace}/_checkpoint",
+                  available_now=True).awaitTermination()
+    return spark.read.parquet(preview.sink).drop("epoch")
+
+
+def cassandra_export(spark: SparkSession, base_dir: str, keyspace: str = "proteins",
+                     table: str = "protein") -> DataFrame:
+    """Rows of the message batch reduced to one per key, oversize sequences
+    rejected, written to the wide-column table when the session names a
+    Cassandra host; returns the rows for the write."""
+    from seqforge.plans.message_reports import versioned_rows
+    from seqforge.sinks.cassandra import connector_configured, prepare_export, write_cassandra
+
+    rows, _ = prepare_export(versioned_rows(spark, base_dir))
+    if connector_configured(spark):
+        write_cassandra(rows, keyspace, table)
+    return rows
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the input tables (DuckDB dialect).
 
@@ -166,11 +206,11 @@ _PREFIX_SQL = ("CASE WHEN length(amino) >= 6 THEN substr(amino, 1, 6) "
                "WHEN length(amino) >= 1 THEN substr(amino, 1, length(amino) - 1) ELSE '-' END")
 
 
-def _bulk_load_sql() -> str:
+def _bulk_load_sql(listings: str = "SELECT DISTINCT path, load_id, submitted_at FROM fasta_files") -> str:
     from seqforge.plans.fasta_reports import FASTA_RECORDS_CTE
 
     return f"""WITH {FASTA_RECORDS_CTE},
-listings AS (SELECT DISTINCT path, load_id, submitted_at FROM fasta_files),
+listings AS ({listings}),
 cand AS (
   SELECT g.db, g.accession, g.description, g.amino, l.submitted_at, g.path, g.record_no,
          {_BUCKET_SQL.replace('amino', 'g.amino')} AS randompartition
@@ -187,6 +227,10 @@ FROM ranked WHERE rn = 1"""
 # The table a bulk load of the whole manifest leaves, from an empty table.
 FASTA_BULK_LOAD_SQL = _bulk_load_sql()
 
+# The table the folder stream leaves: each path once, at its earliest listing.
+FASTA_FOLDER_STREAM_SQL = _bulk_load_sql(
+    "SELECT path, min(load_id) AS load_id, min(submitted_at) AS submitted_at FROM fasta_files GROUP BY path")
+
 # The old export migrated: one row per (db, amino, accession), latest write.
 LEGACY_STORE_IMPORT_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM protein_store),

@@ -31,8 +31,10 @@ def distinct_store(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def most_requested_sequence(spark: SparkSession, base_dir: str) -> str | None:
-    """The sequence searched most often (ties: smallest)."""
+    """The stored sequence searched most often (ties: smallest)."""
+    stored = tables.protein_store(spark, base_dir).select("amino")
     row = (tables.lookup_requests(spark, base_dir).where(F.col("amino").isNotNull())
+           .join(stored, "amino", "left_semi")
            .groupBy("amino").agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.col("n").desc(), F.col("amino").asc()).select("amino").first())
     return row[0] if row else None
@@ -161,8 +163,8 @@ _DISTINCT_STORE = "(SELECT DISTINCT * FROM protein_store)"
 _PREFIX = ("CASE WHEN length(amino) >= 6 THEN substr(amino, 1, 6) "
            "WHEN length(amino) >= 1 THEN substr(amino, 1, length(amino) - 1) ELSE '-' END")
 
-_MOST_REQUESTED = ("(SELECT amino FROM lookup_requests WHERE amino IS NOT NULL GROUP BY amino "
-                   "ORDER BY count(*) DESC, amino LIMIT 1)")
+_MOST_REQUESTED = ("(SELECT amino FROM lookup_requests WHERE amino IN (SELECT amino FROM protein_store) "
+                   "GROUP BY amino ORDER BY count(*) DESC, amino LIMIT 1)")
 
 SEQUENCE_LOOKUP_SQL = f"""
 SELECT DISTINCT uuid, db, accession, description, amino, firstaminos, randompartition, written_at
@@ -234,13 +236,3 @@ SHARED_SEQUENCES_SQL = f"""
 WITH d AS (SELECT DISTINCT amino, db, accession FROM protein_store)
 SELECT amino, count(*) AS entries, count(DISTINCT db) AS dbs FROM d GROUP BY amino HAVING count(*) >= 2
 """
-
-LEGACY_STORE_IMPORT_SQL = f"""
-WITH d AS {_DISTINCT_STORE},
-w AS (
-  SELECT *, row_number() OVER (PARTITION BY db, amino, accession ORDER BY written_at DESC, uuid DESC) AS rn
-  FROM d)
-SELECT uuid, db, accession, description, amino, {_PREFIX} AS firstaminos,
-       CAST(('0x' || substr(md5(amino), 1, 8))::BIGINT % 16 AS INTEGER) AS randompartition
-FROM w WHERE rn = 1
-"""
