@@ -30,16 +30,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqforge.functions.text import BYTE_ORDER_MARK, is_blank, strip_pad
-from seqforge.session import broadcast_if_small
 
 # Lines per chunk for line tables: about 4 MB of sequence text per window
 # partition, so the hottest file still spreads over many tasks.
 DEFAULT_CHUNK_LINES = 1 << 16
 
-# Files whose per-file bounds are broadcast to every task; above this count
-# the bounds are joined by a shuffle instead.
-MAX_BROADCAST_FILES = 2_000_000
-
 TEXT_BEFORE_HEADER = "text_before_header"
 
 _REST = 2147483647
@@ -70,83 +65,104 @@ def chunk_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
     )
 
 
-def _prepare(chunked: DataFrame, max_broadcast_files: int) -> tuple[DataFrame, DataFrame]:
-    """Remove a byte-order mark opening a file and a lone final '>' line.
+def _chunk_summary(chunked: DataFrame) -> DataFrame:
+    """Per (path, chunk): header counts and the facts about a file's first and
+    last line that the byte-order-mark and final-marker rules need.
 
-    Both rules need the file's first and last line, found by one small
-    per-file aggregate that is joined back (broadcast when the file count is
-    provably small).
+    Only fixed-width aggregates, so the map side combines in a hash table
+    without sorting the lines.
     """
-    bounds = chunked.groupBy("path").agg(
-        F.min(F.struct("chunk", "pos")).alias("first_line"),
-        F.max(F.struct("chunk", "pos")).alias("last_line"),
+    line = F.col("line")
+    lone_marker = line.isin(">", BYTE_ORDER_MARK + ">") & (F.coalesce(F.col("eol"), F.lit("")) == F.lit(""))
+    per_chunk = chunked.groupBy("path", "chunk").agg(
+        F.sum(line.startswith(">").cast("long")).alias("n_plain"),
+        F.min("pos").alias("first_pos"),
+        F.min_by(line.startswith(BYTE_ORDER_MARK + ">"), F.col("pos")).alias("opens_with_marked_header"),
+        F.max("pos").alias("last_pos"),
+        F.max_by(lone_marker, F.col("pos")).alias("ends_with_lone_marker"),
+        F.max_by(line == F.lit(BYTE_ORDER_MARK + ">"), F.col("pos")).alias("last_is_marked"),
     )
-    bounds_side, _ = broadcast_if_small(bounds, max_broadcast_files)
-    joined = chunked.join(bounds_side, "path")
-    here = F.struct("chunk", "pos")
-    opens_file = here == F.col("first_line")
-    text = (F.when(opens_file & F.col("line").startswith(BYTE_ORDER_MARK), F.substring("line", 2, _REST))
-            .otherwise(F.col("line")))
-    lone_final_marker = ((here == F.col("last_line")) & (text == F.lit(">"))
-                         & (F.coalesce(F.col("eol"), F.lit("")) == F.lit("")))
-    prepared = (joined
-                .where(~lone_final_marker)
-                .select("path", "chunk", "pos", text.alias("text"),
-                        text.startswith(">").alias("is_header")))
-    return prepared, bounds.select("path")
-
-
-def scan(chunked: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> FastaScan:
-    """Assemble records from chunked lines (see the module notes)."""
-    prepared, files = _prepare(chunked, max_broadcast_files)
-    header_flag = F.col("is_header").cast("long")
-
-    # Per chunk: headers before it in its file, and in it.
-    per_chunk = prepared.groupBy("path", "chunk").agg(F.sum(header_flag).alias("n_headers"))
+    whole_file = Window.partitionBy("path")
     earlier = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = per_chunk.select(
-        "path", "chunk", "n_headers",
-        F.coalesce(F.sum("n_headers").over(earlier), F.lit(0)).alias("before"),
+    first_chunk = F.col("chunk") == F.min("chunk").over(whole_file)
+    last_chunk = F.col("chunk") == F.max("chunk").over(whole_file)
+    staged = per_chunk.select(
+        "path", "chunk", "n_plain",
+        (first_chunk & F.col("opens_with_marked_header")).alias("bom_header"),
+        first_chunk.alias("first_chunk"),
+        (last_chunk & F.col("ends_with_lone_marker")
+         & (~F.col("last_is_marked") | (first_chunk & (F.col("first_pos") == F.col("last_pos"))))).alias("drop_last"),
     )
+    count = F.col("n_plain") + F.col("bom_header").cast("long")
+    return staged.select("*", F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias("before"))
 
-    # Within a chunk: k = headers seen so far; lines with equal k form a piece.
-    so_far = Window.partitionBy("path", "chunk").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = prepared.withColumn("k", F.sum(header_flag).over(so_far))
-    is_header = F.col("is_header")
+
+def scan(chunked: DataFrame) -> FastaScan:
+    """Assemble records from chunked lines (see the module notes)."""
+    line = F.col("line")
+    is_header = line.startswith(">")
+    summary = _chunk_summary(chunked)
+
+    # Within a chunk: k = plain headers seen so far; lines with equal k form a piece.
+    in_chunk = Window.partitionBy("path", "chunk").orderBy("pos")
+    numbered = chunked.select(
+        "path", "chunk", "pos", "line", is_header.alias("is_header"),
+        F.sum(is_header.cast("long")).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)).alias("k"),
+        F.row_number().over(in_chunk).alias("rn"),
+    )
+    nonblank = ~is_blank(line)
     pieces = numbered.groupBy("path", "chunk", "k").agg(
-        F.max(F.when(is_header, F.col("text"))).alias("header"),
+        F.max(F.when(F.col("is_header"), line)).alias("header"),
         F.sort_array(F.collect_list(
-            F.when(~is_header, F.struct(F.col("pos"), strip_pad(F.col("text")).alias("s"))))).alias("parts"),
-        F.min(F.when(~is_blank(F.col("text")), F.struct("pos", "text"))).alias("first_text"),
+            F.when(~F.col("is_header"), F.struct(F.col("pos"), strip_pad(line).alias("s"))))).alias("parts"),
+        F.max(F.when(F.col("rn") == 1, F.struct("pos", "line"))).alias("lead"),
+        F.min(F.when(nonblank & (F.col("rn") > 1), F.struct("pos", "line"))).alias("later_text"),
     )
-    placed = (pieces.join(summary, ["path", "chunk"])
-              .withColumn("record_no", F.col("before") + F.col("k"))
-              .withColumn("seq", F.array_join(F.col("parts.s"), "")))
+    placed = pieces.join(summary, ["path", "chunk"])
+    bom = F.col("bom_header")
+    record_no = F.col("before") + bom.cast("long") + F.col("k")
+    chunk_last = F.col("before") + bom.cast("long") + F.col("n_plain")
+    marked_piece = bom & (F.col("k") == 0)
+    parts = F.when(marked_piece, F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0)))).otherwise(F.col("parts"))
+    placed = placed.select(
+        "path", "chunk", "k", "lead", "later_text", "first_chunk",
+        record_no.alias("record_no"),
+        ((F.col("k") >= 1) | marked_piece).alias("has_header"),
+        (record_no < chunk_last).alias("not_last"),
+        (F.col("drop_last") & (record_no == chunk_last)).alias("dropped"),
+        F.when(marked_piece, F.substring("lead.line", 2, _REST)).otherwise(F.col("header")).alias("description"),
+        F.array_join(parts["s"], "").alias("seq"),
+    ).where(~F.col("dropped"))
 
     # A piece with a header that is not the chunk's last record is complete.
-    complete = (F.col("k") >= 1) & (F.col("k") < F.col("n_headers"))
-    finished = placed.where(complete).select(
-        "path", "record_no", F.col("header").alias("description"), F.col("seq").alias("amino"))
+    complete = F.col("has_header") & F.col("not_last")
+    finished = placed.where(complete).select("path", "record_no", "description", F.col("seq").alias("amino"))
     merged = (placed.where(~complete & (F.col("record_no") >= 1))
               .groupBy("path", "record_no")
-              .agg(F.max("header").alias("description"),
+              .agg(F.max("description").alias("description"),
                    F.sort_array(F.collect_list(F.struct("chunk", "seq"))).alias("segments"))
               .select("path", "record_no", "description",
                       F.array_join(F.col("segments.seq"), "").alias("amino")))
     records = finished.unionByName(merged)
 
+    # Preamble: the first non-blank line before the file's first header; a
+    # byte-order mark opening the file does not count as text.
+    lead_text = F.when(F.col("first_chunk") & F.col("lead.line").startswith(BYTE_ORDER_MARK),
+                       F.substring("lead.line", 2, _REST)).otherwise(F.col("lead.line"))
+    lead_candidate = F.when(~is_blank(lead_text), F.struct(F.col("lead.pos").alias("pos"), lead_text.alias("line")))
     rejects = (placed.where(F.col("record_no") == 0)
-               .groupBy("path").agg(F.min("first_text").alias("first"))
+               .select("path", F.least(lead_candidate, F.col("later_text")).alias("candidate"))
+               .groupBy("path").agg(F.min("candidate").alias("first"))
                .where(F.col("first").isNotNull())
                .select("path", F.lit(TEXT_BEFORE_HEADER).alias("reason"),
-                       F.col("first.pos").alias("line_no"), F.col("first.text").alias("line")))
+                       F.col("first.pos").alias("line_no"), F.col("first.line").alias("line")))
+    files = summary.select("path").distinct()
     return FastaScan(records=records, rejects=rejects, files=files)
 
 
-def scan_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
-                    max_broadcast_files: int = MAX_BROADCAST_FILES) -> FastaScan:
+def scan_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> FastaScan:
     """Scan a table of FASTA lines ``(path, line_no, line, eol)``."""
-    return scan(chunk_line_table(lines, chunk_lines), max_broadcast_files)
+    return scan(chunk_line_table(lines, chunk_lines))
 
 
 def residues(amino: Column) -> Column:
