@@ -97,8 +97,13 @@ def _chunk_summary(chunked: DataFrame) -> DataFrame:
     return staged.select("*", F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias("before"))
 
 
-def scan(chunked: DataFrame) -> FastaScan:
-    """Assemble records from chunked lines (see the module notes)."""
+def place(chunked: DataFrame) -> DataFrame:
+    """Pieces of records with their file-wide ``record_no`` (0 for preamble pieces).
+
+    This is the one step that shuffles the lines.  Callers that consume the
+    records and the rejects in separate jobs can checkpoint its result and
+    finish from there without rescanning.
+    """
     line = F.col("line")
     is_header = line.startswith(">")
     summary = _chunk_summary(chunked)
@@ -132,8 +137,14 @@ def scan(chunked: DataFrame) -> FastaScan:
         (F.col("drop_last") & (record_no == chunk_last)).alias("dropped"),
         F.when(marked_piece, F.substring("lead.line", 2, _REST)).otherwise(F.col("header")).alias("description"),
         F.array_join(parts["s"], "").alias("seq"),
-    ).where(~F.col("dropped"))
+    )
+    return placed
 
+
+def finish(placed: DataFrame) -> FastaScan:
+    """Records, rejects and file list from placed pieces."""
+    files = placed.select("path").distinct()
+    placed = placed.where(~F.col("dropped"))
     # A piece with a header that is not the chunk's last record is complete.
     complete = F.col("has_header") & F.col("not_last")
     finished = placed.where(complete).select("path", "record_no", "description", F.col("seq").alias("amino"))
@@ -156,10 +167,14 @@ def scan(chunked: DataFrame) -> FastaScan:
                .where(F.col("first").isNotNull())
                .select("path", F.lit(TEXT_BEFORE_HEADER).alias("reason"),
                        F.col("first.pos").alias("line_no"), F.col("first.line").alias("line")))
-    files = summary.select("path").distinct()
     return FastaScan(records=records, rejects=rejects, files=files)
 
 
+def scan(chunked: DataFrame) -> FastaScan:
+    """Assemble records from chunked lines (see the module notes)."""
+    return finish(place(chunked))
+
+
 def scan_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> FastaScan:
     """Scan a table of FASTA lines ``(path, line_no, line, eol)``."""
     return scan(chunk_line_table(lines, chunk_lines))

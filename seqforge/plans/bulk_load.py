@@ -3,9 +3,10 @@
 One run loads every pending load of the manifest in a single distributed job:
 
 1. listings (path, load_id, submitted_at) of loads without a completion report;
-2. the lines of their files are scanned into records (see ``operators.fasta``)
-   and the annotated records are checkpointed to shared storage, which cuts
-   the lineage so later steps and task retries never rescan the lines;
+2. the lines of their files are assembled into numbered record pieces (see
+   ``operators.fasta``), which are checkpointed to shared storage; this cuts
+   the lineage, so the table, rejects and report steps and any task retry
+   start from the pieces and never rescan or reshuffle the lines;
 3. records join their listings (a path listed twice is loaded twice, each
    listing giving its own version ``(submitted_at, path, record_no)``);
 4. the table write, the rejects write and the per-load reports all use the
@@ -121,10 +122,11 @@ def bulk_load(spark: SparkSession, lines: DataFrame, manifest: DataFrame, tables
     listing_side, _ = broadcast_if_small(pending, MAX_BROADCAST_LISTINGS)
 
     paths, _ = broadcast_if_small(pending.select("path").distinct(), MAX_BROADCAST_LISTINGS)
-    scan = fasta_ops.scan_line_table(lines.join(paths, "path", "left_semi"), chunk_lines)
-    records = annotate_headers(scan.records).checkpoint(eager=True)
-    file_rejects = scan.rejects.checkpoint(eager=True)
-    present = scan.files.checkpoint(eager=True)
+    chunked = fasta_ops.chunk_line_table(lines.join(paths, "path", "left_semi"), chunk_lines)
+    scan = fasta_ops.finish(fasta_ops.place(chunked).checkpoint(eager=True))
+    records = annotate_headers(scan.records)
+    file_rejects = scan.rejects
+    present = scan.files
 
     listed = records.join(listing_side, "path").withColumn(BATCH, load_batch(F.col("load_id")))
     good = listed.where(~F.col("malformed"))

@@ -182,6 +182,48 @@ def cassandra_export(spark: SparkSession, base_dir: str, keyspace: str = "protei
         write_cassandra(rows, keyspace, table)
     return rows
 
+
+def fasta_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a bulk load quarantines: files with text before their first
+    header and records with malformed headers, once per listing."""
+    load = load_files(spark, base_dir, run_dir(spark, "load-rejects"))
+    return load.rejects.read().drop(BATCH)
+
+
+def fasta_load_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-load completion reports a bulk load writes."""
+    load = load_files(spark, base_dir, run_dir(spark, "load-reports"))
+    return load.reports.read().drop(BATCH)
+
+
+def fasta_missing_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings a bulk load found without lines (missing or empty files)."""
+    load = load_files(spark, base_dir, run_dir(spark, "load-missing"))
+    return load.missing.read().drop(BATCH)
+
+
+def stream_ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rejects table the message ingest writes, with reason and position."""
+    ingest = ingest_topic(spark, messages_source(base_dir), run_dir(spark, "stream-rejects"))
+    return ingest.rejects.read().drop(BATCH)
+
+
+def ingested_sequence_lookup(spark: SparkSession, base_dir: str, s: str | None = None,
+                             d: str | None = None) -> DataFrame:
+    """Exact sequence lookup on the table fed by files and stream, reading only
+    the sequence's bucket; by default the most requested stored sequence."""
+    workspace = run_dir(spark, "ingested-lookup")
+    shared = ProteinTable(spark, f"{workspace}/proteins", DEFAULT_BUCKETS)
+    load_files(spark, base_dir, f"{workspace}/files", table=shared)
+    ingest_topic(spark, messages_source(base_dir), f"{workspace}/stream", table=shared)
+    if s is None:
+        row = (tables.lookup_requests(spark, base_dir).where(F.col("amino").isNotNull())
+               .join(shared.versions().select("amino"), "amino", "left_semi")
+               .groupBy("amino").agg(F.count(F.lit(1)).alias("n"))
+               .orderBy(F.col("n").desc(), F.col("amino").asc()).first())
+        s = row["amino"] if row else ""
+    return shared.lookup(s, d)
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the input tables (DuckDB dialect).
 
@@ -206,6 +248,12 @@ _PREFIX_SQL = ("CASE WHEN length(amino) >= 6 THEN substr(amino, 1, 6) "
                "WHEN length(amino) >= 1 THEN substr(amino, 1, length(amino) - 1) ELSE '-' END")
 
 
+def _FASTA_CTE() -> str:
+    from seqforge.plans.fasta_reports import FASTA_RECORDS_CTE
+
+    return FASTA_RECORDS_CTE
+
+
 def _bulk_load_sql(listings: str = "SELECT DISTINCT path, load_id, submitted_at FROM fasta_files") -> str:
     from seqforge.plans.fasta_reports import FASTA_RECORDS_CTE
 
@@ -240,3 +288,37 @@ w AS (
 SELECT uuid, db, accession, description, amino, {_PREFIX_SQL} AS firstaminos, {_BUCKET_SQL} AS randompartition
 FROM w WHERE rn = 1
 """
+
+# Quarantined input of a bulk load of the whole manifest.
+FASTA_LOAD_REJECTS_SQL = f"""WITH {_FASTA_CTE()},
+listings AS (SELECT DISTINCT path, load_id, submitted_at FROM fasta_files)
+SELECT 'record' AS kind, a.path, a.record_no, CAST(NULL AS BIGINT) AS line_no, a.description AS text,
+       'malformed_header' AS reason, l.load_id, l.submitted_at
+FROM annotated a JOIN listings l ON l.path = a.path WHERE a.malformed
+UNION ALL
+SELECT 'file', r.path, CAST(NULL AS BIGINT), r.line_no, r.line, r.reason, l.load_id, l.submitted_at
+FROM file_rejects r JOIN listings l ON l.path = r.path"""
+
+# Per-load reports of a bulk load of the whole manifest.
+FASTA_LOAD_REPORTS_SQL = f"""WITH {_FASTA_CTE()},
+per_file AS (
+  SELECT path, count(*) AS records, count(*) FILTER (WHERE NOT malformed) AS valid,
+         count(*) FILTER (WHERE malformed) AS malformed
+  FROM annotated GROUP BY path),
+present AS (SELECT DISTINCT path FROM fasta_lines),
+listed AS (SELECT DISTINCT load_id, path FROM fasta_files)
+SELECT l.load_id, count(*) AS files, count(p.path) AS present,
+       CAST(coalesce(sum(f.records), 0) AS BIGINT) AS records,
+       CAST(coalesce(sum(f.valid), 0) AS BIGINT) AS valid,
+       CAST(coalesce(sum(f.malformed), 0) AS BIGINT) AS malformed,
+       count(r.path) AS file_rejects
+FROM listed l
+LEFT JOIN present p ON p.path = l.path
+LEFT JOIN per_file f ON f.path = l.path
+LEFT JOIN file_rejects r ON r.path = l.path
+GROUP BY l.load_id"""
+
+# Listings whose file has no lines.
+FASTA_MISSING_FILES_SQL = """
+SELECT DISTINCT path, load_id, submitted_at FROM fasta_files
+WHERE path NOT IN (SELECT DISTINCT path FROM fasta_lines)"""

@@ -170,6 +170,17 @@ class ProteinTable:
         cols = PROTEIN_COLUMNS + (["version"] if keep_version else [])
         return resolved.select(*cols)
 
+    def lookup(self, amino: str, db: str | None = None) -> DataFrame:
+        """Rows whose sequence equals ``amino`` (within ``db`` if given).
+
+        Reads only the sequence's bucket directory: the bucket is computed
+        from the searched sequence and becomes a partition filter.
+        """
+        from seqforge.operators.lookup import find_sequence
+
+        found = find_sequence(self.versions(), amino, db, self.buckets).drop(BATCH)
+        return resolve_latest(found, keep_version=False).select(*PROTEIN_COLUMNS)
+
     def compact_to(self, target: ProteinTable, batch: str = "compacted") -> ProteinTable:
         """Rewrite this table as one row per key into ``target``; this table is unchanged."""
         if target.location == self.location:
