@@ -25,17 +25,24 @@ from seqforge.operators.fasta import DEFAULT_CHUNK_LINES
 
 def chunk_text_lines(text: DataFrame, path: Column | None = None,
                      chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Chunk a frame read by the text source (``value`` plus ``_metadata``)."""
+    """Chunk a frame read by the text source (``value`` plus ``_metadata``).
+
+    ``path`` names the logical file (default: the physical file).  When one
+    logical file is stored as several part files, its parts follow each other
+    in file-name order.
+    """
     pos = F.monotonically_increasing_id()
     staged = text.select(
         (path if path is not None else F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
         pos.alias("pos"),
         F.col("value").alias("line"),
     )
+    run = F.expr(f"pos div {int(chunk_lines)}")
     return staged.select(
         "path",
-        F.struct(F.col("split_start"), F.expr(f"pos div {int(chunk_lines)}").alias("run")).alias("chunk"),
+        F.struct(F.col("part"), F.col("split_start"), run.alias("run")).alias("chunk"),
         "pos", "line", F.lit(None).cast("string").alias("eol"))
 
 
@@ -49,6 +56,20 @@ def read_fasta_text(spark: SparkSession, paths: str | Sequence[str], recursive:
     return chunk_text_lines(text, chunk_lines=chunk_lines)
 
 
+def read_fasta_parts(spark: SparkSession, root: str, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Read FASTA files stored as part files under ``root/path=<file path>/``.
+
+    Each ``path=`` folder holds one FASTA file cut into parts at line ends,
+    in file-name order (the layout Spark's text writer produces with
+    ``partitionBy("path")`` after range-partitioning by position).
+    """
+    text = (spark.read.option("basePath", root)
+            .option("recursiveFileLookup", "false")
+            .schema("value string, path string")
+            .text(root))
+    return chunk_text_lines(text, F.col("path"), chunk_lines)
+
+
 def relative_path(root_uri: str) -> Column:
     """The file path relative to the folder ``root_uri`` (a qualified URI)."""
     prefix = root_uri.rstrip("/") + "/"
