@@ -56,11 +56,11 @@ def stream_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads delivered at two or more positions: the replays to absorb.
 
-    Groups by a 256-bit digest of the value bytes and keeps the bytes' exact
-    equality inside the group, so long payloads are not shuffled as keys twice.
+    Groups by the exact value bytes; the aggregate combines map-side, so a
+    payload replayed many times costs one partial row per task.
     """
     m = tables.messages(spark, base_dir).where(F.octet_length("value") > 0)
-    grouped = (m.groupBy(F.sha2(F.col("value"), 256).alias("digest"), F.col("value"))
+    grouped = (m.groupBy("value")
                .agg(F.count(F.lit(1)).alias("deliveries"),
                     F.count_distinct("topic", "partition").alias("partitions"),
                     F.min("timestamp").alias("first_timestamp"))

@@ -104,8 +104,12 @@ def store_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def legacy_duplicate_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records the old random bucketing stored under two or more buckets."""
-    return (distinct_store(spark, base_dir).groupBy("db", "accession", "amino")
+    """Records the old random bucketing stored under two or more buckets.
+
+    Both aggregates ignore exact copies, so the export is aggregated as is,
+    in one shuffle.
+    """
+    return (tables.protein_store(spark, base_dir).groupBy("db", "accession", "amino")
             .agg(F.count_distinct("randompartition").alias("buckets"), F.max("written_at").alias("last_written_at"))
             .where(F.col("buckets") >= 2))
 
@@ -120,7 +124,7 @@ def sequence_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shared_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sequences stored under two or more (db, accession) entries."""
-    entries = distinct_store(spark, base_dir).select("amino", "db", "accession").distinct()
+    entries = tables.protein_store(spark, base_dir).select("amino", "db", "accession").distinct()
     return (entries.groupBy("amino")
             .agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("db").alias("dbs"))
             .where(F.col("entries") >= 2))
@@ -143,9 +147,10 @@ def legacy_rows(spark: SparkSession, base_dir: str, n: int = DEFAULT_BUCKETS) ->
     """The export reduced to one row per (db, amino, accession), latest write first.
 
     The winner has the greatest written_at, ties broken by the greater uuid;
-    prefix and bucket are recomputed.
+    prefix and bucket are recomputed.  Exact copies cannot change the winner,
+    so the export is reduced in one aggregation.
     """
-    s = distinct_store(spark, base_dir)
+    s = tables.protein_store(spark, base_dir)
     winner = F.max_by(F.struct("uuid", "description", "written_at"), F.struct("written_at", "uuid"))
     latest = s.groupBy("db", "amino", "accession").agg(winner.alias("w"))
     return latest.select(
