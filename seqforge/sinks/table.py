@@ -142,18 +142,28 @@ class ProteinTable:
         return self
 
     # -- writes ---------------------------------------------------------
-    def write_batch(self, rows: DataFrame, batch: str | None = None) -> None:
+    def write_batch(self, rows: DataFrame, batch: str | None = None, layout: str = "range") -> None:
         """Write versioned rows as batch ``batch`` (or the rows' own ``batch``).
 
         Rows are first reduced to the highest version per key within their
         batch, then laid out by bucket and sorted by sequence and accession.
+        ``layout="range"`` (large loads) range-partitions by
+        (bucket, batch, amino, accession), so each file covers a narrow,
+        non-overlapping sequence range; it costs a sampling pass.
+        ``layout="bucket"`` (small micro-batches) writes one sorted file per
+        bucket without sampling.
         """
         self.create()
         if batch is not None:
             rows = rows.withColumn(BATCH, F.lit(batch))
         reduced = resolve_latest(rows, key=[*KEY_COLUMNS, BATCH])
-        laid_out = (reduced.repartitionByRange(BUCKET, BATCH, "amino", "accession")
-                    .sortWithinPartitions(BUCKET, BATCH, "amino", "accession"))
+        if layout == "range":
+            spread = reduced.repartitionByRange(BUCKET, BATCH, "amino", "accession")
+        elif layout == "bucket":
+            spread = reduced.repartition(self.buckets, BUCKET)
+        else:
+            raise ValueError(f"unknown layout {layout!r}")
+        laid_out = spread.sortWithinPartitions(BUCKET, BATCH, "amino", "accession")
         self._batches.write(laid_out)
         if self.name:
             self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")

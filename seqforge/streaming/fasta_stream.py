@@ -53,7 +53,7 @@ class FastaFolderIngest:
         good = records.where(~F.col("malformed"))
         rows = to_protein_rows(good, file_version(F.col("submitted_at"), F.col("path"), F.col("record_no")),
                                self.table.buckets).withColumn(BATCH, F.lit(batch))
-        self.table.write_batch(rows)
+        self.table.write_batch(rows, layout="bucket")
         record_rejects = records.where(F.col("malformed")).select(
             F.lit("record").alias("kind"), "path", "record_no", F.lit(None).cast("long").alias("line_no"),
             F.col("description").alias("text"), F.lit("malformed_header").alias("reason"),

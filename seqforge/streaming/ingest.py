@@ -69,19 +69,22 @@ class MessageIngest:
         self.offsets = offsets
 
     def __call__(self, batch_df: DataFrame, epoch_id: int) -> None:
-        batch = stream_batch_id(epoch_id)
-        batch_df = batch_df.persist()
+        self.process(batch_df, epoch_id, stream_batch_id(epoch_id))
+
+    def process(self, batch_df: DataFrame, epoch_id: int, batch: str) -> None:
+        # The table, rejects and counts all read the decoded batch; keep it for
+        # the batch's duration so the JSON is parsed once.
+        decoded = msg.decode(batch_df).persist()
         try:
-            self.process(batch_df, epoch_id, batch)
+            self._write(batch_df, decoded, epoch_id, batch)
         finally:
-            batch_df.unpersist()
+            decoded.unpersist()
 
-    def process(self, batch_df: DataFrame, epoch_id: int, batch: str) -> None:
-        decoded = msg.decode(batch_df)
+    def _write(self, batch_df: DataFrame, decoded: DataFrame, epoch_id: int, batch: str) -> None:
         records = msg.decoded_records(decoded)
         version = message_version(F.col("timestamp"), F.col("topic"), F.col("partition"), F.col("offset"))
         rows = to_protein_rows(records, version, self.table.buckets).withColumn(BATCH, F.lit(batch))
-        self.table.write_batch(rows)
+        self.table.write_batch(rows, layout="bucket")
         self.rejects.write(msg.decode_rejects(decoded).withColumn(BATCH, F.lit(batch)))
         if self.offsets is not None:
             self.offsets.write(msg.offset_ranges(batch_df)

@@ -88,3 +88,21 @@ def test_folder_stream_restart(spark, scratch_dir):
                     ("UNKNOWN", "A9", "WW"): ">A9|free"}
     got = sorted((r.kind, r.path, r.reason) for r in rejects.read().collect())
     assert got == [("file", "a/two.fasta", "text_before_header"), ("record", "b/three.fa", "malformed_header")]
+
+
+def test_stream_files_sorted_within_buckets(spark, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    base = sf_dir("sf0.01")
+    it = IngestTables(spark, os.path.join(scratch_dir, "ingest"))
+    for t in (it.rejects, it.counts, it.offsets):
+        t.create()
+    it.ingest()(spark.read.parquet(os.path.join(base, "messages.parquet")), 7)
+    files = glob.glob(os.path.join(it.table.location, "randompartition=*", "batch=*", "*.parquet"))
+    assert files
+    for f in files:
+        rows = pq.read_table(f, columns=["amino", "accession"]).to_pylist()
+        keys = [(r["amino"].encode("utf-8"), r["accession"].encode("utf-8")) for r in rows]
+        assert keys == sorted(keys), f
