@@ -29,9 +29,10 @@ from seqforge.operators.records import annotate_headers, file_version, to_protei
 from seqforge.session import broadcast_if_small
 from seqforge.sinks.table import BATCH, BatchTable, ProteinTable
 
-# Manifests are small (one row per listing); they are broadcast to the record
-# join when they hold at most this many listings, else shuffled.
-MAX_BROADCAST_LISTINGS = 1_000_000
+# Manifests are small (one row per listing: a path, two ids, a time, about
+# 100 bytes); up to this many listings (about 10 MB) they are broadcast to the
+# record join, beyond it the join shuffles with adaptive skew splitting.
+MAX_BROADCAST_LISTINGS = 100_000
 
 FILE_REJECTS_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),          # 'file' or 'record'

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seqforge.functions.derived import sequence_prefix
 from seqforge.operators import fasta as fasta_ops
-from seqforge.operators.records import split_headers
+from seqforge.operators.records import annotate_headers, split_headers
 from seqforge.sources import tables
 
 
@@ -53,15 +53,16 @@ def sequence_prefix_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def record_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of a full scan, valid and malformed, and rejected files."""
     scan = scan_collection(spark, base_dir)
-    _, bad = split_headers(scan.records)
-    malformed_flag = F.col("malformed").cast("long")
-    from seqforge.operators.records import annotate_headers
-
-    counts = annotate_headers(scan.records).agg(
-        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum(malformed_flag), F.lit(0)).alias("malformed"))
-    rejected = scan.rejects.agg(F.count(F.lit(1)).alias("file_rejects"))
-    return counts.crossJoin(rejected).select(
-        "records", (F.col("records") - F.col("malformed")).alias("valid"), "malformed", "file_rejects")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    flags = annotate_headers(scan.records).select(
+        one.alias("record"), F.col("malformed").cast("long").alias("bad"), zero.alias("rejected"))
+    rejected = scan.rejects.select(zero.alias("record"), zero.alias("bad"), one.alias("rejected"))
+    totals = flags.unionByName(rejected).agg(
+        F.coalesce(F.sum("record"), zero).alias("records"),
+        F.coalesce(F.sum("bad"), zero).alias("malformed"),
+        F.coalesce(F.sum("rejected"), zero).alias("file_rejects"))
+    return totals.select("records", (F.col("records") - F.col("malformed")).alias("valid"), "malformed",
+                         "file_rejects")
 
 
 def proteins_per_db(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,8 +73,6 @@ def proteins_per_db(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: records, malformed headers, leading junk flag, residue total."""
-    from seqforge.operators.records import annotate_headers
-
     scan = scan_collection(spark, base_dir)
     per_file = (annotate_headers(scan.records)
                 .groupBy("path")
@@ -107,8 +106,6 @@ def manifest_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load: listed files, files present, their records and valid records."""
-    from seqforge.operators.records import annotate_headers
-
     scan = scan_collection(spark, base_dir)
     per_file = (annotate_headers(scan.records).groupBy("path")
                 .agg(F.count(F.lit(1)).alias("records"),

@@ -5,7 +5,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from seqforge.operators.upsert import resolve_latest
 from seqforge.plans import bulk_load as bl
