@@ -224,6 +224,31 @@ def ingested_sequence_lookup(spark: SparkSession, base_dir: str, s: str | None =
         s = row["amino"] if row else ""
     return shared.lookup(s, d)
 
+
+def combined_source_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per database of the table fed by files and stream: its keys, how many
+    the file load won, how many the stream won, and how many both wrote."""
+    workspace = run_dir(spark, "combined-sources")
+    shared = ProteinTable(spark, f"{workspace}/proteins", DEFAULT_BUCKETS)
+    load_files(spark, base_dir, f"{workspace}/files", table=shared)
+    ingest_topic(spark, messages_source(base_dir), f"{workspace}/stream", table=shared)
+    return source_summary(shared)
+
+
+def source_summary(table: ProteinTable) -> DataFrame:
+    """Winning source and source overlap per key, totalled per database."""
+    kind = F.when(F.col(BATCH).startswith("load-"), F.lit("file")).otherwise(F.lit("message"))
+    per_key = (table.versions().withColumn("kind", kind)
+               .groupBy("db", "randompartition", "amino", "accession")
+               .agg(F.max_by("kind", "version").alias("winner"),
+                    F.max((F.col("kind") == "file").cast("int")).alias("has_file"),
+                    F.max((F.col("kind") == "message").cast("int")).alias("has_message")))
+    return (per_key.groupBy("db")
+            .agg(F.count(F.lit(1)).alias("keys"),
+                 F.sum((F.col("winner") == "file").cast("long")).alias("won_by_files"),
+                 F.sum((F.col("winner") == "message").cast("long")).alias("won_by_messages"),
+                 F.sum((F.col("has_file") * F.col("has_message")).cast("long")).alias("in_both")))
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the input tables (DuckDB dialect).
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,7 +142,7 @@ class ProteinTable:
         return self
 
     # -- writes ---------------------------------------------------------
-    def write_batch(self, rows: DataFrame, batch: str | None = None, layout: str = "range") -> None:
+    def write_batch(self, rows: DataFrame, batch: str | None = None, layout: str = "range") -> int:
         """Write versioned rows as batch ``batch`` (or the rows' own ``batch``).
 
         Rows are first reduced to the highest version per key within their
@@ -152,6 +152,7 @@ class ProteinTable:
         non-overlapping sequence range; it costs a sampling pass.
         ``layout="bucket"`` (small micro-batches) writes one sorted file per
         bucket without sampling.
+        Returns the number of rows written.
         """
         self.create()
         if batch is not None:
@@ -164,9 +165,12 @@ class ProteinTable:
         else:
             raise ValueError(f"unknown layout {layout!r}")
         laid_out = spread.sortWithinPartitions(BUCKET, BATCH, "amino", "accession")
-        self._batches.write(laid_out)
+        # Count the rows while they are written, without a separate job.
+        written = Observation("protein_table_write")
+        self._batches.write(laid_out.observe(written, F.count(F.lit(1)).alias("rows")))
         if self.name:
             self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        return int(written.get.get("rows", 0))
 
     # -- reads ----------------------------------------------------------
     def versions(self) -> DataFrame:

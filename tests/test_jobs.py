@@ -110,3 +110,24 @@ def test_oversize_sequences(spark):
     rows = got.collect()
     assert all(r.amino_bytes > 65535 for r in rows)
     assert {r.source for r in rows} <= {"file", "message"}
+
+
+def test_combined_source_summary(spark, scratch_dir):
+    base = sf_dir("sf0.01")
+    shared = ProteinTable(spark, os.path.join(scratch_dir, "shared"))
+    written = jobs.load_files(spark, base, os.path.join(scratch_dir, "files"), table=shared)
+    jobs.ingest_topic(spark, jobs.messages_source(base), os.path.join(scratch_dir, "stream"), table=shared)
+    summary = jobs.source_summary(shared).collect()
+    resolved = shared.read(keep_version=True).collect()
+    assert sum(r["keys"] for r in summary) == len(resolved)
+    by_files = sum(1 for r in resolved if r.version.source.startswith("landing") or "/" in r.version.source)
+    assert sum(r.won_by_files for r in summary) == by_files
+    assert all(r.won_by_files + r.won_by_messages == r["keys"] for r in summary)
+    assert written.table.versions().count() >= len(resolved)
+
+
+def test_write_reports_rows(spark, scratch_dir):
+    table = ProteinTable(spark, os.path.join(scratch_dir, "t"))
+    rows = message_reports.versioned_rows(spark, sf_dir("sf0.001"))
+    n = table.write_batch(rows, batch="b0", layout="bucket")
+    assert n == table.versions().count() == table.read().count()
