@@ -116,13 +116,17 @@ def place(chunked: DataFrame) -> DataFrame:
         F.row_number().over(in_chunk).alias("rn"),
     )
     nonblank = ~is_blank(line)
+    # A piece has at most one header and one chunk-opening line; collecting
+    # them as lists keeps every aggregate here hash-based (no sort of the
+    # lines), whichever outputs a report needs.
     pieces = numbered.groupBy("path", "chunk", "k").agg(
-        F.max(F.when(F.col("is_header"), line)).alias("header"),
+        F.collect_list(F.when(F.col("is_header"), line)).alias("headers"),
         F.sort_array(F.collect_list(
             F.when(~F.col("is_header"), F.struct(F.col("pos"), strip_pad(line).alias("s"))))).alias("parts"),
-        F.max(F.when(F.col("rn") == 1, F.struct("pos", "line"))).alias("lead"),
+        F.collect_list(F.when(F.col("rn") == 1, F.struct("pos", "line"))).alias("leads"),
         F.min(F.when(nonblank & (F.col("rn") > 1), F.struct("pos", "line"))).alias("later_text"),
-    )
+    ).select("path", "chunk", "k", F.get("headers", 0).alias("header"), "parts",
+             F.get("leads", 0).alias("lead"), "later_text")
     placed = pieces.join(summary, ["path", "chunk"])
     bom = F.col("bom_header")
     record_no = F.col("before") + bom.cast("long") + F.col("k")
@@ -150,9 +154,9 @@ def finish(placed: DataFrame) -> FastaScan:
     finished = placed.where(complete).select("path", "record_no", "description", F.col("seq").alias("amino"))
     merged = (placed.where(~complete & (F.col("record_no") >= 1))
               .groupBy("path", "record_no")
-              .agg(F.max("description").alias("description"),
+              .agg(F.collect_list("description").alias("descriptions"),
                    F.sort_array(F.collect_list(F.struct("chunk", "seq"))).alias("segments"))
-              .select("path", "record_no", "description",
+              .select("path", "record_no", F.get("descriptions", 0).alias("description"),
                       F.array_join(F.col("segments.seq"), "").alias("amino")))
     records = finished.unionByName(merged)
 

@@ -26,8 +26,10 @@ LEGACY_BUCKET_MAX = 998
 
 
 def distinct_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per key of the export (its repeated rows are copies)."""
-    return tables.protein_store(spark, base_dir).dropDuplicates(KEY_COLUMNS)
+    """The export's distinct rows; rows equal on the key are copies, so this is
+    one row per key.  A plain distinct groups in a hash table, without the
+    sort a keep-first de-duplication needs."""
+    return tables.protein_store(spark, base_dir).distinct()
 
 
 def most_requested_sequence(spark: SparkSession, base_dir: str) -> str | None:
@@ -51,14 +53,14 @@ def sequence_lookup(spark: SparkSession, base_dir: str, s: str | None = None, d:
     """Stored proteins whose sequence equals ``s`` (within database ``d`` if given)."""
     if s is None:
         s = most_requested_sequence(spark, base_dir) or ""
-    return find_sequence(tables.protein_store(spark, base_dir), s, d).dropDuplicates(KEY_COLUMNS).select(*STORE_COLUMNS)
+    return find_sequence(tables.protein_store(spark, base_dir), s, d).select(*STORE_COLUMNS).distinct()
 
 
 def accession_lookup(spark: SparkSession, base_dir: str, a: str | None = None, d: str | None = None) -> DataFrame:
     """Stored proteins under accession ``a`` (within database ``d`` if given)."""
     if a is None:
         a = most_stored(spark, base_dir, "accession") or ""
-    return find_accession(tables.protein_store(spark, base_dir), a, d).dropDuplicates(KEY_COLUMNS).select(*STORE_COLUMNS)
+    return find_accession(tables.protein_store(spark, base_dir), a, d).select(*STORE_COLUMNS).distinct()
 
 
 def db_scan(spark: SparkSession, base_dir: str, d: str | None = None) -> DataFrame:
@@ -66,7 +68,7 @@ def db_scan(spark: SparkSession, base_dir: str, d: str | None = None) -> DataFra
     if d is None:
         d = most_stored(spark, base_dir, "db") or ""
     store = tables.protein_store(spark, base_dir)
-    return store.where(F.col("db") == F.lit(d)).dropDuplicates(KEY_COLUMNS).select(*STORE_COLUMNS)
+    return store.where(F.col("db") == F.lit(d)).select(*STORE_COLUMNS).distinct()
 
 
 def prefix_lookup(spark: SparkSession, base_dir: str, p: str | None = None) -> DataFrame:
