@@ -249,6 +249,40 @@ def source_summary(table: ProteinTable) -> DataFrame:
                  F.sum((F.col("winner") == "message").cast("long")).alias("won_by_messages"),
                  F.sum((F.col("has_file") * F.col("has_message")).cast("long")).alias("in_both")))
 
+
+def _quarantine(spark: SparkSession, rejects: DataFrame, job: str, columns: list[str]) -> DataFrame:
+    """Write ``rejects`` as a new rejects table and return its rows."""
+    location = f"{run_dir(spark, job)}/rejects"
+    rejects.write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location).select(*columns)
+
+
+def quarantine_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the files with text before their first header to a rejects table."""
+    from seqforge.plans import fasta_reports
+
+    return _quarantine(spark, fasta_reports.fasta_scan_rejects(spark, base_dir), "file-rejects",
+                       ["path", "reason", "line_no", "line"])
+
+
+def quarantine_header_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the records with malformed headers to a rejects table."""
+    from seqforge.plans import fasta_reports
+
+    return _quarantine(spark, fasta_reports.header_rejects(spark, base_dir), "header-rejects",
+                       ["path", "record_no", "description", "reason"])
+
+
+def quarantine_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write undecodable messages to a rejects table with reason and version
+    (timestamp, topic, partition, offset)."""
+    from seqforge.operators import messages as msg
+    from seqforge.plans import message_reports
+
+    rejects = msg.decode_rejects(message_reports.decoded(spark, base_dir))
+    return _quarantine(spark, rejects.select("timestamp", "topic", "partition", "offset", "reason", "value"),
+                       "message-rejects", ["topic", "partition", "offset", "reason", "value"])
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the input tables (DuckDB dialect).
 

@@ -131,3 +131,13 @@ def test_write_reports_rows(spark, scratch_dir):
     rows = message_reports.versioned_rows(spark, sf_dir("sf0.001"))
     n = table.write_batch(rows, batch="b0", layout="bucket")
     assert n == table.versions().count() == table.read().count()
+
+
+def test_quarantine_jobs_write_rejects(spark):
+    from seqforge.plans import fasta_reports
+
+    base = sf_dir("odd")
+    assert_same(jobs.quarantine_header_rejects(spark, base), duck_rows(base, fasta_reports.HEADER_REJECTS_SQL))
+    assert_same(jobs.quarantine_file_rejects(spark, base), duck_rows(base, fasta_reports.FASTA_SCAN_REJECTS_SQL))
+    written = jobs.quarantine_message_rejects(spark, base)
+    assert_same(written, message_reports.message_rejects(spark, base).collect())
