@@ -283,6 +283,16 @@ def quarantine_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return _quarantine(spark, rejects.select("timestamp", "topic", "partition", "offset", "reason", "value"),
                        "message-rejects", ["topic", "partition", "offset", "reason", "value"])
 
+
+def upsert_message_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert all decoded messages as one batch into a new keyed table, which
+    stores each row with its version; returns one row per key."""
+    from seqforge.plans.message_reports import versioned_rows
+
+    table = ProteinTable(spark, f"{run_dir(spark, 'keyed-upsert')}/proteins", DEFAULT_BUCKETS).create()
+    table.write_batch(versioned_rows(spark, base_dir), batch="messages")
+    return table.read()
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the input tables (DuckDB dialect).
 

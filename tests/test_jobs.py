@@ -141,3 +141,9 @@ def test_quarantine_jobs_write_rejects(spark):
     assert_same(jobs.quarantine_file_rejects(spark, base), duck_rows(base, fasta_reports.FASTA_SCAN_REJECTS_SQL))
     written = jobs.quarantine_message_rejects(spark, base)
     assert_same(written, message_reports.message_rejects(spark, base).collect())
+
+
+def test_upsert_batch_keeps_versions(spark):
+    base = sf_dir("odd")
+    got = jobs.upsert_message_batch(spark, base)
+    assert_same(got, message_reports.keyed_upsert(spark, base).collect(), PROTEIN)
