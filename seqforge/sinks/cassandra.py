@@ -40,10 +40,20 @@ def prepare_export(versioned: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_cassandra(rows: DataFrame, keyspace: str, table: str, options: dict[str, str] | None = None) -> None:
-    """Append ``rows`` to an existing table, matching columns by name."""
-    (rows.select(*PROTEIN_COLUMNS).write.format(CASSANDRA_FORMAT)
-     .options(keyspace=keyspace, table=table, **(options or {}))
-     .mode("append").save())
+    """Append ``rows`` to an existing table, matching columns by name.
+
+    Needs the Spark Cassandra connector on the classpath.
+    """
+    writer = (rows.select(*PROTEIN_COLUMNS).write.format(CASSANDRA_FORMAT)
+              .options(keyspace=keyspace, table=table, **(options or {})).mode("append"))
+    try:
+        writer.save()
+    except Exception as err:
+        if "cassandra" in str(err).lower() and ("find" in str(err).lower() or "not found" in str(err).lower()):
+            raise RuntimeError(
+                "the Cassandra connector is not on the classpath; add the package "
+                "com.datastax.spark:spark-cassandra-connector matching the Spark version") from err
+        raise
 
 
 def connector_configured(spark) -> bool:

@@ -44,11 +44,19 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str | Sequence[str], topi
                starting_offsets: str = "latest", extra: dict[str, str] | None = None) -> DataFrame:
     """A streaming frame of message envelopes from Kafka topics.
 
-    Needs the Spark Kafka connector on the classpath.
+    Needs the Spark Kafka connector (``spark-sql-kafka-0-10``) on the classpath.
     """
-    return (spark.readStream.format(KAFKA_FORMAT)
-            .options(**kafka_options(bootstrap_servers, topics, starting_offsets, extra))
-            .load())
+    reader = spark.readStream.format(KAFKA_FORMAT).options(
+        **kafka_options(bootstrap_servers, topics, starting_offsets, extra))
+    try:
+        return reader.load()
+    except Exception as err:
+        if "kafka" in str(err).lower() and ("find" in str(err).lower() or "not found" in str(err).lower()):
+            raise RuntimeError(
+                "the Kafka source is not on the classpath; add the package "
+                "org.apache.spark:spark-sql-kafka-0-10_2.13 matching the Spark version "
+                "(spark.jars.packages)") from err
+        raise
 
 
 def read_envelope_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,

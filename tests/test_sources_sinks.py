@@ -128,3 +128,14 @@ def test_export_rejects_long_sequences(spark):
     assert sorted((r.accession, r.description) for r in ok.collect()) == [("P1", "b"), ("P8", "d")]
     bad = rejected.collect()
     assert [(r.accession, r.reason, r.amino_bytes) for r in bad] == [("P9", "sequence_too_long", 65536)]
+
+
+def test_missing_connectors_are_named(spark):
+    from seqforge.sinks.cassandra import write_cassandra
+    from seqforge.sources.topic import read_kafka
+
+    with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+        read_kafka(spark, "localhost:9", ["protein-records"])
+    rows = _versioned(spark, [(1, "sp", 0, "MK", "P1", "a")]).drop("version")
+    with pytest.raises(RuntimeError, match="cassandra-connector"):
+        write_cassandra(rows, "proteins", "protein")
