@@ -58,6 +58,13 @@ def with_bucket(df: DataFrame, n: int = DEFAULT_BUCKETS, mode: str = "hash",
     return df.withColumn("randompartition", bucket)
 
 
+def with_record_id(df: DataFrame, version: str = "version") -> DataFrame:
+    """Add ``uuid``: a version-1 id whose time is the version's time and whose
+    other bits come from the version's source and position."""
+    v = F.col(version)
+    return df.withColumn("uuid", time_uuid(v["ts"], v["source"], v["block"], v["pos"]))
+
+
 def file_version(submitted_at: Column, path: Column, record_no: Column) -> Column:
     """Version of a file record: its listing time, then path, then position."""
     return F.struct(submitted_at.alias("ts"), path.alias("source"),

@@ -139,3 +139,33 @@ def test_missing_connectors_are_named(spark):
     rows = _versioned(spark, [(1, "sp", 0, "MK", "P1", "a")]).drop("version")
     with pytest.raises(RuntimeError, match="cassandra-connector"):
         write_cassandra(rows, "proteins", "protein")
+
+
+def test_catalog_table_and_record_id(spark, scratch_dir):
+    import uuid as uuidlib
+
+    from seqforge.operators.records import with_record_id
+
+    table = ProteinTable(spark, os.path.join(scratch_dir, "named"), buckets=16, name="proteins_named").create()
+    rows = with_record_id(_versioned(spark, [s[:6] for s in UPSERTS]).drop("uuid")).withColumn("batch", F.lit("b"))
+    table.write_batch(rows)
+    ProteinTable(spark, table.location, buckets=16, name="proteins_named").create()
+    stored = spark.table("proteins_named")
+    assert stored.count() == table.versions().count()
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES proteins_named").collect()}
+    assert props["seqforge.buckets"] == "16"
+    for r in table.versions().collect():
+        u = uuidlib.UUID(r.uuid)
+        assert u.version == 1 and r.uuid == str(u)
+
+
+def test_console_preview_runs(spark):
+    from seqforge.sources.topic import read_envelope_files
+    from seqforge.streaming.preview import start_console
+
+    from tests.conftest import sf_dir
+
+    folder = sf_dir("sf0.001")
+    query = start_console(read_envelope_files(spark, folder, file_pattern="messages.parquet"), rows=3, trigger=None)
+    query.processAllAvailable()
+    query.stop()
