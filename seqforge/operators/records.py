@@ -12,7 +12,6 @@ from seqforge.functions.header import (
     header_db,
     is_malformed_header,
 )
-from seqforge.schema import PROTEIN_COLUMNS
 
 
 def annotate_headers(records: DataFrame, description: str = "description") -> DataFrame:
@@ -95,8 +94,3 @@ def to_protein_rows(df: DataFrame, version: Column, n: int = DEFAULT_BUCKETS,
         "version",
         *carry,
     )
-
-
-def protein_columns(df: DataFrame) -> DataFrame:
-    """Select the seven stored columns in table order."""
-    return df.select(*PROTEIN_COLUMNS)

@@ -14,7 +14,7 @@ from seqforge.functions.derived import DEFAULT_BUCKETS, RANDOM_BUCKETS_STREAM, h
 from seqforge.operators import messages as msg
 from seqforge.operators.ordered import max_before
 from seqforge.operators.records import message_version, to_protein_rows
-from seqforge.operators.upsert import resolve_latest
+from seqforge.operators.upsert import resolve_latest, superseded
 from seqforge.schema import PROTEIN_COLUMNS
 from seqforge.sources import tables
 
@@ -127,17 +127,13 @@ def top_rewritten_keys(spark: SparkSession, base_dir: str, top: int = 10) -> Dat
 
 
 def overwritten_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streamed records that a higher version of their key overwrote."""
+    """Streamed records that a higher version of their key overwrote, and
+    whether the winner carries another description (nulls compare equal)."""
     recs = msg.decoded_records(decoded(spark, base_dir)).withColumn(
         "version", message_version(F.col("timestamp"), F.col("topic"), F.col("partition"), F.col("offset")))
-    key = ["db", "amino", "accession"]
-    winners = (recs.groupBy(*key)
-               .agg(F.max("version").alias("top"),
-                    F.max_by("description", "version").alias("winner_description")))
-    return (recs.join(winners, key)
-            .where(F.col("version") < F.col("top"))
-            .select("topic", "partition", "offset",
-                    (~F.col("description").eqNullSafe(F.col("winner_description"))).alias("description_changed")))
+    lost = superseded(recs, ["db", "amino", "accession"])
+    return lost.select("topic", "partition", "offset",
+                       (~F.col("description").eqNullSafe(F.col("winner_description"))).alias("description_changed"))
 
 
 def accession_sequence_changes(spark: SparkSession, base_dir: str) -> DataFrame:

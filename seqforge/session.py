@@ -36,12 +36,6 @@ def build_session(master: str | None = None, app_name: str = "seqforge",
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime-changeable recommended settings on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
