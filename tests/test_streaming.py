@@ -106,3 +106,44 @@ def test_stream_files_sorted_within_buckets(spark, scratch_dir):
         rows = pq.read_table(f, columns=["amino", "accession"]).to_pylist()
         keys = [(r["amino"].encode("utf-8"), r["accession"].encode("utf-8")) for r in rows]
         assert keys == sorted(keys), f
+
+
+def test_any_batching_and_order_gives_same_table(spark, scratch_dir):
+    import json
+    import random
+
+    from seqforge.operators.records import message_version, to_protein_rows
+    from seqforge.operators.upsert import resolve_latest
+    from seqforge.operators import messages as msg
+
+    # Messages made up for the test: few keys, changed descriptions, late stamps, replays.
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 5, 1)
+    rows = []
+    for offset in range(60):
+        acc = f"P{rng.randint(1, 4)}"
+        payload = {"db": rng.choice(["sp", "tr"]), "accession": acc, "amino": rng.choice(["MK", "MKT", "GG"]),
+                   "description": rng.choice([None, f">{acc} a", f">{acc} b"])}
+        value = json.dumps(payload).encode() if offset % 13 else b"{bad"
+        stamp = t0 + dt.timedelta(seconds=offset - (5 if offset % 7 == 0 else 0))
+        rows.append((None, bytearray(value), "protein-records", offset % 3, offset, stamp, 0))
+    rows += rows[5:15]
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    everything = spark.createDataFrame(rows, schema)
+    version = message_version(F.col("timestamp"), F.col("topic"), F.col("partition"), F.col("offset"))
+    expected = resolve_latest(to_protein_rows(msg.decoded_records(msg.decode(everything)), version)).select(*PROTEIN)
+    expected_rows = expected.collect()
+    for trial in range(3):
+        order = rows[:]
+        rng.shuffle(order)
+        cuts = sorted(rng.sample(range(1, len(order)), 3))
+        batches = [order[a:b] for a, b in zip([0, *cuts], [*cuts, len(order)])]
+        it = IngestTables(spark, os.path.join(scratch_dir, f"trial{trial}"))
+        step = it.ingest()
+        for t in (it.rejects, it.counts, it.offsets):
+            t.create()
+        for epoch, batch in enumerate(batches):
+            step(spark.createDataFrame(batch, schema), epoch)
+        step(spark.createDataFrame(batches[0], schema), 0)
+        assert_same(it.table.read(), expected_rows, PROTEIN)
