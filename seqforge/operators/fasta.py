@@ -65,7 +65,7 @@ def chunk_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
     )
 
 
-def _chunk_summary(chunked: DataFrame) -> DataFrame:
+def _chunk_summary(chunked: DataFrame, remove_mark: bool = True) -> DataFrame:
     """Per (path, chunk): header counts and the facts about a file's first and
     last line that the byte-order-mark and final-marker rules need.
 
@@ -73,14 +73,16 @@ def _chunk_summary(chunked: DataFrame) -> DataFrame:
     without sorting the lines.
     """
     line = F.col("line")
-    lone_marker = line.isin(">", BYTE_ORDER_MARK + ">") & (F.coalesce(F.col("eol"), F.lit("")) == F.lit(""))
+    markers = [">", BYTE_ORDER_MARK + ">"] if remove_mark else [">"]
+    lone_marker = line.isin(*markers) & (F.coalesce(F.col("eol"), F.lit("")) == F.lit(""))
+    marked_header = line.startswith(BYTE_ORDER_MARK + ">") if remove_mark else F.lit(False)
     per_chunk = chunked.groupBy("path", "chunk").agg(
         F.sum(line.startswith(">").cast("long")).alias("n_plain"),
         F.min("pos").alias("first_pos"),
-        F.min_by(line.startswith(BYTE_ORDER_MARK + ">"), F.col("pos")).alias("opens_with_marked_header"),
+        F.min_by(marked_header, F.col("pos")).alias("opens_with_marked_header"),
         F.max("pos").alias("last_pos"),
         F.max_by(lone_marker, F.col("pos")).alias("ends_with_lone_marker"),
-        F.max_by(line == F.lit(BYTE_ORDER_MARK + ">"), F.col("pos")).alias("last_is_marked"),
+        F.max_by((line == F.lit(BYTE_ORDER_MARK + ">")) & F.lit(remove_mark), F.col("pos")).alias("last_is_marked"),
     )
     whole_file = Window.partitionBy("path")
     earlier = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -97,16 +99,18 @@ def _chunk_summary(chunked: DataFrame) -> DataFrame:
     return staged.select("*", F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias("before"))
 
 
-def place(chunked: DataFrame) -> DataFrame:
+def place(chunked: DataFrame, remove_mark: bool = True) -> DataFrame:
     """Pieces of records with their file-wide ``record_no`` (0 for preamble pieces).
 
     This is the one step that shuffles the lines.  Callers that consume the
     records and the rejects in separate jobs can checkpoint its result and
-    finish from there without rescanning.
+    finish from there without rescanning.  ``remove_mark`` removes a
+    byte-order mark opening a file; Spark's text reader already does that for
+    raw files, so their lines pass ``False``.
     """
     line = F.col("line")
     is_header = line.startswith(">")
-    summary = _chunk_summary(chunked)
+    summary = _chunk_summary(chunked, remove_mark)
 
     # Within a chunk: k = plain headers seen so far; lines with equal k form a piece.
     in_chunk = Window.partitionBy("path", "chunk").orderBy("pos")
@@ -134,7 +138,8 @@ def place(chunked: DataFrame) -> DataFrame:
     marked_piece = bom & (F.col("k") == 0)
     parts = F.when(marked_piece, F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0)))).otherwise(F.col("parts"))
     placed = placed.select(
-        "path", "chunk", "k", "lead", "later_text", "first_chunk",
+        "path", "chunk", "k", "lead", "later_text",
+        (F.col("first_chunk") & F.lit(remove_mark)).alias("mark_chunk"),
         record_no.alias("record_no"),
         ((F.col("k") >= 1) | marked_piece).alias("has_header"),
         (record_no < chunk_last).alias("not_last"),
@@ -162,7 +167,7 @@ def finish(placed: DataFrame) -> FastaScan:
 
     # Preamble: the first non-blank line before the file's first header; a
     # byte-order mark opening the file does not count as text.
-    lead_text = F.when(F.col("first_chunk") & F.col("lead.line").startswith(BYTE_ORDER_MARK),
+    lead_text = F.when(F.col("mark_chunk") & F.col("lead.line").startswith(BYTE_ORDER_MARK),
                        F.substring("lead.line", 2, _REST)).otherwise(F.col("lead.line"))
     lead_candidate = F.when(~is_blank(lead_text), F.struct(F.col("lead.pos").alias("pos"), lead_text.alias("line")))
     rejects = (placed.where(F.col("record_no") == 0)
@@ -174,9 +179,9 @@ def finish(placed: DataFrame) -> FastaScan:
     return FastaScan(records=records, rejects=rejects, files=files)
 
 
-def scan(chunked: DataFrame) -> FastaScan:
+def scan(chunked: DataFrame, remove_mark: bool = True) -> FastaScan:
     """Assemble records from chunked lines (see the module notes)."""
-    return finish(place(chunked))
+    return finish(place(chunked, remove_mark))
 
 
 def scan_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> FastaScan:
@@ -187,3 +192,109 @@ def scan_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
 def residues(amino: Column) -> Column:
     """Character length of a sequence, as a count of residues."""
     return F.length(amino).cast("long")
+
+
+# ---------------------------------------------------------------------------
+# Raw text read with the record delimiter "\n>": each row is one record (or,
+# for the file's first row, the text before the first header), so records are
+# assembled without a shuffle.  CR-only files have no "\n>" and arrive as one
+# row, which is cut at line ends followed by '>'.
+
+SPLIT_BEFORE_HEADER = r"(?:\r\n|\n|\r)(?=>)"
+LINE_BREAK = r"\r\n|\n|\r"
+# A run of U+0000..U+0020 that contains a line break: the padding around a
+# line end plus the line end itself.
+PAD_AROUND_BREAK = r"[\x00-\x20]*[\r\n][\x00-\x20]*"
+
+# Splits whose bounds are broadcast to the rows; above this count they join by
+# a shuffle.
+MAX_BROADCAST_SPLITS = 500_000
+
+
+def _split_summary(rows: DataFrame) -> DataFrame:
+    """Per split: its first row, row and piece counts, and the file-level facts
+    that number records across splits."""
+    value = F.col("value")
+    pieces = F.size(F.split(value, SPLIT_BEFORE_HEADER))
+    opens_with_header = value.startswith(">")
+    per_split = rows.groupBy("path", "part", "split_start").agg(
+        F.min("pos").alias("first_pos"),
+        F.max("pos").alias("last_pos"),
+        F.sum(pieces).alias("n_pieces"),
+        F.max(pieces).alias("max_pieces"),
+        F.min_by(opens_with_header, F.col("pos")).alias("first_opens_with_header"),
+    )
+    order = F.struct("part", "split_start")
+    whole_file = Window.partitionBy("path")
+    earlier = Window.partitionBy("path").orderBy("part", "split_start").rowsBetween(Window.unboundedPreceding, -1)
+    first_split = order == F.min(order).over(whole_file)
+    last_split = order == F.max(order).over(whole_file)
+    staged = per_split.select(
+        "path", "part", "split_start", "first_pos", "last_pos", "max_pieces",
+        first_split.alias("first_split"), last_split.alias("last_split"),
+        (first_split & ~F.col("first_opens_with_header")).alias("has_preamble"),
+    ).join(per_split.select("path", "part", "split_start", "n_pieces"), ["path", "part", "split_start"])
+    records = F.col("n_pieces") - F.col("has_preamble").cast("long")
+    return staged.select("*", F.coalesce(F.sum(records).over(earlier), F.lit(0)).alias("before"))
+
+
+def scan_record_rows(rows: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> FastaScan:
+    """Assemble records from rows read with the record delimiter.
+
+    ``rows`` has ``path`` (the file), ``part`` and ``split_start`` (the split,
+    ordered within the file), ``pos`` (consecutive within a split) and
+    ``value``.  One physical file per path.  Records are numbered from a
+    per-split summary (broadcast when the split count is provably small), so
+    no row moves between tasks; only splits holding a CR-only file (several
+    records in one row) need a running count, over those rows alone.
+    """
+    from seqforge.session import broadcast_if_small
+
+    summary, _ = broadcast_if_small(_split_summary(rows), max_broadcast_splits)
+    joined = rows.join(summary, ["path", "part", "split_start"])
+    row_index = F.col("pos") - F.col("first_pos")
+    file_first = F.col("first_split") & (row_index == 0)
+    file_last = F.col("last_split") & (F.col("pos") == F.col("last_pos"))
+    # Spark's text reader has already removed a byte-order mark opening the file.
+    raw = F.when(file_first, F.col("value")).otherwise(F.concat(F.lit(">"), F.col("value")))
+    staged = joined.select(
+        "path", "part", "split_start", "pos", "before", "max_pieces", "has_preamble",
+        row_index.alias("row_index"), file_last.alias("file_last"),
+        (file_first & F.col("has_preamble")).alias("preamble_row"),
+        file_first.alias("file_first"),
+        F.split(raw, SPLIT_BEFORE_HEADER).alias("pieces"))
+
+    # Records in earlier rows of the split.
+    skipped = F.when(F.col("has_preamble") & (F.col("row_index") >= 1), 1).otherwise(0)
+    simple = staged.where(F.col("max_pieces") <= 1).withColumn("offset", F.col("row_index") - skipped)
+    in_split = Window.partitionBy("path", "part", "split_start").orderBy("pos").rowsBetween(
+        Window.unboundedPreceding, -1)
+    n_records = F.size("pieces") - F.col("preamble_row").cast("long")
+    several = staged.where(F.col("max_pieces") > 1).withColumn(
+        "offset", F.coalesce(F.sum(n_records).over(in_split), F.lit(0)))
+    exploded = simple.unionByName(several).select(
+        "*", F.posexplode("pieces").alias("idx", "piece"))
+
+    is_preamble = F.col("preamble_row") & (F.col("idx") == 0)
+    last_piece = F.col("idx") == F.size("pieces") - 1
+    # A lone '>' ending the file without a line break: the reader swallows it
+    # when a line end precedes it; otherwise it is the last piece here.
+    lone_marker = (F.col("file_last") & last_piece & (F.col("piece") == F.lit(">"))
+                   & (F.col("file_first") | (F.size("pieces") > 1)))
+    record_no = (F.col("before") + F.col("offset") + F.col("idx")
+                 - F.col("preamble_row").cast("long") + 1)
+    head_rest = F.split(F.col("piece"), LINE_BREAK, 2)
+    rest = F.coalesce(F.get(head_rest, 1), F.lit(""))
+    records = (exploded.where(~is_preamble & ~lone_marker)
+               .select("path", record_no.alias("record_no"),
+                       F.get(head_rest, 0).alias("description"),
+                       strip_pad(F.regexp_replace(rest, PAD_AROUND_BREAK, "")).alias("amino")))
+
+    preamble_lines = (exploded.where(is_preamble)
+                      .select("path", F.posexplode(F.split(F.col("piece"), LINE_BREAK)).alias("i", "line"))
+                      .where(~is_blank(F.col("line"))))
+    rejects = (preamble_lines.groupBy("path").agg(F.min(F.struct("i", "line")).alias("first"))
+               .select("path", F.lit(TEXT_BEFORE_HEADER).alias("reason"),
+                       (F.col("first.i") + 1).cast("long").alias("line_no"), F.col("first.line").alias("line")))
+    files = rows.select("path").distinct()
+    return FastaScan(records=records, rejects=rejects, files=files)

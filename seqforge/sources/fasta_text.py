@@ -1,4 +1,13 @@
-"""Raw FASTA text files as chunked lines for the assembler.
+"""Raw FASTA text files, read one record per row or as chunked lines.
+
+``read_fasta_records`` (the default choice) cuts files before every line that
+starts with ``>``, so each row already is a record and assembly needs no
+shuffle.  The functions below it read lines for the chunked assembler, which
+also handles a file stored as several ordered parts.  Spark's text reader
+removes a byte-order mark opening a file, so both paths scan with
+``remove_mark=False``.
+
+Line reading:
 
 Spark's text source splits files at line ends (LF, CRLF or CR) and reads large
 uncompressed files in parallel splits.  Each split becomes a run of chunks:
@@ -70,6 +79,39 @@ def read_fasta_parts(spark: SparkSession, root: str, chunk_lines: int = DEFAULT_
     return chunk_text_lines(text, F.col("path"), chunk_lines)
 
 
+# Cut text before every line that starts with '>', so each row is a record.
+RECORD_DELIMITER = "\n>"
+
+
+def record_rows(text: DataFrame, path: Column | None = None) -> DataFrame:
+    """Rows read with the record delimiter, with their file and split."""
+    return text.select(
+        (path if path is not None else F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("pos"),
+        "value")
+
+
+def read_fasta_records(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> DataFrame:
+    """Read FASTA files one record per row (see ``operators.fasta.scan_record_rows``).
+
+    The text source cuts at ``\\n>``, so records are assembled where they are
+    read; only the numbering needs a small per-split summary.
+    """
+    reader = spark.read.option("lineSep", RECORD_DELIMITER)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return record_rows(reader.text(paths if isinstance(paths, str) else list(paths)))
+
+
+def read_fasta_record_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Read FASTA files stored one per folder ``root/path=<file path>/``, one record per row."""
+    text = (spark.read.option("lineSep", RECORD_DELIMITER).option("basePath", root)
+            .schema("value string, path string").text(root))
+    return record_rows(text, F.col("path"))
+
+
 def relative_path(root_uri: str) -> Column:
     """The file path relative to the folder ``root_uri`` (a qualified URI)."""
     prefix = root_uri.rstrip("/") + "/"

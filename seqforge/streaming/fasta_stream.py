@@ -2,7 +2,8 @@
 
 The text file stream picks up new files (gzip included) and remembers the
 files it processed in its checkpoint, so a restart never rereads finished
-files.  Each micro-batch's files are assembled into records, versioned with
+files.  Files are read one record per row (cut before every header line), so
+each micro-batch's files are assembled into records without a shuffle, versioned with
 their path's earliest listing time from the manifest, and written to the
 protein table under the batch id ``files-<epoch>``; the rejects table gets
 ``text_before_header`` files and ``malformed_header`` records of the batch.
@@ -18,7 +19,7 @@ from seqforge.operators import fasta as fasta_ops
 from seqforge.operators.records import annotate_headers, file_version, to_protein_rows
 from seqforge.plans.bulk_load import FILE_REJECTS_SCHEMA
 from seqforge.sinks.table import BATCH, BatchTable, ProteinTable
-from seqforge.sources.fasta_text import chunk_text_lines, qualified_uri, relative_path
+from seqforge.sources.fasta_text import RECORD_DELIMITER, qualified_uri, record_rows, relative_path
 
 
 def first_listings(manifest: DataFrame) -> DataFrame:
@@ -47,8 +48,7 @@ class FastaFolderIngest:
             batch_df.unpersist()
 
     def process(self, batch_df: DataFrame, batch: str) -> None:
-        lines = chunk_text_lines(batch_df, relative_path(self.root_uri), self.chunk_lines)
-        scan = fasta_ops.scan(lines)
+        scan = fasta_ops.scan_record_rows(record_rows(batch_df, relative_path(self.root_uri)))
         records = annotate_headers(scan.records).join(self.listings, "path")
         good = records.where(~F.col("malformed"))
         rows = to_protein_rows(good, file_version(F.col("submitted_at"), F.col("path"), F.col("record_no")),
@@ -70,7 +70,7 @@ def start_fasta_folder_ingest(spark: SparkSession, landing: str, manifest: DataF
     """Start ingesting FASTA files that land (in any subfolder) under ``landing``."""
     table.create()
     rejects.create()
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", RECORD_DELIMITER)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.text(landing).select("value", "_metadata")

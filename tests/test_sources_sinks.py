@@ -14,7 +14,7 @@ from seqforge.operators import fasta
 from seqforge.operators.upsert import resolve_latest
 from seqforge.sinks.cassandra import prepare_export
 from seqforge.sinks.table import ProteinTable
-from seqforge.sources.fasta_text import read_fasta_text
+from seqforge.sources.fasta_text import read_fasta_records, read_fasta_text
 from seqforge.sources.topic import kafka_options
 
 # Records invented for the test: headers of every shape and sequences of 0 to 200 residues.
@@ -42,11 +42,12 @@ def _write_fasta(path, records, width, eol, compress):
                                      for _ in range(length))) for i, (head, length) in enumerate(records)]
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=10, deadline=None)
 @given(records=st.lists(record, min_size=1, max_size=40), width=st.sampled_from([1, 7, 60, 80, 1000]),
        eol=st.sampled_from(["\n", "\r\n", "\r"]), compress=st.booleans(),
-       split=st.sampled_from([257, 4096, 1 << 20]), chunk=st.sampled_from([3, 1 << 16]))
-def test_raw_files_round_trip(spark, records, width, eol, compress, split, chunk):
+       split=st.sampled_from([257, 4096, 1 << 20]), chunk=st.sampled_from([3, 1 << 16]),
+       by_record=st.booleans())
+def test_raw_files_round_trip(spark, records, width, eol, compress, split, chunk, by_record):
     import tempfile
 
     folder = tempfile.mkdtemp(prefix="run-fasta-")
@@ -55,7 +56,10 @@ def test_raw_files_round_trip(spark, records, width, eol, compress, split, chunk
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
-        scan = fasta.scan(read_fasta_text(spark, folder, chunk_lines=chunk))
+        if by_record:
+            scan = fasta.scan_record_rows(read_fasta_records(spark, folder))
+        else:
+            scan = fasta.scan(read_fasta_text(spark, folder, chunk_lines=chunk), remove_mark=False)
         got = sorted((r.record_no, r.description, r.amino) for r in scan.records.collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
