@@ -206,9 +206,10 @@ LINE_BREAK = r"\r\n|\n|\r"
 # line end plus the line end itself.
 PAD_AROUND_BREAK = r"[\x00-\x20]*[\r\n][\x00-\x20]*"
 
-# Splits whose bounds are broadcast to the rows; above this count they join by
-# a shuffle.
-MAX_BROADCAST_SPLITS = 500_000
+# Split summaries (a file path, a split offset and a few counts, about 150
+# bytes each) are broadcast to the rows up to this many splits, about 30 MB
+# or 25 TB of FASTA text at 128 MB splits; beyond it they join by a shuffle.
+MAX_BROADCAST_SPLITS = 200_000
 
 
 def _split_summary(rows: DataFrame) -> DataFrame:
