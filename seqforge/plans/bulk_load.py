@@ -105,12 +105,15 @@ def pending_listings(manifest: DataFrame, reports: DataFrame, max_loads: int | N
     return pending
 
 
-def bulk_load(spark: SparkSession, lines: DataFrame, manifest: DataFrame, tables: LoadTables,
-              chunk_lines: int = fasta_ops.DEFAULT_CHUNK_LINES, max_loads: int | None = None) -> int:
-    """Load pending listings of ``manifest`` from the line table ``lines``.
-
-    Returns the number of loads completed by this run (0 when nothing was
-    pending).
+def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame, tables: LoadTables,
+              chunk_lines: int = fasta_ops.DEFAULT_CHUNK_LINES, max_loads: int | None = None,
+              landing: str | None = None) -> int:
+    """Load pending listings of ``manifest``.
+
+    The files come from the line table ``lines`` or, with ``landing``, from
+    raw FASTA files under that folder (manifest paths are relative to it;
+    gzip is read transparently).  Returns the number of loads completed by
+    this run (0 when nothing was pending).
     """
     for t in (tables.rejects, tables.reports, tables.missing):
         t.create()
@@ -123,11 +126,18 @@ def bulk_load(spark: SparkSession, lines: DataFrame, manifest: DataFrame, tables
     listing_side, _ = broadcast_if_small(pending, MAX_BROADCAST_LISTINGS)
 
     paths, _ = broadcast_if_small(pending.select("path").distinct(), MAX_BROADCAST_LISTINGS)
-    chunked = fasta_ops.chunk_line_table(lines.join(paths, "path", "left_semi"), chunk_lines)
-    scan = fasta_ops.finish(fasta_ops.place(chunked).checkpoint(eager=True))
-    records = annotate_headers(scan.records)
-    file_rejects = scan.rejects
-    present = scan.files
+    if landing is None:
+        chunked = fasta_ops.chunk_line_table(lines.join(paths, "path", "left_semi"), chunk_lines)
+        scan = fasta_ops.finish(fasta_ops.place(chunked).checkpoint(eager=True))
+        records = annotate_headers(scan.records)
+        file_rejects = scan.rejects
+        present = scan.files
+    else:
+        rows = landing_records(spark, landing).join(paths, "path", "left_semi")
+        scan = fasta_ops.scan_record_rows(rows)
+        records = annotate_headers(scan.records).checkpoint(eager=True)
+        file_rejects = scan.rejects.checkpoint(eager=True)
+        present = scan.files.checkpoint(eager=True)
 
     listed = records.join(listing_side, "path").withColumn(BATCH, load_batch(F.col("load_id")))
     good = listed.where(~F.col("malformed"))
@@ -152,6 +162,16 @@ def bulk_load(spark: SparkSession, lines: DataFrame, manifest: DataFrame, tables
     return n_loads
 
 
+def landing_records(spark: SparkSession, landing: str) -> DataFrame:
+    """Every FASTA file under ``landing``, one record per row, with its path
+    relative to ``landing`` (the manifest's naming)."""
+    from seqforge.sources.fasta_text import RECORD_DELIMITER, qualified_uri, record_rows, relative_path
+
+    text = (spark.read.option("lineSep", RECORD_DELIMITER).option("recursiveFileLookup", "true")
+            .text(landing).select("value", "_metadata"))
+    return record_rows(text, relative_path(qualified_uri(spark, landing)))
+
+
 def load_reports(pending: DataFrame, present: DataFrame, records: DataFrame, file_rejects: DataFrame) -> DataFrame:
     """Per load: listed files, files present, records, valid and malformed, rejected files."""
     per_file = (records.groupBy("path")

@@ -27,11 +27,13 @@ from seqforge.streaming.ingest import IngestTables
 # -- building blocks ---------------------------------------------------------
 
 def load_files(spark: SparkSession, base_dir: str, workspace: str, table: ProteinTable | None = None,
-               max_loads: int | None = None) -> bl.LoadTables:
-    """Bulk-load the manifest's files from the line table into ``workspace``."""
+               max_loads: int | None = None, landing: str | None = None) -> bl.LoadTables:
+    """Bulk-load the manifest's files into ``workspace``: from the line table,
+    or from raw FASTA files under ``landing``."""
     load_tables = bl.LoadTables.at(spark, workspace, table=table)
-    bl.bulk_load(spark, tables.fasta_lines(spark, base_dir), tables.fasta_files(spark, base_dir),
-                 load_tables, max_loads=max_loads)
+    lines = None if landing else tables.fasta_lines(spark, base_dir)
+    bl.bulk_load(spark, lines, tables.fasta_files(spark, base_dir), load_tables, max_loads=max_loads,
+                 landing=landing)
     return load_tables
 
 

@@ -147,3 +147,27 @@ def test_upsert_batch_keeps_versions(spark):
     base = sf_dir("odd")
     got = jobs.upsert_message_batch(spark, base)
     assert_same(got, message_reports.keyed_upsert(spark, base).collect(), PROTEIN)
+
+
+def test_bulk_load_from_raw_files_matches_sql(spark, scratch_dir):
+    import gzip
+
+    import pyarrow.parquet as pq
+
+    base = sf_dir("sf0.1")
+    landing = os.path.join(scratch_dir, "landing")
+    lines = pq.read_table(os.path.join(base, "fasta_lines.parquet")).to_pylist()
+    by_path = {}
+    for r in sorted(lines, key=lambda r: (r["path"], r["line_no"])):
+        by_path.setdefault(r["path"], []).append(r["line"] + r["eol"])
+    for path, parts in by_path.items():
+        target = os.path.join(landing, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        data = "".join(parts).encode("utf-8")
+        with open(target, "wb") as f:
+            f.write(gzip.compress(data) if path.endswith(".gz") else data)
+    load = jobs.load_files(spark, base, os.path.join(scratch_dir, "ws"), landing=landing)
+    assert_same(load.table.read(), duck_rows(base, jobs.FASTA_BULK_LOAD_SQL), PROTEIN)
+    assert_same(load.reports.read().select("load_id", "files", "present", "records", "valid"),
+                duck_rows(base, "SELECT load_id, files, present, records, valid FROM ("
+                          + jobs.FASTA_LOAD_REPORTS_SQL + ")"))
