@@ -154,6 +154,12 @@ def accession_sequence_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results in SQL over the input tables (DuckDB dialect).
 
+# Key and value as text.  DuckDB's decode accepts valid UTF-8 only; the Spark
+# query also replaces invalid sequences with U+FFFD.
+MESSAGE_KEY_VALUES_SQL = """
+SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value FROM messages
+"""
+
 OFFSET_RANGES_SQL = """
 SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset, count(*) AS messages
 FROM messages GROUP BY topic, "partition"

@@ -107,9 +107,10 @@ def test_every_message_decoded_or_rejected(spark):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql,columns", [
     (mr.offset_ranges, mr.OFFSET_RANGES_SQL, ["topic", "partition", "from_offset", "until_offset", "messages"]),
+    (mr.message_key_values, mr.MESSAGE_KEY_VALUES_SQL, ["topic", "partition", "offset", "key", "value"]),
     (mr.late_messages, mr.LATE_MESSAGES_SQL, ["topic", "partition", "offset", "timestamp", "lag_us"]),
     (mr.duplicate_payloads, mr.DUPLICATE_PAYLOADS_SQL, ["value", "deliveries", "partitions", "first_timestamp"]),
-], ids=["offset_ranges", "late_messages", "duplicate_payloads"])
+], ids=["offset_ranges", "key_values", "late_messages", "duplicate_payloads"])
 def test_matches_sql(spark, sf, query, sql, columns):
     base = sf_dir(sf)
     assert_same(query(spark, base), duck_rows(base, sql), columns)
