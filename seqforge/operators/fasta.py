@@ -20,13 +20,17 @@ The input frame has columns ``path``, ``chunk`` (orderable; chunks of a file
 follow each other in this order), ``pos`` (orderable; lines of a chunk follow
 each other in this order), ``line`` and ``eol`` (the terminator, ``''`` at end
 of file, null when unknown).
+
+Raw text files can skip the line shuffle entirely: read with the record
+delimiter ``"\n>"`` each row already is one record, and ``scan_record_rows``
+only numbers the records through a per-split summary.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqforge.functions.text import BYTE_ORDER_MARK, is_blank, strip_pad
@@ -189,11 +193,6 @@ def scan_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     return scan(chunk_line_table(lines, chunk_lines))
 
 
-def residues(amino: Column) -> Column:
-    """Character length of a sequence, as a count of residues."""
-    return F.length(amino).cast("long")
-
-
 # ---------------------------------------------------------------------------
 # Raw text read with the record delimiter "\n>": each row is one record (or,
 # for the file's first row, the text before the first header), so records are
@@ -231,10 +230,10 @@ def _split_summary(rows: DataFrame) -> DataFrame:
     first_split = order == F.min(order).over(whole_file)
     last_split = order == F.max(order).over(whole_file)
     staged = per_split.select(
-        "path", "part", "split_start", "first_pos", "last_pos", "max_pieces",
+        "path", "part", "split_start", "first_pos", "last_pos", "max_pieces", "n_pieces",
         first_split.alias("first_split"), last_split.alias("last_split"),
         (first_split & ~F.col("first_opens_with_header")).alias("has_preamble"),
-    ).join(per_split.select("path", "part", "split_start", "n_pieces"), ["path", "part", "split_start"])
+    )
     records = F.col("n_pieces") - F.col("has_preamble").cast("long")
     return staged.select("*", F.coalesce(F.sum(records).over(earlier), F.lit(0)).alias("before"))
 
