@@ -54,6 +54,11 @@ class FastaScan:
     """path, reason, line_no, line: the first non-blank line before a file's first header."""
     files: DataFrame
     """path: every file that has at least one line."""
+    headers: DataFrame | None = None
+    """path, record_no, description: one row per record, without joining
+    sequences (a record's header sits in exactly one piece, so no merge)."""
+    residues: DataFrame | None = None
+    """path, residues: summed sequence length per file with records."""
 
 
 def chunk_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -180,7 +185,10 @@ def finish(placed: DataFrame) -> FastaScan:
                .where(F.col("first").isNotNull())
                .select("path", F.lit(TEXT_BEFORE_HEADER).alias("reason"),
                        F.col("first.pos").alias("line_no"), F.col("first.line").alias("line")))
-    return FastaScan(records=records, rejects=rejects, files=files)
+    headers = placed.where(F.col("has_header")).select("path", "record_no", "description")
+    residues = (placed.where(F.col("record_no") >= 1).groupBy("path")
+                .agg(F.sum(F.length("seq").cast("long")).alias("residues")))
+    return FastaScan(records=records, rejects=rejects, files=files, headers=headers, residues=residues)
 
 
 def scan(chunked: DataFrame, remove_mark: bool = True) -> FastaScan:
@@ -297,4 +305,6 @@ def scan_record_rows(rows: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_
                .select("path", F.lit(TEXT_BEFORE_HEADER).alias("reason"),
                        (F.col("first.i") + 1).cast("long").alias("line_no"), F.col("first.line").alias("line")))
     files = rows.select("path").distinct()
-    return FastaScan(records=records, rejects=rejects, files=files)
+    residues = records.groupBy("path").agg(F.sum(F.length("amino").cast("long")).alias("residues"))
+    return FastaScan(records=records, rejects=rejects, files=files,
+                     headers=records.select("path", "record_no", "description"), residues=residues)

@@ -32,15 +32,20 @@ def fasta_scan_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_collection(spark, base_dir).rejects
 
 
+def record_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """path, record_no and header of every record, without joining sequences."""
+    return scan_collection(spark, base_dir).headers
+
+
 def header_annotation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source database and accession of every record with a usable header."""
-    good, _ = split_headers(fasta_scan(spark, base_dir))
+    good, _ = split_headers(record_headers(spark, base_dir))
     return good.select("path", "record_no", "db", "accession")
 
 
 def header_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose header cannot be split into database and accession."""
-    _, bad = split_headers(fasta_scan(spark, base_dir))
+    _, bad = split_headers(record_headers(spark, base_dir))
     return bad.select("path", "record_no", "description", "reason")
 
 
@@ -54,7 +59,7 @@ def record_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of a full scan, valid and malformed, and rejected files."""
     scan = scan_collection(spark, base_dir)
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    flags = annotate_headers(scan.records).select(
+    flags = annotate_headers(scan.headers).select(
         one.alias("record"), F.col("malformed").cast("long").alias("bad"), zero.alias("rejected"))
     rejected = scan.rejects.select(zero.alias("record"), zero.alias("bad"), one.alias("rejected"))
     totals = flags.unionByName(rejected).agg(
@@ -67,20 +72,20 @@ def record_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def proteins_per_db(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many proteins the collection holds per source database."""
-    good, _ = split_headers(fasta_scan(spark, base_dir))
+    good, _ = split_headers(record_headers(spark, base_dir))
     return good.groupBy("db").agg(F.count(F.lit(1)).alias("proteins"))
 
 
 def file_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: records, malformed headers, leading junk flag, residue total."""
     scan = scan_collection(spark, base_dir)
-    per_file = (annotate_headers(scan.records)
+    per_file = (annotate_headers(scan.headers)
                 .groupBy("path")
                 .agg(F.count(F.lit(1)).alias("records"),
-                     F.sum(F.col("malformed").cast("long")).alias("malformed"),
-                     F.sum(F.length("amino").cast("long")).alias("residues")))
+                     F.sum(F.col("malformed").cast("long")).alias("malformed")))
     junk = scan.rejects.select("path", F.lit(1).alias("junk"))
-    return (scan.files.join(per_file, "path", "left").join(junk, "path", "left")
+    return (scan.files.join(per_file, "path", "left").join(scan.residues, "path", "left")
+            .join(junk, "path", "left")
             .select("path",
                     F.coalesce("records", F.lit(0)).cast("long").alias("records"),
                     F.coalesce("malformed", F.lit(0)).cast("long").alias("malformed"),
@@ -107,7 +112,7 @@ def manifest_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load: listed files, files present, their records and valid records."""
     scan = scan_collection(spark, base_dir)
-    per_file = (annotate_headers(scan.records).groupBy("path")
+    per_file = (annotate_headers(scan.headers).groupBy("path")
                 .agg(F.count(F.lit(1)).alias("records"),
                      F.sum((~F.col("malformed")).cast("long")).alias("valid")))
     present = scan.files.withColumn("present", F.lit(1))
