@@ -107,13 +107,14 @@ def pending_listings(manifest: DataFrame, reports: DataFrame, max_loads: int | N
 
 def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame, tables: LoadTables,
               chunk_lines: int = fasta_ops.DEFAULT_CHUNK_LINES, max_loads: int | None = None,
-              landing: str | None = None) -> int:
+              landing: str | None = None, record_rows: DataFrame | None = None) -> int:
     """Load pending listings of ``manifest``.
 
-    The files come from the line table ``lines`` or, with ``landing``, from
+    The files come from the line table ``lines``; or, with ``landing``, from
     raw FASTA files under that folder (manifest paths are relative to it;
-    gzip is read transparently).  Returns the number of loads completed by
-    this run (0 when nothing was pending).
+    gzip is read transparently); or from ``record_rows``, raw files already
+    read one record per row by any of the record readers.  Returns the number
+    of loads completed by this run (0 when nothing was pending).
     """
     for t in (tables.rejects, tables.reports, tables.missing):
         t.create()
@@ -126,15 +127,16 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
     listing_side, _ = broadcast_if_small(pending, MAX_BROADCAST_LISTINGS)
 
     paths, _ = broadcast_if_small(pending.select("path").distinct(), MAX_BROADCAST_LISTINGS)
-    if landing is None:
+    if landing is not None:
+        record_rows = landing_records(spark, landing)
+    if record_rows is None:
         chunked = fasta_ops.chunk_line_table(lines.join(paths, "path", "left_semi"), chunk_lines)
         scan = fasta_ops.finish(fasta_ops.place(chunked).checkpoint(eager=True))
         records = annotate_headers(scan.records)
         file_rejects = scan.rejects
         present = scan.files
     else:
-        rows = landing_records(spark, landing).join(paths, "path", "left_semi")
-        scan = fasta_ops.scan_record_rows(rows)
+        scan = fasta_ops.scan_record_rows(record_rows.join(paths, "path", "left_semi"))
         records = annotate_headers(scan.records).checkpoint(eager=True)
         file_rejects = scan.rejects.checkpoint(eager=True)
         present = scan.files.checkpoint(eager=True)
