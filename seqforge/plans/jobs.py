@@ -295,6 +295,33 @@ def upsert_message_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     table.write_batch(versioned_rows(spark, base_dir), batch="messages")
     return table.read()
 
+
+def key_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored version of keys written more than once to the table fed
+    by files and stream, with the one that is current: the audit trail of the
+    upsert."""
+    workspace = run_dir(spark, "version-history")
+    shared = ProteinTable(spark, f"{workspace}/proteins", DEFAULT_BUCKETS)
+    load_files(spark, base_dir, f"{workspace}/files", table=shared)
+    ingest_topic(spark, messages_source(base_dir), f"{workspace}/stream", table=shared)
+    return version_history(shared)
+
+
+def version_history(table: ProteinTable) -> DataFrame:
+    """Versions of keys with two or more of them, newest marked current."""
+    key = ["db", "randompartition", "amino", "accession"]
+    versions = table.versions()
+    # One small row per key decides which keys qualify; the join back moves
+    # only their versions, and adaptive execution splits a hot key.
+    per_key = (versions.groupBy(*key)
+               .agg(F.count(F.lit(1)).alias("n_versions"), F.max("version").alias("top"))
+               .where(F.col("n_versions") >= 2))
+    return versions.join(per_key, key).select(
+        *key, "uuid", "description",
+        F.col("version.ts").alias("version_time"), F.col("version.source").alias("version_source"),
+        F.col("version.block").alias("version_block"), F.col("version.pos").alias("version_pos"),
+        BATCH, (F.col("version") == F.col("top")).alias("current"), "n_versions")
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the input tables (DuckDB dialect).
 

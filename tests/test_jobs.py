@@ -171,3 +171,26 @@ def test_bulk_load_from_raw_files_matches_sql(spark, scratch_dir):
     assert_same(load.reports.read().select("load_id", "files", "present", "records", "valid"),
                 duck_rows(base, "SELECT load_id, files, present, records, valid FROM ("
                           + jobs.FASTA_LOAD_REPORTS_SQL + ")"))
+
+
+def test_version_history_brute_force(spark, scratch_dir):
+    base = sf_dir("odd")
+    shared = ProteinTable(spark, os.path.join(scratch_dir, "shared"))
+    jobs.load_files(spark, base, os.path.join(scratch_dir, "files"), table=shared)
+    jobs.ingest_topic(spark, jobs.messages_source(base), os.path.join(scratch_dir, "stream"), table=shared)
+    by_key = {}
+    for r in shared.versions().collect():
+        by_key.setdefault((r.db, r.randompartition, r.amino, r.accession), []).append(r)
+    expected = set()
+    for key, rows in by_key.items():
+        if len(rows) < 2:
+            continue
+        top = max(r.version for r in rows)
+        for r in rows:
+            expected.add((*key, r.batch, r.version.pos, r.version == top, len(rows)))
+    got = {(r.db, r.randompartition, r.amino, r.accession, r.batch, r.version_pos, r.current, r.n_versions)
+           for r in jobs.version_history(shared).collect()}
+    assert got == expected and expected
+    resolved = {(r.db, r.randompartition, r.amino, r.accession): r.uuid for r in shared.read().collect()}
+    for r in jobs.version_history(shared).where("current").collect():
+        assert resolved[(r.db, r.randompartition, r.amino, r.accession)] == r.uuid
