@@ -57,8 +57,9 @@ class FastaScan:
     headers: DataFrame | None = None
     """path, record_no, description: one row per record, without joining
     sequences (a record's header sits in exactly one piece, so no merge)."""
-    residues: DataFrame | None = None
-    """path, residues: summed sequence length per file with records."""
+    file_stats: DataFrame | None = None
+    """path, records, malformed, residues, junk (0/1): one row per file with
+    lines, from a single aggregate over the pieces."""
 
 
 def chunk_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -161,6 +162,7 @@ def place(chunked: DataFrame, remove_mark: bool = True) -> DataFrame:
 
 def finish(placed: DataFrame) -> FastaScan:
     """Records, rejects and file list from placed pieces."""
+    all_pieces = placed
     files = placed.select("path").distinct()
     placed = placed.where(~F.col("dropped"))
     # A piece with a header that is not the chunk's last record is complete.
@@ -186,9 +188,25 @@ def finish(placed: DataFrame) -> FastaScan:
                .select("path", F.lit(TEXT_BEFORE_HEADER).alias("reason"),
                        F.col("first.pos").alias("line_no"), F.col("first.line").alias("line")))
     headers = placed.where(F.col("has_header")).select("path", "record_no", "description")
-    residues = (placed.where(F.col("record_no") >= 1).groupBy("path")
-                .agg(F.sum(F.length("seq").cast("long")).alias("residues")))
-    return FastaScan(records=records, rejects=rejects, files=files, headers=headers, residues=residues)
+    return FastaScan(records=records, rejects=rejects, files=files, headers=headers,
+                     file_stats=_file_stats(all_pieces, lead_candidate))
+
+
+def _file_stats(pieces: DataFrame, lead_candidate) -> DataFrame:
+    """Per file, in one aggregate over its pieces: records (header pieces),
+    malformed headers, residues and whether text precedes the first header."""
+    from seqforge.functions.header import is_malformed_header
+
+    live = ~F.col("dropped")
+    header_piece = live & F.col("has_header")
+    in_record = live & (F.col("record_no") >= 1)
+    preamble = F.col("record_no") == 0
+    junk = preamble & (lead_candidate.isNotNull() | F.col("later_text").isNotNull())
+    return pieces.groupBy("path").agg(
+        F.sum(header_piece.cast("long")).alias("records"),
+        F.sum((header_piece & is_malformed_header(F.col("description"))).cast("long")).alias("malformed"),
+        F.sum(F.when(in_record, F.length("seq")).otherwise(0).cast("long")).alias("residues"),
+        F.max(junk.cast("int")).alias("junk"))
 
 
 def scan(chunked: DataFrame, remove_mark: bool = True) -> FastaScan:
@@ -305,6 +323,5 @@ def scan_record_rows(rows: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_
                .select("path", F.lit(TEXT_BEFORE_HEADER).alias("reason"),
                        (F.col("first.i") + 1).cast("long").alias("line_no"), F.col("first.line").alias("line")))
     files = rows.select("path").distinct()
-    residues = records.groupBy("path").agg(F.sum(F.length("amino").cast("long")).alias("residues"))
     return FastaScan(records=records, rejects=rejects, files=files,
-                     headers=records.select("path", "record_no", "description"), residues=residues)
+                     headers=records.select("path", "record_no", "description"))

@@ -57,15 +57,11 @@ def sequence_prefix_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def record_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of a full scan, valid and malformed, and rejected files."""
-    scan = scan_collection(spark, base_dir)
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    flags = annotate_headers(scan.headers).select(
-        one.alias("record"), F.col("malformed").cast("long").alias("bad"), zero.alias("rejected"))
-    rejected = scan.rejects.select(zero.alias("record"), zero.alias("bad"), one.alias("rejected"))
-    totals = flags.unionByName(rejected).agg(
-        F.coalesce(F.sum("record"), zero).alias("records"),
-        F.coalesce(F.sum("bad"), zero).alias("malformed"),
-        F.coalesce(F.sum("rejected"), zero).alias("file_rejects"))
+    stats = scan_collection(spark, base_dir).file_stats
+    zero = F.lit(0).cast("long")
+    totals = stats.agg(F.coalesce(F.sum("records"), zero).alias("records"),
+                       F.coalesce(F.sum("malformed"), zero).alias("malformed"),
+                       F.coalesce(F.sum("junk"), zero).cast("long").alias("file_rejects"))
     return totals.select("records", (F.col("records") - F.col("malformed")).alias("valid"), "malformed",
                          "file_rejects")
 
@@ -78,19 +74,8 @@ def proteins_per_db(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: records, malformed headers, leading junk flag, residue total."""
-    scan = scan_collection(spark, base_dir)
-    per_file = (annotate_headers(scan.headers)
-                .groupBy("path")
-                .agg(F.count(F.lit(1)).alias("records"),
-                     F.sum(F.col("malformed").cast("long")).alias("malformed")))
-    junk = scan.rejects.select("path", F.lit(1).alias("junk"))
-    return (scan.files.join(per_file, "path", "left").join(scan.residues, "path", "left")
-            .join(junk, "path", "left")
-            .select("path",
-                    F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-                    F.coalesce("malformed", F.lit(0)).cast("long").alias("malformed"),
-                    F.coalesce("junk", F.lit(0)).cast("int").alias("junk"),
-                    F.coalesce("residues", F.lit(0)).cast("long").alias("residues")))
+    return scan_collection(spark, base_dir).file_stats.select(
+        "path", "records", "malformed", F.col("junk").cast("int").alias("junk"), "residues")
 
 
 def manifest_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,13 +96,10 @@ def manifest_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load: listed files, files present, their records and valid records."""
-    scan = scan_collection(spark, base_dir)
-    per_file = (annotate_headers(scan.headers).groupBy("path")
-                .agg(F.count(F.lit(1)).alias("records"),
-                     F.sum((~F.col("malformed")).cast("long")).alias("valid")))
-    present = scan.files.withColumn("present", F.lit(1))
+    per_file = scan_collection(spark, base_dir).file_stats.select(
+        "path", F.lit(1).alias("present"), "records", (F.col("records") - F.col("malformed")).alias("valid"))
     listed = tables.fasta_files(spark, base_dir).select("load_id", "path").distinct()
-    return (listed.join(present, "path", "left").join(per_file, "path", "left")
+    return (listed.join(per_file, "path", "left")
             .groupBy("load_id")
             .agg(F.count(F.lit(1)).alias("files"),
                  F.coalesce(F.sum("present"), F.lit(0)).cast("long").alias("present"),
