@@ -57,6 +57,9 @@ class FastaScan:
     headers: DataFrame | None = None
     """path, record_no, description: one row per record, without joining
     sequences (a record's header sits in exactly one piece, so no merge)."""
+    record_sizes: DataFrame | None = None
+    """path, record_no, description, amino_bytes: every record's sequence size
+    in UTF-8 bytes, summed over its pieces without joining their text."""
     file_stats: DataFrame | None = None
     """path, records, malformed, residues, junk (0/1): one row per file with
     lines, from a single aggregate over the pieces."""
@@ -188,7 +191,11 @@ def finish(placed: DataFrame) -> FastaScan:
                .select("path", F.lit(TEXT_BEFORE_HEADER).alias("reason"),
                        F.col("first.pos").alias("line_no"), F.col("first.line").alias("line")))
     headers = placed.where(F.col("has_header")).select("path", "record_no", "description")
-    return FastaScan(records=records, rejects=rejects, files=files, headers=headers,
+    record_sizes = (placed.where(F.col("record_no") >= 1).groupBy("path", "record_no")
+                    .agg(F.collect_list("description").alias("descriptions"),
+                         F.sum(F.octet_length("seq").cast("long")).alias("amino_bytes"))
+                    .select("path", "record_no", F.get("descriptions", 0).alias("description"), "amino_bytes"))
+    return FastaScan(records=records, rejects=rejects, files=files, headers=headers, record_sizes=record_sizes,
                      file_stats=_file_stats(all_pieces, lead_candidate))
 
 
@@ -324,4 +331,6 @@ def scan_record_rows(rows: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_
                        (F.col("first.i") + 1).cast("long").alias("line_no"), F.col("first.line").alias("line")))
     files = rows.select("path").distinct()
     return FastaScan(records=records, rejects=rejects, files=files,
-                     headers=records.select("path", "record_no", "description"))
+                     headers=records.select("path", "record_no", "description"),
+                     record_sizes=records.select("path", "record_no", "description",
+                                                 F.octet_length("amino").cast("long").alias("amino_bytes")))

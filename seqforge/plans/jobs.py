@@ -128,21 +128,25 @@ def batch_lookup_ingested(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def oversize_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """File and message records whose sequence is too long to be a store key."""
+    """File and message records whose sequence is too long to be a store key.
+
+    File records are sized from their pieces' byte lengths, so sequences are
+    never joined just to be measured.
+    """
     from seqforge.operators.records import split_headers
     from seqforge.plans import fasta_reports, message_reports
 
-    good, _ = split_headers(fasta_reports.fasta_scan(spark, base_dir))
+    sizes = fasta_reports.scan_collection(spark, base_dir).record_sizes.where(F.col("amino_bytes") > MAX_KEY_BYTES)
+    good, _ = split_headers(sizes)
     files = good.select(
         F.lit("file").alias("source"),
         F.concat_ws("#", "path", F.col("record_no").cast("string")).alias("locator"),
-        "db", "accession", utf8_length(F.col("amino")).alias("amino_bytes"))
+        "db", "accession", "amino_bytes")
     msgs = message_reports.json_decoding(spark, base_dir).select(
         F.lit("message").alias("source"),
         F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("locator"),
         "db", "accession", utf8_length(F.col("amino")).alias("amino_bytes"))
-    return files.unionByName(msgs).where(F.col("amino_bytes") > MAX_KEY_BYTES)
-
+    return files.unionByName(msgs.where(F.col("amino_bytes") > MAX_KEY_BYTES))
 
 
 def topic_read(spark: SparkSession, base_dir: str) -> DataFrame:

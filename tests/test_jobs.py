@@ -194,3 +194,22 @@ def test_version_history_brute_force(spark, scratch_dir):
     resolved = {(r.db, r.randompartition, r.amino, r.accession): r.uuid for r in shared.read().collect()}
     for r in jobs.version_history(shared).where("current").collect():
         assert resolved[(r.db, r.randompartition, r.amino, r.accession)] == r.uuid
+
+
+def test_oversize_sizes_match_full_sequences(spark):
+    from pyspark.sql import functions as F
+
+    from seqforge.operators.records import split_headers
+    from seqforge.plans import fasta_reports
+
+    base = sf_dir("sf0.1")
+    good, _ = split_headers(fasta_reports.fasta_scan(spark, base))
+    expected = (good.where(F.octet_length("amino") > 65535)
+                .select(F.concat_ws("#", "path", F.col("record_no").cast("string")).alias("locator"),
+                        "db", "accession", F.octet_length("amino").cast("long").alias("amino_bytes")))
+    got = jobs.oversize_sequences(spark, base).where("source = 'file'").drop("source")
+    assert_same(got, expected.collect())
+    sizes = fasta_reports.scan_collection(spark, base, chunk_lines=7).record_sizes
+    full = fasta_reports.fasta_scan(spark, base).select("path", "record_no", "description",
+                                                          F.octet_length("amino").cast("long"))
+    assert_same(sizes, full.collect())
