@@ -58,8 +58,9 @@ class FastaScan:
     """path, record_no, description: one row per record, without joining
     sequences (a record's header sits in exactly one piece, so no merge)."""
     record_sizes: DataFrame | None = None
-    """path, record_no, description, amino_bytes: every record's sequence size
-    in UTF-8 bytes, summed over its pieces without joining their text."""
+    """path, record_no, description, amino_bytes, amino_length, amino_head:
+    every record's sequence size in UTF-8 bytes and characters and its first
+    six characters, from its pieces without joining their text."""
     file_stats: DataFrame | None = None
     """path, records, malformed, residues, junk (0/1): one row per file with
     lines, from a single aggregate over the pieces."""
@@ -191,10 +192,18 @@ def finish(placed: DataFrame) -> FastaScan:
                .select("path", F.lit(TEXT_BEFORE_HEADER).alias("reason"),
                        F.col("first.pos").alias("line_no"), F.col("first.line").alias("line")))
     headers = placed.where(F.col("has_header")).select("path", "record_no", "description")
+    # Per record, from its pieces: header, byte size, character length and the
+    # first six characters (the first six of a text lie within the first six of
+    # each of its parts), so sizes and prefixes never need the joined text.
     record_sizes = (placed.where(F.col("record_no") >= 1).groupBy("path", "record_no")
                     .agg(F.collect_list("description").alias("descriptions"),
-                         F.sum(F.octet_length("seq").cast("long")).alias("amino_bytes"))
-                    .select("path", "record_no", F.get("descriptions", 0).alias("description"), "amino_bytes"))
+                         F.sum(F.octet_length("seq").cast("long")).alias("amino_bytes"),
+                         F.sum(F.length("seq").cast("long")).alias("amino_length"),
+                         F.sort_array(F.collect_list(F.struct("chunk", F.substring("seq", 1, 6).alias("head"))))
+                         .alias("heads"))
+                    .select("path", "record_no", F.get("descriptions", 0).alias("description"), "amino_bytes",
+                            "amino_length", F.substring(F.array_join(F.col("heads.head"), ""), 1, 6)
+                            .alias("amino_head")))
     return FastaScan(records=records, rejects=rejects, files=files, headers=headers, record_sizes=record_sizes,
                      file_stats=_file_stats(all_pieces, lead_candidate))
 
@@ -333,4 +342,6 @@ def scan_record_rows(rows: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_
     return FastaScan(records=records, rejects=rejects, files=files,
                      headers=records.select("path", "record_no", "description"),
                      record_sizes=records.select("path", "record_no", "description",
-                                                 F.octet_length("amino").cast("long").alias("amino_bytes")))
+                                                 F.octet_length("amino").cast("long").alias("amino_bytes"),
+                                                 F.length("amino").cast("long").alias("amino_length"),
+                                                 F.substring("amino", 1, 6).alias("amino_head")))

@@ -50,9 +50,17 @@ def header_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sequence_prefix_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored prefix of every record, malformed headers included."""
-    return fasta_scan(spark, base_dir).select(
-        "path", "record_no", sequence_prefix(F.col("amino")).alias("firstaminos"))
+    """The stored prefix of every record, malformed headers included.
+
+    The rule needs only the sequence's length and first six characters, which
+    the scan keeps per record without joining the whole sequence.
+    """
+    sizes = scan_collection(spark, base_dir).record_sizes
+    n, head = F.col("amino_length"), F.col("amino_head")
+    prefix = (F.when(n >= 6, head)
+              .when(n >= 1, F.substring(head, F.lit(1), (n - 1).cast("int")))
+              .otherwise(F.lit("-")))
+    return sizes.select("path", "record_no", prefix.alias("firstaminos"))
 
 
 def record_count(spark: SparkSession, base_dir: str) -> DataFrame:

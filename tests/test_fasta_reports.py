@@ -25,3 +25,19 @@ CASES = [
 def test_matches_sql(spark, sf, query, sql, columns):
     base = sf_dir(sf)
     assert_same(query(spark, base), duck_rows(base, sql), columns)
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 3, 7])
+def test_prefix_from_pieces_equals_full_sequences(spark, chunk_lines):
+    from pyspark.sql import functions as F
+
+    from seqforge.functions.derived import sequence_prefix
+
+    base = sf_dir("odd")
+    scan = fr.scan_collection(spark, base, chunk_lines=chunk_lines)
+    n, head = F.col("amino_length"), F.col("amino_head")
+    got = scan.record_sizes.select(
+        "path", "record_no",
+        F.when(n >= 6, head).when(n >= 1, F.substring(head, F.lit(1), (n - 1).cast("int"))).otherwise("-"))
+    expected = fr.fasta_scan(spark, base).select("path", "record_no", sequence_prefix(F.col("amino")))
+    assert_same(got, expected.collect())
