@@ -209,7 +209,9 @@ def test_oversize_sizes_match_full_sequences(spark):
                         "db", "accession", F.octet_length("amino").cast("long").alias("amino_bytes")))
     got = jobs.oversize_sequences(spark, base).where("source = 'file'").drop("source")
     assert_same(got, expected.collect())
-    sizes = fasta_reports.scan_collection(spark, base, chunk_lines=7).record_sizes
+    sizes = fasta_reports.scan_collection(spark, base, chunk_lines=7).record_sizes.select(
+        "path", "record_no", "description", "amino_bytes", "amino_length")
     full = fasta_reports.fasta_scan(spark, base).select("path", "record_no", "description",
-                                                          F.octet_length("amino").cast("long"))
+                                                          F.octet_length("amino").cast("long"),
+                                                          F.length("amino").cast("long"))
     assert_same(sizes, full.collect())
