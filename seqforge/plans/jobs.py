@@ -122,9 +122,13 @@ def table_bucket_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def batch_lookup_ingested(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Answer the search log against the table fed by files and stream."""
-    table = combined_ingest(spark, base_dir)
-    return batch_lookup(tables.lookup_requests(spark, base_dir), table, buckets=DEFAULT_BUCKETS)
+    """Answer the search log against the table fed by files and stream,
+    resolving only the keys the searched sequences can match."""
+    workspace = run_dir(spark, "combined-lookup")
+    shared = ProteinTable(spark, f"{workspace}/proteins", DEFAULT_BUCKETS)
+    load_files(spark, base_dir, f"{workspace}/files", table=shared)
+    ingest_topic(spark, messages_source(base_dir), f"{workspace}/stream", table=shared)
+    return shared.lookup_many(tables.lookup_requests(spark, base_dir))
 
 
 def oversize_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

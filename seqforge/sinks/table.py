@@ -195,6 +195,21 @@ class ProteinTable:
         found = find_sequence(self.versions(), amino, db, self.buckets).drop(BATCH)
         return resolve_latest(found, keep_version=False).select(*PROTEIN_COLUMNS)
 
+    def lookup_many(self, requests: DataFrame) -> DataFrame:
+        """Answer a log of sequence searches (``request_id``, ``amino``, ``db``).
+
+        Versions are first narrowed to the searched (bucket, sequence) pairs,
+        so only the keys a search can match are resolved; all versions of a
+        key share its sequence and bucket, so this changes no answer.
+        """
+        from seqforge.functions.derived import hash_bucket
+        from seqforge.operators.lookup import batch_lookup
+
+        wanted = (requests.where(F.col("amino").isNotNull())
+                  .select(hash_bucket(F.col("amino"), self.buckets).alias(BUCKET), "amino").distinct())
+        touched = self.versions().drop(BATCH).join(wanted, [BUCKET, "amino"], "left_semi")
+        return batch_lookup(requests, resolve_latest(touched, keep_version=False), buckets=self.buckets)
+
     def compact_to(self, target: ProteinTable, batch: str = "compacted") -> ProteinTable:
         """Rewrite this table as one row per key into ``target``; this table is unchanged."""
         if target.location == self.location:

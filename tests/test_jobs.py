@@ -215,3 +215,19 @@ def test_oversize_sizes_match_full_sequences(spark):
                                                           F.octet_length("amino").cast("long"),
                                                           F.length("amino").cast("long"))
     assert_same(sizes, full.collect())
+
+
+def test_lookup_many_equals_full_resolution(spark, scratch_dir):
+    from seqforge.operators.lookup import batch_lookup
+    from seqforge.sources import tables as input_tables
+
+    base = sf_dir("sf0.01")
+    shared = ProteinTable(spark, os.path.join(scratch_dir, "shared"))
+    jobs.load_files(spark, base, os.path.join(scratch_dir, "files"), table=shared)
+    jobs.ingest_topic(spark, jobs.messages_source(base), os.path.join(scratch_dir, "stream"), table=shared)
+    requests = input_tables.lookup_requests(spark, base)
+    expected = batch_lookup(requests, shared.read(), buckets=16).collect()
+    got = shared.lookup_many(requests)
+    assert got.columns == ["request_id", "db", "accession", "randompartition", "matched"]
+    assert_same(got, expected)
+    assert any(r.matched for r in expected)
