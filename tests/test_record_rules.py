@@ -65,3 +65,23 @@ def test_bucket_depends_on_sequence_only(spark):
         rows = df.select("db", "amino", hash_bucket(F.col("amino"), n).alias("b")).collect()
         for r in rows:
             assert r.b == int(hashlib.md5(r.amino.encode("utf-8")).hexdigest()[:8], 16) % n
+
+
+def test_bucket_and_prefix_on_random_text(spark):
+    import hashlib
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(max_size=12), min_size=1, max_size=40))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "amino string")
+        rows = df.select("amino", hash_bucket(F.col("amino"), 16).alias("b"),
+                         sequence_prefix(F.col("amino")).alias("p")).collect()
+        for r in rows:
+            assert r.b == int(hashlib.md5(r.amino.encode("utf-8", "surrogatepass")).hexdigest()[:8], 16) % 16
+            n = len(r.amino)
+            assert r.p == (r.amino[:6] if n >= 6 else r.amino[:-1] if n else "-")
+
+    check()
