@@ -85,3 +85,35 @@ def test_bucket_and_prefix_on_random_text(spark):
             assert r.p == (r.amino[:6] if n >= 6 else r.amino[:-1] if n else "-")
 
     check()
+
+
+def _header_rule(desc):
+    """The pipe-count rules, read directly."""
+    import re
+
+    pipes = desc.count("|")
+    head = desc.split("|", 1)[0]
+    if re.fullmatch(r"[^|]*\|{2,}", desc) or (pipes >= 1 and not re.search(r">[^>]", head)):
+        return None
+    tag = head[head.index(">") + 1:].split(">", 1)[0] if ">" in head else head
+    if pipes >= 2:
+        return tag, desc.split("|")[1]
+    if pipes == 1:
+        return "UNKNOWN", tag
+    return "UNKNOWN", "UNKNOWN"
+
+
+def test_header_rules_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(alphabet=">| ab\t", max_size=10), min_size=1, max_size=60))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "description string")
+        for r in annotate_headers(df).collect():
+            want = _header_rule(r.description)
+            got = None if r.malformed else (r.db, r.accession)
+            assert got == want, (r.description, got, want)
+
+    check()
