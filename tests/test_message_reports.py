@@ -242,3 +242,35 @@ def test_stream_reject_summary_consistent(spark):
         ["topic", "partition", "offset"])
     exp = rej.groupBy("topic", "reason").agg(F.count("*").alias("messages"), F.min("timestamp"), F.max("timestamp"))
     assert_same(mr.stream_reject_summary(spark, base), exp.collect())
+
+
+def test_decoding_random_payloads(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Payloads made up for the test.
+    value = st.one_of(st.none(), st.text(max_size=8), st.integers(-5, 10**6), st.booleans())
+    field = st.sampled_from(["db", "accession", "description", "amino", "DB", "extra", "firstaminos"])
+    payload = st.dictionaries(field, value, max_size=6)
+
+    def expected(obj):
+        text = {k: (v if isinstance(v, str) or v is None else json.dumps(v)) for k, v in obj.items()}
+        if text.get("db") is None or text.get("accession") is None:
+            return "missing_key", None
+        if text.get("amino") is None:
+            return "missing_sequence", None
+        return None, (text["db"], text["accession"], text.get("description"), text["amino"])
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(payload, min_size=1, max_size=40))
+    def check(objs):
+        df = msg.decode(_envelopes(spark, [json.dumps(o) for o in objs]))
+        got = {r.offset: r for r in df.collect()}
+        for i, obj in enumerate(objs):
+            reason, fields = expected(obj)
+            row = got[i]
+            assert row.reason == reason, (obj, row)
+            if fields:
+                assert (row.db, row.accession, row.description, row.amino) == fields, (obj, row)
+
+    check()
