@@ -1,0 +1,35 @@
+"""Connected components of a distributed graph, by alternating stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seqforge.llm.text import staged
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges(a, b)``; a component is named by its smallest node.
+
+    Each round links every node's larger neighbours to its smallest one, then the
+    smaller ones likewise, and stops when nothing changes.  The number of rounds
+    grows with the logarithm of the graph's size, and no round has more edges
+    than the one before plus one per node.
+    """
+    links = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .where("a <> b").distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                    .union(links.select("b", "b")).distinct())
+        before = state
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        outer = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                 .where("a <> b").distinct())
+        least = outer.groupBy("a").agg(F.min("b").alias("least"))
+        inner = (outer.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                 .union(least.select("a", "least")).where("a <> b").distinct())
+        links = staged(inner, "links")
