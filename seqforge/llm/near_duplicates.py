@@ -103,19 +103,22 @@ def signed_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
             .mapInPandas(sign, "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch binary"))
 
 
+def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose shingle sets have at least ``percent`` % of their union in common."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, other = None, None
         for batch in batches:
-            linked = []
+            holds = []
             for b, text_a, text_b in zip(batch["b"], batch["text_a"], batch["text_b"]):
                 if b != last:
                     last, other = b, shingle_set(text_b, shingle_words)
-                own = shingle_set(text_a, shingle_words)
-                common = len(np.intersect1d(own, other, assume_unique=True))
-                linked.append(100 * common >= percent * (len(own) + len(other) - common))
-            yield batch.loc[linked, ["a", "b"]]
+                holds.append(linked(shingle_set(text_a, shingle_words), other, percent))
+            yield batch.loc[holds, ["a", "b"]]
 
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", utf8(F.col("text")).alias("text"))
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -123,10 +126,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
 
 
-def hub_pairs(members: DataFrame) -> DataFrame:
-    """``a, b``: each document of ``members(bucket, doc_id)`` with the hub of each of its buckets."""
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """``bucket, doc_id, held``: the members of every bucket with more than one."""
+    members = classes.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("held")).where("held > 1")
-    shared = staged(members.join(sizes, "bucket"), "shared-buckets")
+    return staged(members.join(sizes, "bucket"), "shared-buckets")
+
+
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """``a, b``: each document with the hub of each of its buckets."""
     fame = shared.groupBy("doc_id").agg(F.sum("held").alias("fame"))
     hubs = (shared.join(fame, "doc_id").groupBy("bucket")
             .agg(F.max(F.struct("fame", (-F.col("doc_id")).alias("least"))).alias("top"))
@@ -134,37 +142,45 @@ def hub_pairs(members: DataFrame) -> DataFrame:
     return shared.join(hubs, "bucket").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: documents of one bucket but different components that may still be linked.
+def other_links(shared: DataFrame, parts: DataFrame, classes: DataFrame, docs: DataFrame,
+                shingle_words: int, percent: int) -> DataFrame:
+    """``a, b``: links between documents of one bucket that ``parts(node, component)`` leaves apart.
 
-    ``members(bucket, doc_id, component, sketch)``.  Large buckets are cut into
-    blocks, and every two blocks are compared in a task of their own.  Pairs are
-    left out only if their sketches lie five standard errors below the limit.
+    Large buckets are cut into blocks, and every two blocks are compared in a
+    task of their own.  A pair is passed over only if its sketches lie four
+    standard errors below the limit, or if links found before connect it, so a
+    task returns fewer links than it has documents.
     """
+    members = (shared.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = (members.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"),
                                            F.count("*").alias("held"))
              .where("first <> last").select("bucket", F.ceil(F.col("held") / BLOCK_ROWS).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (members.join(split, "bucket").withColumn("block", block)
+    dealt = (members.join(split, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "doc_id", "component", "sketch"))
+                     "block", "doc_id", "component"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", utf8(F.col("text")).alias("text"))
     limit = percent / 100
-    least = COORDINATES * (limit - 5 * (limit * (1 - limit) / COORDINATES) ** 0.5)
+    least = COORDINATES * (limit - 4 * (limit * (1 - limit) / COORDINATES) ** 0.5)
 
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        left = group[group["block"] == key[1]]
-        right = group[group["block"] == key[2]]
-        ids, parts = right["doc_id"].to_numpy(), right["component"].to_numpy()
-        sketches = np.frombuffer(b"".join(right["sketch"]), "u1").reshape(len(right), COORDINATES)
+        ids, blocks = group["doc_id"].tolist(), group["block"].to_numpy()
+        sketches = np.frombuffer(b"".join(group["sketch"]), "u1").reshape(len(group), COORDINATES)
+        sets = [shingle_set(text, shingle_words) for text in group["text"]]
+        sizes, parts = np.array([len(s) for s in sets]), group["component"].to_numpy().copy()
         found = []
-        for doc_id, part, sketch in zip(left["doc_id"], left["component"], left["sketch"]):
-            apart = (parts != part) & ((ids > doc_id) | (key[1] != key[2]))
-            near = apart & ((sketches == np.frombuffer(sketch, "u1")).sum(axis=1) >= least)
-            found += [(max(doc_id, x), min(doc_id, x)) for x in ids[near].tolist()]
+        for at in np.flatnonzero(blocks == key[1]).tolist():
+            near = ((parts != parts[at]) & (blocks == key[2]) & (100 * np.minimum(sizes, sizes[at]) >= percent * np.maximum(sizes, sizes[at]))
+                    & ((sketches == sketches[at]).sum(axis=1) >= least))
+            for other in np.flatnonzero(near).tolist():
+                if parts[other] != parts[at] and linked(sets[at], sets[other], percent):
+                    parts[parts == parts[other]] = parts[at]
+                    found.append((ids[at], ids[other]))
         return pd.DataFrame(found, columns=["a", "b"], dtype="i8")
 
-    return dealt.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    return (dealt.join(classes.select("doc_id", "sketch"), "doc_id").join(texts, "doc_id")
+            .groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct())
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -173,28 +189,19 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Documents are linked if their sets of ``shingle_words``-word shingles have
     ``percent`` % of their union in common. A component is all documents that
     links connect, named by its smallest doc_id, which alone is kept. Null and
-    blank texts are linked with nothing, rows without a doc_id are kept, and
-    rows that repeat a doc_id are one document.
+    blank texts are linked with nothing, and rows without a doc_id are kept.
     """
     signed = staged(signed_documents(docs, shingle_words), "signatures")
     classes = staged(signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
                      .agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first")).select("set_id", "first.*"), "classes")
-    members = classes.select("doc_id", F.explode("bands").alias("bucket"))
-    links = staged(confirmed(hub_pairs(members), docs, shingle_words, percent), "hub-links")
-    parts = staged(connected_components(links), "components")
-
-    def placed(found: DataFrame) -> DataFrame:
-        return (classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .withColumn("component", F.coalesce("component", "doc_id")))
-
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("held")).where("held > 1").select("bucket")
-    open_members = (placed(parts).select("doc_id", "component", "sketch", F.explode("bands").alias("bucket"))
-                    .join(sizes, "bucket"))
-    more = staged(confirmed(remaining_pairs(open_members, percent), docs, shingle_words, percent), "other-links")
+    shared = shared_buckets(classes)
+    parts = staged(connected_components(confirmed(hub_pairs(shared), docs, shingle_words, percent)), "components")
+    more = other_links(shared, parts, classes, docs, shingle_words, percent)
     parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    placed = classes.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "set_id", F.coalesce("component", "doc_id").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return (signed.select("doc_id", "n_shingles", "set_id")
-            .join(placed(parts).select("set_id", "component"), "set_id", "left")
+    return (signed.select("doc_id", "n_shingles", "set_id").join(placed, "set_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
