@@ -131,8 +131,12 @@ def fit_field(evidence: np.ndarray, toxic: np.ndarray, steps: int = 200, decay:
     return tuple(float(w) for w in weights)
 
 
-def fit_evidence(examples: DataFrame, size: int = LEXICON_SIZE, least: float = 2.0) -> dict[bytes, float]:
-    """The ``size`` features with the most evidence, at least ``least``, in ``examples(text binary, toxic)``."""
+def fit_evidence(examples: DataFrame, size: int = LEXICON_SIZE, least: float = 2.6) -> dict[bytes, float]:
+    """The ``size`` features with the most evidence, at least ``least``, in ``examples(text binary, toxic)``.
+
+    A feature also needs ten toxic texts for each clean one: the beginning of a
+    toxic word is often that of harmless ones too.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = {0: Counter(), 1: Counter()}
         for batch in batches:
@@ -146,6 +150,7 @@ def fit_evidence(examples: DataFrame, size: int = LEXICON_SIZE, least: float = 2
     odds = F.log(toxic / (totals.get(1, 0) + 1)) - F.log(clean / (totals.get(0, 0) + 1))
     rows = (examples.mapInPandas(count, "feature binary, clean long, toxic long")
             .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+            .where("toxic >= 10 * clean")
             .select("feature", (odds - 1.64 * F.sqrt(1 / toxic + 1 / clean)).alias("evidence"))
             .where(F.col("evidence") >= least).orderBy(F.desc("evidence"), "feature").limit(size).collect())
     return {bytes(r.feature): r.evidence for r in rows}
