@@ -29,35 +29,50 @@ MAX_TOKENS = 4096
 END_ID = 1
 GROUP_ROWS = 1 << 14
 _CACHED_WORDS = 1 << 20
+_PUNCTUATION = b".,;:!?*$%&#|()\""  # no apostrophe: the tokenizer keeps endings such as 's together
 
 
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit integers.
 
-    The tokenizer splits at white space first, so a text's ids are those of its
-    words in turn, and each distinct word is encoded once per Python worker.
+    The tokenizer splits at white space first, and between letters and
+    punctuation, so a text's ids are those of such parts in turn, and each
+    distinct part is encoded once per Python worker.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer)
+        self.model = self.tokenizer.model
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words not yet known, all in one text."""
+        """Encode the words not yet known."""
         if len(self) > _CACHED_WORDS:
             self.clear()
         new = [w for w in words if w not in self]
-        if not new:
+        cut = {}
+        for word in new:
+            core = word.rstrip(_PUNCTUATION)
+            if core != word and core[-1:].isalpha() and b"<|" not in word:
+                cut[word] = core, word[len(core):]
+        parts = {part for word in new for part in cut.get(word, (word,)) if part not in self}
+        plain = {part for part in parts if part.isalpha()}
+        for part in plain:
+            self[part] = np.array([t.id for t in self.model.tokenize(part.lower().decode())], "<u4").tobytes()
+        self._encode_together(list(parts - plain))
+        for word, (core, tail) in cut.items():
+            self[word] = self[core] + self[tail]
+
+    def _encode_together(self, parts: list[bytes]) -> None:
+        if not parts:
             return
-        texts = [w.decode("utf-8", "replace") for w in new]
+        texts = [part.decode("utf-8", "replace") for part in parts]
         encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         ends = np.cumsum([len(t) + 1 for t in texts])
         starts = np.fromiter((start for start, _ in encoded.offsets), "i8", len(encoded.ids))
-        cuts = np.searchsorted(starts, ends)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        begin = 0
-        for word, end in zip(new, (cuts * 4).tolist()):
-            self[word] = ids[begin:end]
+        ids, begin = np.array(encoded.ids, "<u4").tobytes(), 0
+        for part, end in zip(parts, (np.searchsorted(starts, ends) * 4).tolist()):
+            self[part] = ids[begin:end]
             begin = end
 
     def encode(self, words: list[bytes]) -> bytes:
@@ -87,7 +102,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS,
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
-                texts = [text.split() for text in part["text"]]
+                # The tokenizer lowers letters itself, but looks for its special tokens before.
+                texts = [(text if b"<|" in text else text.lower()).split() for text in part["text"]]
                 known.learn(set().union(*texts))
                 rows = []
                 for doc_id, words in zip(part["doc_id"], texts):
