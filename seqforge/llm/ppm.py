@@ -38,7 +38,8 @@ GROUP_WORDS = 200_000
 def tokenized(docs: DataFrame, learn: Column) -> DataFrame:
     """Documents as word numbers, and the words behind the numbers, block by block.
 
-    A row is a document (``block, doc_id, learn, tokens``) or one of the block's
+    A row is a document (``block, doc_id, learn, tokens``), its word numbers sorted
+    and given as steps, which compress well, or one of the block's
     words (``block, number, lang, word, seen``), ``seen`` counting the documents to learn from.
     """
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,7 +55,7 @@ def tokenized(docs: DataFrame, learn: Column) -> DataFrame:
             learnt = [t for t, use in zip(tokens, batch["learn"]) if use]
             seen = np.bincount(np.concatenate(learnt), minlength=size) if learnt else np.zeros(size, "i8")
             yield pd.DataFrame({"block": block, "doc_id": batch["doc_id"].astype("Int64"), "learn": batch["learn"],
-                                "tokens": [t.tobytes() for t in tokens], "number": None, "lang": None, "word": None, "seen": None})
+                                "tokens": [np.diff(np.sort(t), prepend=np.int32(0)).astype("<i4").tobytes() for t in tokens], "number": None, "lang": None, "word": None, "seen": None})
             for lang, words in known.items():
                 at = np.fromiter(words.values(), "i4", len(words))
                 yield pd.DataFrame({"block": block, "doc_id": None, "learn": None, "tokens": None, "number": at,
@@ -205,16 +206,16 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     n, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.expr("first AND all_seen > 0"))).first()
     scored = words.select("lang", "word", "all_seen").join(word_scores(words.select("lang", "word", "seen")), ["lang", "word"])
     numbered = entries.select("block", "number", "lang", "word").join(scored, ["lang", "word"]).select(
-        F.col("block").alias("part"), "number", "all_seen", "chance")
+        F.col("block").alias("part"), "number", "all_seen", F.col("chance").cast("float"))
 
     def add_up(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         order = np.argsort(known["number"].to_numpy())
         seen = known["all_seen"].to_numpy("i8")[order]
         base = np.log10((seen + 0.1) / (n + 0.1 * (distinct + 1)))
-        prior = ADAPTIVE * 10 ** known["chance"].to_numpy()[order]
+        prior = ADAPTIVE * 10 ** known["chance"].to_numpy("f8")[order]
         rows = []
         for tokens in texts["tokens"]:
-            tokens = np.sort(np.frombuffer(tokens, "<i4"))
+            tokens = np.cumsum(np.frombuffer(tokens, "<i4"))
             places = np.arange(len(tokens))
             again = places - np.maximum.accumulate(np.where(np.diff(tokens, prepend=-1) != 0, places, 0))
             score = np.log10(again + prior[tokens]).sum() - np.log10(places + ADAPTIVE).sum()
