@@ -64,7 +64,6 @@ def _parser() -> argparse.ArgumentParser:
     ld = sub.add_parser("load", help="bulk-load the manifest's FASTA files")
     ld.add_argument("--tables", required=True)
     ld.add_argument("--workspace", required=True, help="folder of the table, rejects and reports")
-    ld.add_argument("--max-loads", type=int)
     ld.add_argument("--landing", help="load raw FASTA files under this folder instead of the line table")
     ld.add_argument("--buckets", type=int, default=16)
 
@@ -109,7 +108,7 @@ def main(argv: list[str] | None = None) -> int:
         load_tables = LoadTables.at(spark, args.workspace, args.buckets)
         lines = None if args.landing else tables.fasta_lines(spark, args.tables)
         done = bulk_load(spark, lines, tables.fasta_files(spark, args.tables), load_tables,
-                         max_loads=args.max_loads, landing=args.landing)
+                         landing=args.landing)
         print(f"loads completed: {done}")
         load_tables.reports.read().orderBy("load_id").show(100, truncate=False)
     elif args.command == "ingest":

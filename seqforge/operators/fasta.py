@@ -247,12 +247,6 @@ LINE_BREAK = r"\r\n|\n|\r"
 # line end plus the line end itself.
 PAD_AROUND_BREAK = r"[\x00-\x20]*[\r\n][\x00-\x20]*"
 
-# Split summaries (a file path, a split offset and a few counts, about 150
-# bytes each) are broadcast to the rows up to this many splits, about 30 MB
-# or 25 TB of FASTA text at 128 MB splits; beyond it they join by a shuffle.
-MAX_BROADCAST_SPLITS = 200_000
-
-
 def _split_summary(rows: DataFrame) -> DataFrame:
     """Per split: its first row, row and piece counts, and the file-level facts
     that number records across splits."""
@@ -280,20 +274,16 @@ def _split_summary(rows: DataFrame) -> DataFrame:
     return staged.select("*", F.coalesce(F.sum(records).over(earlier), F.lit(0)).alias("before"))
 
 
-def scan_record_rows(rows: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> FastaScan:
+def scan_record_rows(rows: DataFrame) -> FastaScan:
     """Assemble records from rows read with the record delimiter.
 
     ``rows`` has ``path`` (the file), ``part`` and ``split_start`` (the split,
     ordered within the file), ``pos`` (consecutive within a split) and
     ``value``.  One physical file per path.  Records are numbered from a
-    per-split summary (broadcast when the split count is provably small), so
-    no row moves between tasks; only splits holding a CR-only file (several
+    per-split summary of one row per split; only splits holding a CR-only file (several
     records in one row) need a running count, over those rows alone.
     """
-    from seqforge.session import broadcast_if_small
-
-    summary, _ = broadcast_if_small(_split_summary(rows), max_broadcast_splits)
-    joined = rows.join(summary, ["path", "part", "split_start"])
+    joined = rows.join(_split_summary(rows), ["path", "part", "split_start"])
     row_index = F.col("pos") - F.col("first_pos")
     file_first = F.col("first_split") & (row_index == 0)
     file_last = F.col("last_split") & (F.col("pos") == F.col("last_pos"))

@@ -19,16 +19,16 @@ MALFORMED_JSON = "malformed_json"
 MISSING_KEY = "missing_key"
 MISSING_SEQUENCE = "missing_sequence"
 
-# Name of the field that receives unparsable text; chosen so that no payload
-# field can collide with it.
-_CORRUPT = "__unparsed_payload"
+# The field of an object placed after each payload: where it is found second of
+# two, the text before it is exactly one JSON value.  No payload has such a field.
+_END = "__end_of_payload"
 
 _PAYLOAD = T.StructType([
     T.StructField("db", T.StringType()),
     T.StructField("accession", T.StringType()),
     T.StructField("description", T.StringType()),
     T.StructField("amino", T.StringType()),
-    T.StructField(_CORRUPT, T.StringType()),
+    T.StructField(_END, T.StringType()),
 ])
 
 # Reader options: single-quoted strings and unquoted field names are accepted,
@@ -37,7 +37,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
-    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowNonNumericNumbers": "false",
 }
 
 
@@ -55,13 +55,17 @@ def decode(messages: DataFrame) -> DataFrame:
     value as text, db, accession, description, amino and reason.
     """
     text = utf8_text(F.col("value"))
-    parsed = F.from_json(text, _PAYLOAD, JSON_OPTIONS)
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
+    parsed = F.from_json(closed, T.ArrayType(_PAYLOAD), JSON_OPTIONS)
+    # Spark copies a projected expression into the filters above it, but not what
+    # a generator returns; so each message is parsed once.
     staged = messages.select("topic", "partition", "offset", "timestamp",
-                             F.col("value").isNull().alias("_null"),
-                             (F.octet_length("value") == 0).alias("_empty"),
-                             text.alias("value_text"), parsed.alias("p"))
-    reason = (F.when(F.col("_null") | F.col("_empty"), F.lit(EMPTY_MESSAGE))
-              .when(F.col("p").isNull() | F.col(f"p.{_CORRUPT}").isNotNull(), F.lit(MALFORMED_JSON))
+                             (F.col("value").isNull() | (F.octet_length("value") == 0)).alias("_empty"),
+                             F.inline_outer(F.array(F.struct(text.alias("value_text"), parsed.alias("_all"))))
+                             ).withColumn("p", F.get("_all", F.lit(0)))
+    whole = (F.size("_all") == 2) & (F.get("_all", F.lit(1))[_END] == "1")
+    reason = (F.when(F.col("_empty"), F.lit(EMPTY_MESSAGE))
+              .when(F.col("p").isNull() | ~F.coalesce(whole, F.lit(False)), F.lit(MALFORMED_JSON))
               .when(F.col("p.db").isNull() | F.col("p.accession").isNull(), F.lit(MISSING_KEY))
               .when(F.col("p.amino").isNull(), F.lit(MISSING_SEQUENCE)))
     return staged.select("topic", "partition", "offset", "timestamp", "value_text",

@@ -2,7 +2,8 @@
 
 One run loads every pending load of the manifest in a single distributed job:
 
-1. listings (path, load_id, submitted_at) of loads without a completion report;
+1. listings (path, load_id, submitted_at) of the loads to do: those without a
+   completion report, or whose listings or present files have changed since;
 2. the lines of their files are assembled into numbered record pieces (see
    ``operators.fasta``), which are checkpointed to shared storage; this cuts
    the lineage, so the table, rejects and report steps and any task retry
@@ -11,8 +12,8 @@ One run loads every pending load of the manifest in a single distributed job:
    listing giving its own version ``(submitted_at, path, record_no)``);
 4. the table write, the rejects write and the per-load reports all use the
    load as batch id, so rerunning a load replaces exactly what it wrote;
-5. completion reports are written last; a rerun skips reported loads and
-   redoes any load that stopped before its report.
+5. completion reports are written last; a rerun skips loads that their report
+   still covers and redoes any load that stopped before its report.
 """
 
 from __future__ import annotations
@@ -26,13 +27,10 @@ from pyspark.sql import types as T
 from seqforge.functions.derived import DEFAULT_BUCKETS
 from seqforge.operators import fasta as fasta_ops
 from seqforge.operators.records import annotate_headers, file_version, to_protein_rows
-from seqforge.session import broadcast_if_small
 from seqforge.sinks.table import BATCH, BatchTable, ProteinTable
 
-# Manifests are small (one row per listing: a path, two ids, a time, about
-# 100 bytes); up to this many listings (about 10 MB) they are broadcast to the
-# record join, beyond it the join shuffles with adaptive skew splitting.
-MAX_BROADCAST_LISTINGS = 100_000
+# A checksum of the listings of a load and of which of their files were present.
+COVERED = "covered"
 
 FILE_REJECTS_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),          # 'file' or 'record'
@@ -54,6 +52,7 @@ LOAD_REPORT_SCHEMA = T.StructType([
     T.StructField("valid", T.LongType()),
     T.StructField("malformed", T.LongType()),
     T.StructField("file_rejects", T.LongType()),
+    T.StructField(COVERED, T.LongType()),
     T.StructField(BATCH, T.StringType()),
 ])
 
@@ -61,12 +60,15 @@ MISSING_FILES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("load_id", T.LongType()),
     T.StructField("submitted_at", T.TimestampType()),
+    T.StructField(COVERED, T.LongType()),
     T.StructField(BATCH, T.StringType()),
 ])
 
 
 def load_batch(load_id) -> F.Column:
-    return F.concat(F.lit("load-"), F.lpad(load_id.cast("string"), 12, "0"))
+    """The load's batch id: its whole id, with zeros before ids of under 12 digits."""
+    digits = load_id.cast("string")
+    return F.concat(F.lit("load-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(12)), F.lit("0")))
 
 
 @dataclass
@@ -89,24 +91,28 @@ class LoadTables:
             missing=BatchTable(spark, f"{ws}/missing_files", MISSING_FILES_SCHEMA),
         )
 
+    def missing_files(self) -> DataFrame:
+        """Files still missing: rows of a load that has since been done again are left out."""
+        return self.missing.read().join(self.reports.read().select("load_id", COVERED), ["load_id", COVERED], "left_semi")
 
-def pending_listings(manifest: DataFrame, reports: DataFrame, max_loads: int | None = None) -> DataFrame:
-    """Distinct listings of loads that have no completion report yet.
 
-    With ``max_loads`` only the earliest pending loads (by first submission)
-    are taken, to load a long backlog in bounded steps.
+def pending_listings(manifest: DataFrame, reports: DataFrame, present: DataFrame) -> DataFrame:
+    """Distinct listings of the loads to do, with the load's ``covered`` checksum.
+
+    ``present`` has the paths with content. A load is done only if its report
+    covers the same listings and the same present files; otherwise the whole
+    load is due again, as its batch is replaced as a whole.
     """
     listings = manifest.select("path", "load_id", "submitted_at").distinct()
-    pending = listings.join(reports.select("load_id").distinct(), "load_id", "left_anti")
-    if max_loads is not None:
-        first = (pending.groupBy("load_id").agg(F.min("submitted_at").alias("first"))
-                 .orderBy("first", "load_id").limit(max_loads).select("load_id"))
-        pending = pending.join(first, "load_id", "left_semi")
-    return pending
+    here = present.select("path", F.lit(True).alias("here"))
+    state = (listings.join(here, "path", "left").groupBy("load_id")
+             .agg(F.bit_xor(F.xxhash64("path", "submitted_at", F.coalesce("here", F.lit(False)))).alias(COVERED)))
+    due = state.join(reports.select("load_id", COVERED), ["load_id", COVERED], "left_anti")
+    return listings.join(due, "load_id")
 
 
 def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame, tables: LoadTables,
-              chunk_lines: int = fasta_ops.DEFAULT_CHUNK_LINES, max_loads: int | None = None,
+              chunk_lines: int = fasta_ops.DEFAULT_CHUNK_LINES,
               landing: str | None = None, record_rows: DataFrame | None = None) -> int:
     """Load pending listings of ``manifest``.
 
@@ -119,16 +125,16 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
     for t in (tables.rejects, tables.reports, tables.missing):
         t.create()
     tables.table.create()
-    pending = pending_listings(manifest, tables.reports.read(), max_loads)
+    if landing is not None:
+        record_rows = landing_records(spark, landing)
+    source = lines if record_rows is None else record_rows
+    pending = pending_listings(manifest, tables.reports.read(), source.select("path").distinct())
     pending = pending.checkpoint(eager=True)
     n_loads = pending.select("load_id").distinct().count()
     if n_loads == 0:
         return 0
-    listing_side, _ = broadcast_if_small(pending, MAX_BROADCAST_LISTINGS)
-
-    paths, _ = broadcast_if_small(pending.select("path").distinct(), MAX_BROADCAST_LISTINGS)
-    if landing is not None:
-        record_rows = landing_records(spark, landing)
+    listing_side = pending.drop(COVERED)
+    paths = pending.select("path").distinct()
     if record_rows is None:
         chunked = fasta_ops.chunk_line_table(lines.join(paths, "path", "left_semi"), chunk_lines)
         scan = fasta_ops.finish(fasta_ops.place(chunked).checkpoint(eager=True))
@@ -157,7 +163,7 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
     tables.rejects.write(record_rejects.unionByName(whole_file_rejects))
 
     missing = (pending.join(present, "path", "left_anti")
-               .select("path", "load_id", "submitted_at", load_batch(F.col("load_id")).alias(BATCH)))
+               .select("path", "load_id", "submitted_at", COVERED, load_batch(F.col("load_id")).alias(BATCH)))
     tables.missing.write(missing)
 
     tables.reports.write(load_reports(pending, present, records, file_rejects))
@@ -180,11 +186,11 @@ def load_reports(pending: DataFrame, present: DataFrame, records: DataFrame, fil
                 .agg(F.count(F.lit(1)).alias("records"),
                      F.sum((~F.col("malformed")).cast("long")).alias("valid"),
                      F.sum(F.col("malformed").cast("long")).alias("malformed")))
-    files = (pending.select("load_id", "path").distinct()
+    files = (pending.select("load_id", "path", COVERED).distinct()
              .join(present.withColumn("present", F.lit(1)), "path", "left")
              .join(per_file, "path", "left")
              .join(file_rejects.select("path", F.lit(1).alias("rejected")), "path", "left"))
-    return (files.groupBy("load_id")
+    return (files.groupBy("load_id", COVERED)
             .agg(F.count(F.lit(1)).alias("files"),
                  F.coalesce(F.sum("present"), F.lit(0)).cast("long").alias("present"),
                  F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"),

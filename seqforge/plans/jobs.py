@@ -27,13 +27,13 @@ from seqforge.streaming.ingest import IngestTables
 # -- building blocks ---------------------------------------------------------
 
 def load_files(spark: SparkSession, base_dir: str, workspace: str, table: ProteinTable | None = None,
-               max_loads: int | None = None, landing: str | None = None) -> bl.LoadTables:
-    """Bulk-load the manifest's files into ``workspace``: from the line table,
-    or from raw FASTA files under ``landing``."""
+               manifest: DataFrame | None = None, landing: str | None = None) -> bl.LoadTables:
+    """Bulk-load the files of ``manifest`` (by default the manifest table) into
+    ``workspace``: from the line table, or from raw FASTA files under ``landing``."""
     load_tables = bl.LoadTables.at(spark, workspace, table=table)
     lines = None if landing else tables.fasta_lines(spark, base_dir)
-    bl.bulk_load(spark, lines, tables.fasta_files(spark, base_dir), load_tables, max_loads=max_loads,
-                 landing=landing)
+    listings = tables.fasta_files(spark, base_dir) if manifest is None else manifest
+    bl.bulk_load(spark, lines, listings, load_tables, landing=landing)
     return load_tables
 
 
@@ -68,7 +68,9 @@ def fasta_bulk_load_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
     The table must end as one clean load leaves it.
     """
     workspace = run_dir(spark, "bulk-load-rerun")
-    load_files(spark, base_dir, workspace, max_loads=1)
+    manifest = tables.fasta_files(spark, base_dir)
+    first = manifest.orderBy("submitted_at", "load_id").limit(1).select("load_id")
+    load_files(spark, base_dir, workspace, manifest=manifest.join(first, "load_id", "left_semi"))
     load_files(spark, base_dir, workspace)
     return load_files(spark, base_dir, workspace).table.read()
 
@@ -180,14 +182,15 @@ def topic_console_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cassandra_export(spark: SparkSession, base_dir: str, keyspace: str = "proteins",
-                     table: str = "protein") -> DataFrame:
+                     table: str = "protein", workspace: str | None = None) -> DataFrame:
     """Rows of the message batch reduced to one per key, oversize sequences
-    rejected, written to the wide-column table when the session names a
-    Cassandra host; returns the rows for the write."""
+    kept in a rejects table, the rest written to the wide-column table when the
+    session names a Cassandra host; returns the rows for the write."""
     from seqforge.plans.message_reports import versioned_rows
     from seqforge.sinks.cassandra import connector_configured, prepare_export, write_cassandra
 
-    rows, _ = prepare_export(versioned_rows(spark, base_dir))
+    rows, rejects = prepare_export(versioned_rows(spark, base_dir))
+    rejects.write.parquet((workspace or run_dir(spark, "cassandra-export")) + "/rejects")
     if connector_configured(spark):
         write_cassandra(rows, keyspace, table)
     return rows
@@ -203,13 +206,13 @@ def fasta_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def fasta_load_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-load completion reports a bulk load writes."""
     load = load_files(spark, base_dir, run_dir(spark, "load-reports"))
-    return load.reports.read().drop(BATCH)
+    return load.reports.read().drop(BATCH, bl.COVERED)
 
 
 def fasta_missing_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings a bulk load found without lines (missing or empty files)."""
     load = load_files(spark, base_dir, run_dir(spark, "load-missing"))
-    return load.missing.read().drop(BATCH)
+    return load.missing_files().select("path", "load_id", "submitted_at")
 
 
 def stream_ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

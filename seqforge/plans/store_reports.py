@@ -25,11 +25,12 @@ LEGACY_BUCKET_MIN = -1
 LEGACY_BUCKET_MAX = 998
 
 
-def distinct_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The export's distinct rows; rows equal on the key are copies, so this is
-    one row per key.  A plain distinct groups in a hash table, without the
-    sort a keep-first de-duplication needs."""
-    return tables.protein_store(spark, base_dir).distinct()
+def distinct_store(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """One row per key of the export, with its key columns and ``columns``.
+
+    Rows equal on the key are copies, so only the columns in use are read and
+    compared."""
+    return tables.protein_store(spark, base_dir).select("db", "randompartition", "amino", "accession", *columns).distinct()
 
 
 def most_requested_sequence(spark: SparkSession, base_dir: str) -> str | None:
@@ -95,7 +96,7 @@ def bucket_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every violation of the record rules in the export, one row per rule."""
-    s = distinct_store(spark, base_dir)
+    s = distinct_store(spark, base_dir, "firstaminos", "description")
     reasons = F.array_compact(F.array(
         F.when(~F.col("firstaminos").eqNullSafe(sequence_prefix(F.col("amino"))), F.lit("wrong_prefix")),
         F.when(~F.col("randompartition").between(LEGACY_BUCKET_MIN, LEGACY_BUCKET_MAX), F.lit("bucket_out_of_range")),

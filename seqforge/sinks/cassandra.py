@@ -18,12 +18,6 @@ from seqforge.schema import MAX_KEY_BYTES, PROTEIN_COLUMNS
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 SEQUENCE_TOO_LONG = "sequence_too_long"
 
-# CQL that creates the target; the keyspace's replication is the operator's choice.
-TABLE_DDL = """CREATE TABLE IF NOT EXISTS {keyspace}.{table} (
-  uuid timeuuid, db text, accession text, description text, amino text,
-  firstaminos text, randompartition int,
-  PRIMARY KEY ((db, randompartition), amino, accession))"""
-
 
 def prepare_export(versioned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reduce a batch of versioned rows to one per key and split off rows

@@ -134,6 +134,8 @@ class ProteinTable:
             self._batches.create()
             write_text(self.spark, meta_path, json.dumps({"buckets": self.buckets, "key": KEY_COLUMNS}))
         if self.name:
+            if "." in self.name:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.rpartition('.')[0]}")
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in VERSIONED_SCHEMA.fields)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "

@@ -26,7 +26,9 @@ def test_bulk_load_rerun_equals_clean_load(spark, scratch_dir):
     base = sf_dir("sf0.1")
     expected = duck_rows(base, jobs.FASTA_BULK_LOAD_SQL)
     ws = os.path.join(scratch_dir, "load")
-    first = jobs.load_files(spark, base, ws, max_loads=1)
+    manifest = tables.fasta_files(spark, base)
+    earliest = manifest.orderBy("submitted_at", "load_id").first().load_id
+    first = jobs.load_files(spark, base, ws, manifest=manifest.where(f"load_id = {earliest}"))
     assert first.reports.read().count() == 1
     jobs.load_files(spark, base, ws)
     again = jobs.load_files(spark, base, ws)
