@@ -113,14 +113,16 @@ def pending_listings(manifest: DataFrame, reports: DataFrame, present: DataFrame
 
 def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame, tables: LoadTables,
               chunk_lines: int = fasta_ops.DEFAULT_CHUNK_LINES,
-              landing: str | None = None, record_rows: DataFrame | None = None) -> int:
+              landing: str | None = None, record_rows: DataFrame | None = None, strict: bool = False) -> int:
     """Load pending listings of ``manifest``.
 
     The files come from the line table ``lines``; or, with ``landing``, from
     raw FASTA files under that folder (manifest paths are relative to it;
     gzip is read transparently); or from ``record_rows``, raw files already
-    read one record per row by any of the record readers.  Returns the number
-    of loads completed by this run (0 when nothing was pending).
+    read one record per row by any of the record readers.  With ``strict``, a
+    file with any defect is refused whole, and the rejects hold its first
+    defect only.  Returns the number of loads completed by this run (0 when
+    nothing was pending).
     """
     for t in (tables.rejects, tables.reports, tables.missing):
         t.create()
@@ -149,6 +151,9 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
 
     listed = records.join(listing_side, "path").withColumn(BATCH, load_batch(F.col("load_id")))
     good = listed.where(~F.col("malformed"))
+    if strict:
+        defective = records.where("malformed").select("path").union(file_rejects.select("path")).distinct()
+        good = good.join(defective, "path", "left_anti")
     rows = to_protein_rows(good, file_version(F.col("submitted_at"), F.col("path"), F.col("record_no")),
                            tables.table.buckets, carry=(BATCH,))
     tables.table.write_batch(rows)
@@ -160,7 +165,10 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
     whole_file_rejects = file_rejects.join(listing_side, "path").select(
         F.lit("file").alias("kind"), "path", F.lit(None).cast("long").alias("record_no"), "line_no",
         F.col("line").alias("text"), "reason", "load_id", "submitted_at", load_batch(F.col("load_id")).alias(BATCH))
-    tables.rejects.write(record_rejects.unionByName(whole_file_rejects))
+    rejects = record_rejects.unionByName(whole_file_rejects)
+    if strict:
+        rejects = first_defects(rejects)
+    tables.rejects.write(rejects)
 
     missing = (pending.join(present, "path", "left_anti")
                .select("path", "load_id", "submitted_at", COVERED, load_batch(F.col("load_id")).alias(BATCH)))
@@ -170,6 +178,14 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
     return n_loads
 
 
+def first_defects(rejects: DataFrame) -> DataFrame:
+    """The first defect of each listed file; text before the first header precedes all records."""
+    listing = ["path", "load_id", "submitted_at", BATCH]
+    defect = F.struct("kind", "record_no", "line_no", "text", "reason")
+    return (rejects.groupBy(*listing).agg(F.min_by(defect, F.coalesce("record_no", F.lit(0))).alias("first"))
+            .select("first.*", *listing))
+
+
 def landing_records(spark: SparkSession, landing: str) -> DataFrame:
     """Every FASTA file under ``landing``, one record per row, with its path
     relative to ``landing`` (the manifest's naming)."""

@@ -27,13 +27,13 @@ from seqforge.streaming.ingest import IngestTables
 # -- building blocks ---------------------------------------------------------
 
 def load_files(spark: SparkSession, base_dir: str, workspace: str, table: ProteinTable | None = None,
-               manifest: DataFrame | None = None, landing: str | None = None) -> bl.LoadTables:
+               manifest: DataFrame | None = None, landing: str | None = None, strict: bool = False) -> bl.LoadTables:
     """Bulk-load the files of ``manifest`` (by default the manifest table) into
     ``workspace``: from the line table, or from raw FASTA files under ``landing``."""
     load_tables = bl.LoadTables.at(spark, workspace, table=table)
     lines = None if landing else tables.fasta_lines(spark, base_dir)
     listings = tables.fasta_files(spark, base_dir) if manifest is None else manifest
-    bl.bulk_load(spark, lines, listings, load_tables, landing=landing)
+    bl.bulk_load(spark, lines, listings, load_tables, landing=landing, strict=strict)
     return load_tables
 
 
@@ -62,6 +62,11 @@ def fasta_bulk_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_files(spark, base_dir, run_dir(spark, "bulk-load")).table.read()
 
 
+def strict_fasta_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every listed FASTA file without defects, refusing the others whole; return the table."""
+    return load_files(spark, base_dir, run_dir(spark, "strict-load"), strict=True).table.read()
+
+
 def fasta_bulk_load_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
     """A bulk load stopped after its first load, resumed, then run once more.
 
@@ -384,6 +389,11 @@ FROM ranked WHERE rn = 1"""
 # The table a bulk load of the whole manifest leaves, from an empty table.
 FASTA_BULK_LOAD_SQL = _bulk_load_sql()
 
+# The table a strict load leaves: files with any defect are left out.
+STRICT_FASTA_LOAD_SQL = _bulk_load_sql(
+    "SELECT DISTINCT path, load_id, submitted_at FROM fasta_files WHERE path NOT IN "
+    "(SELECT path FROM file_rejects UNION ALL SELECT path FROM annotated WHERE malformed)")
+
 # The table the folder stream leaves: each path once, at its earliest listing.
 FASTA_FOLDER_STREAM_SQL = _bulk_load_sql(
     "SELECT path, min(load_id) AS load_id, min(submitted_at) AS submitted_at FROM fasta_files GROUP BY path")

@@ -12,6 +12,8 @@ FASTA_FILES = "fasta_files"
 MESSAGES = "messages"
 PROTEIN_STORE = "protein_store"
 LOOKUP_REQUESTS = "lookup_requests"
+FASTA_DELIVERIES = "fasta_deliveries"
+OFFSET_LOG = "offset_log"
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -37,3 +39,11 @@ def protein_store(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookup_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read(spark, base_dir, LOOKUP_REQUESTS)
+
+
+def fasta_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read(spark, base_dir, FASTA_DELIVERIES)
+
+
+def offset_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read(spark, base_dir, OFFSET_LOG)

@@ -11,7 +11,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["fasta_lines", "fasta_files", "messages", "protein_store", "lookup_requests"]
+TABLES = ["fasta_lines", "fasta_files", "messages", "protein_store", "lookup_requests", "fasta_deliveries",
+          "offset_log"]
 
 
 def data_root() -> str:
