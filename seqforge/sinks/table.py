@@ -152,8 +152,8 @@ class ProteinTable:
         ``layout="range"`` (large loads) range-partitions by
         (bucket, batch, amino, accession), so each file covers a narrow,
         non-overlapping sequence range; it costs a sampling pass.
-        ``layout="bucket"`` (small micro-batches) writes one sorted file per
-        bucket without sampling.
+        ``layout="bucket"`` (micro-batches) needs no sampling: it writes one
+        sorted file per bucket, or several where adaptive execution splits a large one.
         Returns the number of rows written.
         """
         self.create()
@@ -163,7 +163,7 @@ class ProteinTable:
         if layout == "range":
             spread = reduced.repartitionByRange(BUCKET, BATCH, "amino", "accession")
         elif layout == "bucket":
-            spread = reduced.repartition(self.buckets, BUCKET)
+            spread = reduced.hint("rebalance", BUCKET)
         else:
             raise ValueError(f"unknown layout {layout!r}")
         laid_out = spread.sortWithinPartitions(BUCKET, BATCH, "amino", "accession")
