@@ -54,16 +54,10 @@ class FastaScan:
     """path, reason, line_no, line: the first non-blank line before a file's first header."""
     files: DataFrame
     """path: every file that has at least one line."""
-    headers: DataFrame | None = None
-    """path, record_no, description: one row per record, without joining
-    sequences (a record's header sits in exactly one piece, so no merge)."""
     record_sizes: DataFrame | None = None
     """path, record_no, description, amino_bytes, amino_length, amino_head:
     every record's sequence size in UTF-8 bytes and characters and its first
     six characters, from its pieces without joining their text."""
-    file_stats: DataFrame | None = None
-    """path, records, malformed, residues, junk (0/1): one row per file with
-    lines, from a single aggregate over the pieces."""
 
 
 def chunk_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -79,7 +73,7 @@ def chunk_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
     )
 
 
-def _chunk_summary(chunked: DataFrame, remove_mark: bool = True) -> DataFrame:
+def chunk_summary(chunked: DataFrame, remove_mark: bool = True) -> DataFrame:
     """Per (path, chunk): header counts and the facts about a file's first and
     last line that the byte-order-mark and final-marker rules need.
 
@@ -103,7 +97,7 @@ def _chunk_summary(chunked: DataFrame, remove_mark: bool = True) -> DataFrame:
     first_chunk = F.col("chunk") == F.min("chunk").over(whole_file)
     last_chunk = F.col("chunk") == F.max("chunk").over(whole_file)
     staged = per_chunk.select(
-        "path", "chunk", "n_plain",
+        "path", "chunk", "n_plain", "first_pos", "last_pos",
         (first_chunk & F.col("opens_with_marked_header")).alias("bom_header"),
         first_chunk.alias("first_chunk"),
         (last_chunk & F.col("ends_with_lone_marker")
@@ -124,7 +118,7 @@ def place(chunked: DataFrame, remove_mark: bool = True) -> DataFrame:
     """
     line = F.col("line")
     is_header = line.startswith(">")
-    summary = _chunk_summary(chunked, remove_mark)
+    summary = chunk_summary(chunked, remove_mark)
 
     # Within a chunk: k = plain headers seen so far; lines with equal k form a piece.
     in_chunk = Window.partitionBy("path", "chunk").orderBy("pos")
@@ -166,7 +160,6 @@ def place(chunked: DataFrame, remove_mark: bool = True) -> DataFrame:
 
 def finish(placed: DataFrame) -> FastaScan:
     """Records, rejects and file list from placed pieces."""
-    all_pieces = placed
     files = placed.select("path").distinct()
     placed = placed.where(~F.col("dropped"))
     # A piece with a header that is not the chunk's last record is complete.
@@ -191,7 +184,6 @@ def finish(placed: DataFrame) -> FastaScan:
                .where(F.col("first").isNotNull())
                .select("path", F.lit(TEXT_BEFORE_HEADER).alias("reason"),
                        F.col("first.pos").alias("line_no"), F.col("first.line").alias("line")))
-    headers = placed.where(F.col("has_header")).select("path", "record_no", "description")
     # Per record, from its pieces: header, byte size, character length and the
     # first six characters (the first six of a text lie within the first six of
     # each of its parts), so sizes and prefixes never need the joined text.
@@ -204,25 +196,7 @@ def finish(placed: DataFrame) -> FastaScan:
                     .select("path", "record_no", F.get("descriptions", 0).alias("description"), "amino_bytes",
                             "amino_length", F.substring(F.array_join(F.col("heads.head"), ""), 1, 6)
                             .alias("amino_head")))
-    return FastaScan(records=records, rejects=rejects, files=files, headers=headers, record_sizes=record_sizes,
-                     file_stats=_file_stats(all_pieces, lead_candidate))
-
-
-def _file_stats(pieces: DataFrame, lead_candidate) -> DataFrame:
-    """Per file, in one aggregate over its pieces: records (header pieces),
-    malformed headers, residues and whether text precedes the first header."""
-    from seqforge.functions.header import is_malformed_header
-
-    live = ~F.col("dropped")
-    header_piece = live & F.col("has_header")
-    in_record = live & (F.col("record_no") >= 1)
-    preamble = F.col("record_no") == 0
-    junk = preamble & (lead_candidate.isNotNull() | F.col("later_text").isNotNull())
-    return pieces.groupBy("path").agg(
-        F.sum(header_piece.cast("long")).alias("records"),
-        F.sum((header_piece & is_malformed_header(F.col("description"))).cast("long")).alias("malformed"),
-        F.sum(F.when(in_record, F.length("seq")).otherwise(0).cast("long")).alias("residues"),
-        F.max(junk.cast("int")).alias("junk"))
+    return FastaScan(records=records, rejects=rejects, files=files, record_sizes=record_sizes)
 
 
 def scan(chunked: DataFrame, remove_mark: bool = True) -> FastaScan:
@@ -330,7 +304,6 @@ def scan_record_rows(rows: DataFrame) -> FastaScan:
                        (F.col("first.i") + 1).cast("long").alias("line_no"), F.col("first.line").alias("line")))
     files = rows.select("path").distinct()
     return FastaScan(records=records, rejects=rejects, files=files,
-                     headers=records.select("path", "record_no", "description"),
                      record_sizes=records.select("path", "record_no", "description",
                                                  F.octet_length("amino").cast("long").alias("amino_bytes"),
                                                  F.length("amino").cast("long").alias("amino_length"),

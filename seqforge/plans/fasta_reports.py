@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seqforge.functions.derived import sequence_prefix
 from seqforge.operators import fasta as fasta_ops
+from seqforge.operators import fasta_headers
 from seqforge.operators.records import annotate_headers, split_headers
 from seqforge.sources import tables
 
@@ -29,12 +30,12 @@ def fasta_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fasta_scan_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files with text before their first header, with that first line."""
-    return scan_collection(spark, base_dir).rejects
+    return fasta_headers.file_rejects(tables.fasta_lines(spark, base_dir))
 
 
 def record_headers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """path, record_no and header of every record, without joining sequences."""
-    return scan_collection(spark, base_dir).headers
+    """path, record_no and header of every record, without moving sequences."""
+    return fasta_headers.record_headers(tables.fasta_lines(spark, base_dir))
 
 
 def header_annotation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def sequence_prefix_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def record_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of a full scan, valid and malformed, and rejected files."""
-    stats = scan_collection(spark, base_dir).file_stats
+    stats = fasta_headers.file_counts(tables.fasta_lines(spark, base_dir))
     zero = F.lit(0).cast("long")
     totals = stats.agg(F.coalesce(F.sum("records"), zero).alias("records"),
                        F.coalesce(F.sum("malformed"), zero).alias("malformed"),
@@ -82,8 +83,7 @@ def proteins_per_db(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: records, malformed headers, leading junk flag, residue total."""
-    return scan_collection(spark, base_dir).file_stats.select(
-        "path", "records", "malformed", F.col("junk").cast("int").alias("junk"), "residues")
+    return fasta_headers.file_sizes(tables.fasta_lines(spark, base_dir))
 
 
 def manifest_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def manifest_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load: listed files, files present, their records and valid records."""
-    per_file = scan_collection(spark, base_dir).file_stats.select(
+    per_file = fasta_headers.file_counts(tables.fasta_lines(spark, base_dir)).select(
         "path", F.lit(1).alias("present"), "records", (F.col("records") - F.col("malformed")).alias("valid"))
     listed = tables.fasta_files(spark, base_dir).select("load_id", "path").distinct()
     return (listed.join(per_file, "path", "left")

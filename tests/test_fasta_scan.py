@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from seqforge.operators import fasta
+from seqforge.operators import fasta, fasta_headers
 
 LINE = re.compile(r"([^\r\n]*)(\r\n|\n|\r|$)")
 
@@ -32,6 +32,7 @@ CASES = {
     "bom_marker_newline": ("\ufeff>\n", [(">", "")], []),
     "two_marks": ("\ufeff\ufeff>a\nMK\n", [], [(1, "\ufeff>a")]),
     "bom_inside_sequence": (">a\n\ufeffMK\n", [(">a", "\ufeffMK")], []),
+    "junk_lines": ("x\nyy\n>a\nMK\n", [(">a", "MK")], [(1, "x")]),
     "only_junk": ("x\ny\n", [], [(1, "x")]),
     "long_record": (">a\n" + "\n".join(["MKTAYIAK"] * 9) + "\n>b\nG\n", [(">a", "MKTAYIAK" * 9), (">b", "G")], []),
 }
@@ -70,3 +71,23 @@ def test_cases(line_table, chunk_lines):
         exp_rej = [(10 + 3 * (n - 1), text) for n, text in expected_rejects]
         assert ([rejects[name]] if name in rejects else []) == exp_rej, (name, rejects.get(name))
     assert {r.path for r in scan.files.collect()} == {n for n, (c, _, _) in CASES.items() if c}
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 3, 1 << 16])
+def test_headers_without_sequences(line_table, chunk_lines):
+    got = {}
+    for r in fasta_headers.record_headers(line_table, chunk_lines).collect():
+        got.setdefault(r.path, []).append((r.record_no, r.description))
+    for name, (_, expected, _) in CASES.items():
+        assert sorted(got.get(name, [])) == [(n, d) for n, (d, _) in enumerate(expected, 1)], name
+
+
+def test_rejects_and_sizes_without_sequences(line_table):
+    rejects = {r.path: (r.line_no, r.line) for r in fasta_headers.file_rejects(line_table).collect()}
+    sizes = {r.path: (r.records, r.junk, r.residues) for r in fasta_headers.file_sizes(line_table).collect()}
+    for name, (content, expected, expected_rejects) in CASES.items():
+        assert ([rejects[name]] if name in rejects else []) == [
+            (10 + 3 * (n - 1), text) for n, text in expected_rejects], name
+        if content:
+            assert sizes.pop(name) == (len(expected), len(expected_rejects), sum(len(a) for _, a in expected)), name
+    assert not sizes

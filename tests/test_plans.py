@@ -67,3 +67,17 @@ def test_scan_shuffles_lines_once(spark):
     # One exchange of the lines for the window, reused by every branch, and
     # the exchange of the (map-side combined) chunk summary.
     assert len(ids) == 2, plan
+
+
+@pytest.mark.parametrize("report", [fasta_reports.record_count, fasta_reports.file_record_counts,
+                                    fasta_reports.load_record_counts, fasta_reports.header_annotation,
+                                    fasta_reports.header_rejects, fasta_reports.proteins_per_db])
+def test_sequence_lines_stay_where_they_are_read(spark, report, capsys):
+    report(spark, sf_dir("sf0.001")).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    moved = [n for n in nodes if ") Exchange" in n and " line#" in n]
+    scans = [n for n in nodes if ") Scan parquet" in n]
+    # Only header lines may move, and they are filtered at the scan.
+    assert len(moved) <= sum("StringStartsWith(line,>)" in n for n in scans), moved
+    if report in (fasta_reports.record_count, fasta_reports.load_record_counts, fasta_reports.file_record_counts):
+        assert not moved
