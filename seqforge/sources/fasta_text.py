@@ -112,10 +112,15 @@ def read_fasta_record_folders(spark: SparkSession, root: str) -> DataFrame:
     return record_rows(text, F.col("path"))
 
 
+def file_name() -> Column:
+    """The file's URI with its special characters as they are, not as %XX."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(root_uri: str) -> Column:
     """The file path relative to the folder ``root_uri`` (a qualified URI)."""
     prefix = root_uri.rstrip("/") + "/"
-    full = F.col("_metadata.file_path")
+    full = file_name()
     return F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 2147483647)).otherwise(full)
 
 

@@ -69,7 +69,7 @@ def test_folder_stream_restart(spark, scratch_dir):
                 f.write(FILES[name])
 
     def run():
-        start_fasta_folder_ingest(spark, landing, manifest, table, rejects, checkpoint,
+        start_fasta_folder_ingest(spark, landing, lambda: manifest, table, rejects, checkpoint,
                                   max_files_per_trigger=1, available_now=True).awaitTermination()
 
     land(["a/one.fasta", "a/two.fasta"])
@@ -90,6 +90,31 @@ def test_folder_stream_restart(spark, scratch_dir):
     assert got == [("file", "a/two.fasta", "text_before_header"), ("record", "b/three.fa", "malformed_header")]
 
 
+def test_files_that_land_before_their_listing(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    t0 = dt.datetime(2026, 1, 1)
+    listed = [("a/one.fasta", 1, t0)]
+    table = ProteinTable(spark, os.path.join(scratch_dir, "proteins"))
+    rejects = rejects_table(spark, os.path.join(scratch_dir, "rejects"))
+
+    def land_and_run(name):
+        os.makedirs(os.path.dirname(os.path.join(landing, name)), exist_ok=True)
+        with open(os.path.join(landing, name), "w", newline="") as f:
+            f.write(FILES[name.replace(' + 3%', '')])
+        start_fasta_folder_ingest(
+            spark, landing, lambda: spark.createDataFrame(listed, "path string, load_id long, submitted_at timestamp"),
+            table, rejects, os.path.join(scratch_dir, "_checkpoint"), available_now=True).awaitTermination()
+        return {r.description for r in table.read().collect()}
+
+    assert land_and_run("b/three + 3%.fa") == set()
+    listed.append(("b/three + 3%.fa", 2, t0 + dt.timedelta(hours=1)))
+    assert land_and_run("a/one.fasta") == {">sp|P1|A_HUMAN one", ">tr|Q1|Q_Y", ">A9|free"}
+    versions = table.versions().count()
+    assert land_and_run("b/four.fa") == {">sp|P1|A_HUMAN one", ">tr|Q1|Q_Y", ">A9|free"}
+    assert table.versions().count() == versions
+    assert [(r.path, r.load_id) for r in rejects.read().collect()] == [("b/three + 3%.fa", 2)]
+
+
 def test_stream_files_sorted_within_buckets(spark, scratch_dir):
     import glob
 
