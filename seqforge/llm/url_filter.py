@@ -1,8 +1,8 @@
 """URL filter: a tree of path templates per host, judged by labelled purity.
 
-Paths are read segment by segment.  Below each node, segments too rare to stand
-for a section of the site become a wildcard, and so do frequent ones whose
-labels do not differ from their siblings'.  Each url ends in one template.  A
+Paths are read segment by segment, to their end.  Below each node, segments
+whose labels do not differ from their siblings' become a wildcard, and so do
+those of a single url.  Each url ends in one template.  A
 template is rejected if the smoothed share of bad urls among its labelled ones
 is high; without labels it stays below any threshold, so unknown urls are kept.
 
@@ -13,6 +13,7 @@ good.  Its own verdicts always hold.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,20 +43,22 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return found
 
 
-def with_templates(urls: DataFrame, depth: int = 4, least_share: float = 0.01, z: float = 3.0) -> DataFrame:
+def with_templates(urls: DataFrame, least: int = 2, z: float = 3.0) -> DataFrame:
     """Add ``template`` to ``urls(host, path, bad, ...)``; ``bad`` is 1, 0 or null (not labelled).
 
-    A segment stays literal if it holds at least ``least_share`` of its parent's
-    urls and its labels differ from its siblings' by ``z`` standard errors.
-    Segments beyond ``depth`` share one tail wildcard.
+    A segment stays literal if at least ``least`` urls hold it and its labels
+    differ from its siblings' by ``z`` standard errors, however small its share.
+    Paths are followed to their end. A url leaves the descent early where all
+    urls of its node are labelled alike: nothing below can differ.
     """
     segments = F.split("path", "/")
-    out = urls.withColumn("template", F.lit(""))
-    for level in range(1, depth + 1):
-        out = out.withColumn("_segment", F.get(segments, F.lit(level)))
-        branches = (out.where("_segment IS NOT NULL").groupBy("host", "template", "_segment")
+    done, rest, level = [], urls.withColumn("template", F.lit("")), 0
+    while level == 0 or not rest.isEmpty():
+        level += 1
+        rest = rest.withColumn("_segment", F.get(segments, F.lit(level)))
+        branches = (rest.groupBy("host", "template", "_segment")
                     .agg(F.count("*").alias("n"), F.count_if(F.col("bad") == 1).alias("n_bad"),
-                         F.count_if(F.col("bad") == 0).alias("n_good")))
+                         F.count_if(F.col("bad") == 0).alias("n_good")).where("_segment IS NOT NULL"))
         parents = branches.groupBy("host", "template").agg(
             F.sum("n").alias("all"), F.sum("n_bad").alias("all_bad"), F.sum("n_good").alias("all_good"))
 
@@ -67,14 +70,20 @@ def with_templates(urls: DataFrame, depth: int = 4, least_share: float = 0.01, z
             return (others > 0) & (apart > z * error)
 
         literal = (branches.join(parents, ["host", "template"])
-                   .where((F.col("n") >= F.greatest(F.lit(2), F.col("all") * least_share))
-                          & (differs("n_bad", "all_bad") | differs("n_good", "all_good")))
+                   .where((F.col("n") >= least) & (differs("n_bad", "all_bad") | differs("n_good", "all_good")))
                    .select("host", "template", "_segment", F.col("_segment").alias("_literal")))
         step = F.when(F.col("_segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("_literal", F.lit("*"))))
-        out = (out.join(literal, ["host", "template", "_segment"], "left")
-               .withColumn("template", F.concat("template", step)).drop("_segment", "_literal"))
-    return out.withColumn("template", F.when(F.size(segments) > depth + 1, F.concat("template", F.lit("/**")))
-                          .otherwise(F.col("template")))
+        stepped = staged(rest.join(literal, ["host", "template", "_segment"], "left")
+                         .withColumn("template", F.concat("template", step)).drop("_segment", "_literal"), "url-level")
+        n, n_bad, n_good = F.count("*"), F.count_if(F.col("bad") == 1), F.count_if(F.col("bad") == 0)
+        mixed = (stepped.where(F.size(segments) > level + 1).groupBy("host", "template")
+                 .agg((~(n_bad.isin(0, n) & n_good.isin(0, n))).alias("_mixed")).where("_mixed"))
+        going_on = F.col("_mixed").isNotNull() & (F.size(segments) > level + 1)
+        split = stepped.join(mixed, ["host", "template"], "left")
+        below = F.repeat(F.lit("/*"), F.greatest(F.size(segments) - level - 1, F.lit(0)))
+        done.append(split.where(~going_on).withColumn("template", F.concat("template", below)).drop("_mixed"))
+        rest = split.where(going_on).drop("_mixed")
+    return reduce(DataFrame.unionByName, done)
 
 
 def rejected_templates(templated: DataFrame, purity: float = 0.8, smoothing: float = 2.0) -> DataFrame:

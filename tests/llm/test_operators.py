@@ -254,3 +254,13 @@ def test_urls_are_judged_by_rule_then_template(spark):
     # Thirty listed carts condemn the others like them, and no item.
     assert {got[i].verdict for i in range(80)} == {"block"} and {got[i].verdict for i in range(80, 160)} == {"allow"}
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_small_and_deep_sections_keep_their_own_template(spark):
+    sections = [f"http://wide.example/s{k}/{i}" for k in range(200) for i in range(20)]
+    deep = [f"http://deep.example/a/b/c/d/e/s{k}/{i}" for k in range(40) for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(sections + deep)), "page_id long, url string")
+    rules = {"wide.example/s7/": "block", "deep.example/a/b/c/d/e/s7/": "block"}
+    got = url_filter.judge_urls(pages, rules).collect()
+    assert len(got) == len(sections + deep)
+    assert all((r.verdict == "block") == ("/s7/" in r.path) for r in got)
