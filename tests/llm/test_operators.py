@@ -77,6 +77,19 @@ def test_sketches_estimate_containment(spark):
     assert got[0] == 1.0 and got[1] == 1.0 and got[2] == 1.0 and got[3] == 0.0 and got[4] == 0.0
 
 
+def test_short_excerpts_are_never_called_absent(spark):
+    draw = random.Random(9)
+    long_words = sentence(draw, 3000, 10 ** 6).split()
+    long_text = " ".join(long_words)
+    rows = [(i, long_text, " ".join(long_words[i * 12:i * 12 + 12])) for i in range(200)]
+    both = spark.createDataFrame(rows, "doc_id long, a string, b string")
+    both = fingerprint.with_sketch(fingerprint.with_sketch(both, "a", "x"), "b", "y")
+    x, y = F.col("x"), F.col("y")
+    got = both.select(fingerprint.containment(x, y).alias("c"), (fingerprint.merged(x, y) == x).alias("same")).collect()
+    assert {r.c for r in got} <= {1.0, None} and sum(r.c is None for r in got) < 10
+    assert all(r.same for r in got)
+
+
 def brute_groups(texts, size, percent):
     sets = []
     for text in texts:
