@@ -2,10 +2,10 @@
 
 Labelled documents first give each word form and word beginning an evidence: the
 lower bound of its log-odds to occur in toxic rather than in clean documents.
-Words of strong evidence in toxic documents are the labelled tokens on which the
+Words with evidence in toxic documents are the labelled tokens on which the
 field learns how far to trust evidence and how toxic words follow each other.
 Forward-backward marginals then give the offending spans and, taken together,
-a document's score.  Scoring is a projection: nothing is shuffled.
+a document's score, to which repeated weak words add up.  Scoring is a projection: nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -131,11 +131,12 @@ def fit_field(evidence: np.ndarray, toxic: np.ndarray, steps: int = 200, decay:
     return tuple(float(w) for w in weights)
 
 
-def fit_evidence(examples: DataFrame, size: int = LEXICON_SIZE, least: float = 2.6) -> dict[bytes, float]:
+def fit_evidence(examples: DataFrame, size: int = LEXICON_SIZE, least: float = 1.0) -> dict[bytes, float]:
     """The ``size`` features with the most evidence, at least ``least``, in ``examples(text binary, toxic)``.
 
-    A feature also needs ten toxic texts for each clean one: the beginning of a
-    toxic word is often that of harmless ones too.
+    Rates are compared, not counts, so toxic words that clean texts hold now and
+    then stay. The beginning of a toxic word is often that of harmless ones too:
+    it is left out if a longer beginning has more evidence.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = {0: Counter(), 1: Counter()}
@@ -150,10 +151,14 @@ def fit_evidence(examples: DataFrame, size: int = LEXICON_SIZE, least: float = 2
     odds = F.log(toxic / (totals.get(1, 0) + 1)) - F.log(clean / (totals.get(0, 0) + 1))
     rows = (examples.mapInPandas(count, "feature binary, clean long, toxic long")
             .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .where("toxic >= 10 * clean")
             .select("feature", (odds - 1.64 * F.sqrt(1 / toxic + 1 / clean)).alias("evidence"))
             .where(F.col("evidence") >= least).orderBy(F.desc("evidence"), "feature").limit(size).collect())
-    return {bytes(r.feature): r.evidence for r in rows}
+    evidence = {bytes(r.feature): r.evidence for r in rows}
+    longer: dict[bytes, float] = {}
+    for feature, found in evidence.items():
+        for end in range(5, len(feature) if feature.startswith(b"^") else 0):
+            longer[feature[:end]] = max(found, longer.get(feature[:end], 0.0))
+    return {f: e for f, e in evidence.items() if e >= longer.get(f, 0.0)}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:

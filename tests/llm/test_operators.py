@@ -256,6 +256,18 @@ def test_toxic_words_are_tagged(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).tag([b"grub"]) == (0.0, [])
 
 
+def test_toxic_words_that_clean_texts_hold_too_are_evidence(spark):
+    draw = random.Random(10)
+    # "grub" stands for a toxic word: often in one text of ten, once in a few of the others.
+    texts = [sentence(draw, 40) + "".join(f" grub{draw.randrange(10 ** 4)}" for _ in range(6 if i % 10 == 0 else i % 10 == 1))
+             for i in range(500)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert all(model.tag(texts[i].encode().split())[0] >= 0.5 for i in range(400, 500, 10))
+    assert all(model.tag(texts[i].encode().split())[0] < 0.5 for i in range(400, 500) if i % 10 > 1)
+
+
 def test_urls_are_judged_by_rule_then_template(spark):
     urls = ([f"http://Shop.example/cart/{i}?x" for i in range(80)] + [f"http://shop.example/item/{i}" for i in range(80)]
             + [None, "no scheme", "http://bad.example/x", "http://a.bad.example/ok/1", "http://notbad.example/x"])
