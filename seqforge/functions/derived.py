@@ -50,16 +50,29 @@ def time_uuid(ts: Column, *identity: Column) -> Column:
     return F.concat_ws("-", _hex(time_low, 8), _hex(time_mid, 4), _hex(time_hi, 4), _hex(clock, 4), node)
 
 
-def hash_bucket(amino: Column, n: int = DEFAULT_BUCKETS) -> Column:
+def hash_bucket(amino: Column, n: int = DEFAULT_BUCKETS, first: int | None = None) -> Column:
     """Bucket from the first 8 hex digits of MD5(amino) modulo ``n``.
 
     Depends on the sequence only, so equal sequences share a bucket whatever
     their database, and a replay lands in the same bucket.
+
+    For a table that has grown to ``n`` buckets from ``first``, each bucket beyond
+    these holds half of one older bucket (linear hashing), so adding one moves the
+    rows of one other bucket only.
     """
     if n <= 0:
         raise ValueError("bucket count must be positive")
     head = F.conv(F.substring(F.md5(amino), 1, 8), 16, 10).cast("long")
-    return F.pmod(head, F.lit(n)).cast("int")
+    whole = full_round(n, first or n)
+    if whole == n:
+        return F.pmod(head, F.lit(n)).cast("int")
+    split = F.pmod(head, F.lit(2 * whole))
+    return F.when(split < n, split).otherwise(F.pmod(head, F.lit(whole))).cast("int")
+
+
+def full_round(n: int, first: int) -> int:
+    """The greatest of ``first``, twice that, four times that and so on that is not above ``n``."""
+    return first << (n // first).bit_length() - 1
 
 
 def random_bucket(n: int, seed: int | None = None) -> Column:

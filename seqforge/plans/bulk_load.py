@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 from seqforge.functions.derived import DEFAULT_BUCKETS
 from seqforge.operators import fasta as fasta_ops
 from seqforge.operators.records import annotate_headers, file_version, to_protein_rows
-from seqforge.sinks.table import BATCH, BatchTable, ProteinTable
+from seqforge.sinks.commits import BATCH, BatchTable
+from seqforge.sinks.table import ProteinTable
 
 # A checksum of the listings of a load and of which of their files were present.
 COVERED = "covered"
@@ -113,7 +114,8 @@ def pending_listings(manifest: DataFrame, reports: DataFrame, present: DataFrame
 
 def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame, tables: LoadTables,
               chunk_lines: int = fasta_ops.DEFAULT_CHUNK_LINES,
-              landing: str | None = None, record_rows: DataFrame | None = None, strict: bool = False) -> int:
+              landing: str | None = None, record_rows: DataFrame | None = None, strict: bool = False,
+              whole_manifest: bool = False) -> int:
     """Load pending listings of ``manifest``.
 
     The files come from the line table ``lines``; or, with ``landing``, from
@@ -121,7 +123,8 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
     gzip is read transparently); or from ``record_rows``, raw files already
     read one record per row by any of the record readers.  With ``strict``, a
     file with any defect is refused whole, and the rejects hold its first
-    defect only.  Returns the number of loads completed by this run (0 when
+    defect only.  With ``whole_manifest``, loads that the manifest no longer
+    lists at all leave the table too.  Returns the number of loads completed by this run (0 when
     nothing was pending).
     """
     for t in (tables.rejects, tables.reports, tables.missing):
@@ -132,8 +135,13 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
     source = lines if record_rows is None else record_rows
     pending = pending_listings(manifest, tables.reports.read(), source.select("path").distinct())
     pending = pending.checkpoint(eager=True)
-    n_loads = pending.select("load_id").distinct().count()
-    if n_loads == 0:
+    if whole_manifest:
+        gone = tables.reports.read().select("load_id", BATCH).join(manifest, "load_id", "left_anti").distinct().collect()
+        for table in (tables.table.batches, tables.rejects, tables.missing, tables.reports):
+            table.drop_batches(row[BATCH] for row in gone)
+    # Each of these batches is replaced whole, whether or not it still has rows in a table.
+    batches = [row[0] for row in pending.select(load_batch(F.col("load_id"))).distinct().collect()]
+    if not batches:
         return 0
     listing_side = pending.drop(COVERED)
     paths = pending.select("path").distinct()
@@ -156,7 +164,7 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
         good = good.join(defective, "path", "left_anti")
     rows = to_protein_rows(good, file_version(F.col("submitted_at"), F.col("path"), F.col("record_no")),
                            tables.table.buckets, carry=(BATCH,))
-    tables.table.write_batch(rows)
+    tables.table.write_batch(rows, replaces=batches)
 
     record_rejects = listed.where(F.col("malformed")).select(
         F.lit("record").alias("kind"), "path", "record_no", F.lit(None).cast("long").alias("line_no"),
@@ -168,14 +176,14 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
     rejects = record_rejects.unionByName(whole_file_rejects)
     if strict:
         rejects = first_defects(rejects)
-    tables.rejects.write(rejects)
+    tables.rejects.write(rejects, batches)
 
     missing = (pending.join(present, "path", "left_anti")
                .select("path", "load_id", "submitted_at", COVERED, load_batch(F.col("load_id")).alias(BATCH)))
-    tables.missing.write(missing)
+    tables.missing.write(missing, batches)
 
     tables.reports.write(load_reports(pending, present, records, file_rejects))
-    return n_loads
+    return len(batches)
 
 
 def first_defects(rejects: DataFrame) -> DataFrame:

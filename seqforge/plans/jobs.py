@@ -18,7 +18,8 @@ from seqforge.plans import bulk_load as bl
 from seqforge.plans import store_reports
 from seqforge.schema import MAX_KEY_BYTES, PROTEIN_COLUMNS
 from seqforge.session import run_dir
-from seqforge.sinks.table import BATCH, ProteinTable
+from seqforge.sinks.commits import BATCH
+from seqforge.sinks.table import ProteinTable
 from seqforge.sources import tables
 from seqforge.sources.topic import read_envelope_files
 from seqforge.streaming.ingest import IngestTables
@@ -85,6 +86,20 @@ def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_topic(spark, messages_source(base_dir), run_dir(spark, "stream-ingest")).table.read()
 
 
+def growing_table_ingest(spark: SparkSession, base_dir: str, first_buckets: int = 5,
+                         rows_per_bucket: int = 100) -> DataFrame:
+    """Ingest the message topic into a table that starts small and gets a
+    bucket for every started ``rows_per_bucket`` rows; return the table."""
+    workspace = run_dir(spark, "growing-ingest")
+    table = ProteinTable(spark, f"{workspace}/proteins", first_buckets)
+    folder, pattern = messages_source(base_dir)
+    ingest_tables = IngestTables(spark, workspace, table=table, rows_per_bucket=rows_per_bucket)
+    stream = read_envelope_files(spark, folder, file_pattern=pattern)
+    ingest_tables.ingest().start(stream, ingest_tables.checkpoint, available_now=True).awaitTermination()
+    table.grow_by_rows(rows_per_bucket)
+    return table.read()
+
+
 def combined_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed one keyed table from the FASTA bulk load and the message stream."""
     workspace = run_dir(spark, "combined")

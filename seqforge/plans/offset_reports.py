@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from seqforge.schema import KEY_COLUMNS
 from seqforge.session import run_dir
-from seqforge.sinks.table import BATCH, ProteinTable
+from seqforge.sinks.commits import BATCH
+from seqforge.sinks.table import ProteinTable
 from seqforge.sources import tables
 from seqforge.streaming.ingest import IngestTables, MessageIngest
 

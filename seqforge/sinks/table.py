@@ -1,201 +1,202 @@
-"""The keyed protein table on plain Parquet, and batch-keyed side tables.
+"""The keyed protein table on plain Parquet.
 
-Layout.  ``<location>/randompartition=<b>/batch=<id>/part-*.parquet``.  Every
-write carries a batch id (a load, a stream micro-batch, a compaction) and
-replaces exactly the partitions of that batch (dynamic partition overwrite).
-A replayed batch therefore rewrites the same files instead of adding copies,
-and a stopped write leaves nothing half-visible after its rerun.
+Layout.  ``<location>/write=<id>/batch=<b>/randompartition=<n>/part-*.parquet``.
+Every write carries a batch id (a load, a stream micro-batch, a compaction) and
+replaces that batch as a whole, in one commit (see ``sinks.commits``).
 
 Rows are appended with their ``version``; :meth:`ProteinTable.read` keeps the
-highest version of each key ``(db, randompartition, amino, accession)``.
-Within each bucket directory, files hold rows ordered by ``amino`` then
-``accession``, which keeps Parquet min/max statistics tight for sequence
-lookups.  Buckets are hash buckets of the sequence, so a lookup by sequence
-reads one bucket directory.
+highest version of each key ``(db, randompartition, amino, accession)``.  A key
+whose highest version is a withdrawal is no longer in the table.  Within each
+bucket directory, files hold rows ordered by ``amino`` then ``accession``, which
+keeps Parquet min/max statistics tight for sequence lookups.  Buckets are hash
+buckets of the sequence, so a lookup by sequence reads one bucket per batch.
+
+While a stream fills the table, its finished batches are folded together and
+buckets are added, so a lookup stays as quick as in a small table.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqforge.functions.derived import DEFAULT_BUCKETS
+from seqforge.functions.derived import DEFAULT_BUCKETS, full_round, hash_bucket
+from seqforge.operators.lookup import batch_lookup, find_sequence
 from seqforge.operators.upsert import resolve_latest
 from seqforge.schema import KEY_COLUMNS, PROTEIN_COLUMNS, PROTEIN_SCHEMA, VERSION_TYPE
+from seqforge.sinks.commits import BATCH, BatchTable
 
-BATCH = "batch"
 BUCKET = "randompartition"
-META_FILE = "_seqforge_table.json"
+WITHDRAWN = "withdrawn"
 
 VERSIONED_SCHEMA = T.StructType(
     [f for f in PROTEIN_SCHEMA.fields if f.name != BUCKET]
-    + [T.StructField("version", VERSION_TYPE), T.StructField(BUCKET, T.IntegerType()),
-       T.StructField(BATCH, T.StringType())])
-
-
-def _fs(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(conf), path, jvm
-
-
-def path_exists(spark: SparkSession, location: str) -> bool:
-    fs, path, _ = _fs(spark, location)
-    return bool(fs.exists(path))
-
-
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small text file through the cluster file system."""
-    fs, path, _ = _fs(spark, location)
-    out = fs.create(path, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, location: str) -> str:
-    fs, path, jvm = _fs(spark, location)
-    stream = fs.open(path)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def _write_batches(df: DataFrame, location: str, partition_cols: list[str]) -> None:
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols)
-     .parquet(location))
-
-
-class BatchTable:
-    """An append-by-batch Parquet table: each write replaces its batch's partitions."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: T.StructType,
-                 partition_cols: tuple[str, ...] = (BATCH,)):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.schema = schema
-        self.partition_cols = list(partition_cols)
-
-    def create(self) -> BatchTable:
-        """Create the folder if absent; never alters existing data."""
-        fs, path, _ = _fs(self.spark, self.location)
-        if not fs.exists(path):
-            fs.mkdirs(path)
-        return self
-
-    def write(self, df: DataFrame) -> None:
-        """Write ``df`` (which carries the partition columns) batch-idempotently."""
-        self.create()
-        _write_batches(df.select(*self.schema.fieldNames()), self.location, self.partition_cols)
-
-    def read(self) -> DataFrame:
-        self.create()
-        return self.spark.read.schema(self.schema).option("basePath", self.location).parquet(self.location)
+    + [T.StructField("version", VERSION_TYPE), T.StructField(WITHDRAWN, T.BooleanType()),
+       T.StructField(BATCH, T.StringType()), T.StructField(BUCKET, T.IntegerType())])
 
 
 class ProteinTable:
     """The keyed protein table: versioned appends, resolved on read."""
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS,
-                 name: str | None = None):
+                 name: str | None = None, keep_seconds: float = 3600):
         self.spark = spark
         self.location = location.rstrip("/")
         self.buckets = buckets
         self.name = name
-        self._batches = BatchTable(spark, self.location, VERSIONED_SCHEMA, (BUCKET, BATCH))
+        self.batches = BatchTable(spark, self.location, VERSIONED_SCHEMA, (BUCKET,), keep_seconds)
 
     # -- definition -----------------------------------------------------
     def create(self) -> ProteinTable:
-        """Create the table if absent and record its bucket count.
+        """Create the table if absent and record its first bucket count.
 
         Safe to repeat; an existing table is never altered, and its recorded
-        bucket count must match.
+        count must match.  A named table appears in the catalog as a view of the
+        valid files, which every write replaces in one step.
         """
-        meta_path = f"{self.location}/{META_FILE}"
-        if path_exists(self.spark, meta_path):
-            meta = json.loads(read_text(self.spark, meta_path))
-            if int(meta["buckets"]) != self.buckets:
-                raise ValueError(f"table at {self.location} has {meta['buckets']} buckets, not {self.buckets}")
-        else:
-            self._batches.create()
-            write_text(self.spark, meta_path, json.dumps({"buckets": self.buckets, "key": KEY_COLUMNS}))
-        if self.name:
-            if "." in self.name:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.rpartition('.')[0]}")
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in VERSIONED_SCHEMA.fields)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "
-                f"PARTITIONED BY ({BUCKET}, {BATCH}) LOCATION '{self.location}' "
-                f"TBLPROPERTIES ('seqforge.buckets' = '{self.buckets}')")
+        self.batches.create(buckets=self.buckets)
+        recorded = self.batches.log.latest()[1]["settings"]["buckets"]
+        if recorded != self.buckets:
+            raise ValueError(f"table at {self.location} has {recorded} buckets, not {self.buckets}")
+        self._publish()
         return self
 
+    def _publish(self) -> None:
+        if not self.name:
+            return
+        if "." in self.name:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.rpartition('.')[0]}")
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}"
+                            for f in VERSIONED_SCHEMA.fields if f.name != BATCH)
+        parts = []
+        for folder in self.batches.folders():
+            moved = ", ".join(map(str, folder.get("moved", [])))
+            parts.append(f"SELECT {columns}, '{folder[BATCH]}' AS {BATCH} FROM parquet.`{self.location}/{folder['path']}`"
+                         + (f" WHERE {BUCKET} NOT IN ({moved})" if moved else ""))
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in VERSIONED_SCHEMA.fields)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} TBLPROPERTIES ('seqforge.buckets' = '{self.bucket_count()}') AS "
+                       + (" UNION ALL ".join(parts) or f"SELECT {nothing} WHERE false"))
+
+    # -- buckets --------------------------------------------------------
+    def bucket_count(self, state: dict | None = None) -> int:
+        """How many buckets the table has grown to."""
+        return (state or self.batches.log.latest()[1]).get("buckets", self.buckets)
+
+    def bucket_of(self, amino: Column, count: int | None = None) -> Column:
+        return hash_bucket(amino, count or self.bucket_count(), self.buckets)
+
+    def grow(self, count: int) -> None:
+        """Add buckets up to ``count``.  Only the buckets that new ones split off from are written again."""
+        while True:
+            state = self.batches.log.latest()[1]
+            before = self.bucket_count(state)
+            if count <= before:
+                return
+            sources = set()
+            for bucket in range(before, count):
+                while bucket >= before:
+                    bucket -= full_round(bucket, self.buckets)
+                sources.add(bucket)
+            rows = (self.batches.read_folders(state["folders"]).where(F.col(BUCKET).isin(sorted(sources)))
+                    .withColumn(BUCKET, self.bucket_of(F.col("amino"), count)))
+            moved, _ = self.batches._write_folder(self._laid_out(rows, "bucket"))
+
+            def swap(now: dict) -> dict | None:
+                if now["folders"] != state["folders"]:
+                    return None  # written to in the meantime
+                rest = [f | {"moved": sorted(sources | set(f.get("moved", [])))} for f in now["folders"]]
+                return now | {"folders": rest + moved, "buckets": count}
+
+            if self.batches._commit(swap):
+                self._publish()
+                return
+
+    def grow_by_rows(self, rows_per_bucket: int) -> None:
+        """Add buckets until there is one for every started ``rows_per_bucket`` rows of the table."""
+        self.grow(-(-self.read().count() // rows_per_bucket))
+
     # -- writes ---------------------------------------------------------
-    def write_batch(self, rows: DataFrame, batch: str | None = None, layout: str = "range") -> int:
+    def write_batch(self, rows: DataFrame, batch: str | None = None, layout: str = "range",
+                    replaces: Iterable[str] = ()) -> int:
         """Write versioned rows as batch ``batch`` (or the rows' own ``batch``).
 
         Rows are first reduced to the highest version per key within their
         batch, then laid out by bucket and sorted by sequence and accession.
         ``layout="range"`` (large loads) range-partitions by
-        (bucket, batch, amino, accession), so each file covers a narrow,
+        (batch, bucket, amino, accession), so each file covers a narrow,
         non-overlapping sequence range; it costs a sampling pass.
         ``layout="bucket"`` (micro-batches) needs no sampling: it writes one
         sorted file per bucket, or several where adaptive execution splits a large one.
+        The write also removes the batches in ``replaces`` that it has no rows for.
         Returns the number of rows written.
         """
         self.create()
         if batch is not None:
             rows = rows.withColumn(BATCH, F.lit(batch))
-        reduced = resolve_latest(rows, key=[*KEY_COLUMNS, BATCH])
+            replaces = [*replaces, batch]
+        if WITHDRAWN not in rows.columns:
+            rows = rows.withColumn(WITHDRAWN, F.lit(False))
+        written = None
+        while written is None:
+            count = self.bucket_count()
+            placed = rows if count == self.buckets else rows.withColumn(BUCKET, self.bucket_of(F.col("amino"), count))
+            written = self.batches.write(self._laid_out(resolve_latest(placed, key=[*KEY_COLUMNS, BATCH]), layout), replaces,
+                                         accept=lambda state, count=count: self.bucket_count(state) == count)
+        self._publish()
+        return written
+
+    @staticmethod
+    def _laid_out(rows: DataFrame, layout: str) -> DataFrame:
         if layout == "range":
-            spread = reduced.repartitionByRange(BUCKET, BATCH, "amino", "accession")
+            spread = rows.repartitionByRange(BATCH, BUCKET, "amino", "accession")
         elif layout == "bucket":
-            spread = reduced.hint("rebalance", BUCKET)
+            spread = rows.hint("rebalance", BUCKET)
         else:
             raise ValueError(f"unknown layout {layout!r}")
-        laid_out = spread.sortWithinPartitions(BUCKET, BATCH, "amino", "accession")
-        # Count the rows while they are written, without a separate job.
-        written = Observation("protein_table_write")
-        self._batches.write(laid_out.observe(written, F.count(F.lit(1)).alias("rows")))
-        if self.name:
-            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        return int(written.get.get("rows", 0))
+        return spread.sortWithinPartitions(BATCH, BUCKET, "amino", "accession")
+
+    def withdraw(self, entries: DataFrame, batch: str) -> int:
+        """Remove entries from the table, as batch ``batch``.
+
+        ``entries`` has ``db``, ``accession`` and ``amino``, and the ``version`` of
+        their withdrawal.  Writes of an older version never bring an entry back; a
+        newer one does.
+        """
+        nothing = F.lit(None).cast("string")
+        return self.write_batch(entries.select(
+            nothing.alias("uuid"), "db", "accession", nothing.alias("description"), "amino", nothing.alias("firstaminos"),
+            hash_bucket(F.col("amino"), self.buckets).alias(BUCKET), "version", F.lit(True).alias(WITHDRAWN)), batch, "bucket")
+
+    def fold(self, stream: str) -> bool:
+        """Fold the newest batches of a stream into one, once there are several; one row stays for each of their keys."""
+        folded = self.batches.fold(stream, lambda rows: resolve_latest(rows).hint("rebalance", BUCKET)
+                                   .sortWithinPartitions(BUCKET, "amino", "accession"))
+        if folded:
+            self._publish()
+        return folded
 
     # -- reads ----------------------------------------------------------
     def versions(self) -> DataFrame:
         """Every stored version, with ``version`` and ``batch``."""
-        self.create()
-        return self._batches.read()
+        return self.batches.read()
 
     def read(self, keep_version: bool = False) -> DataFrame:
         """One row per key, from its highest version."""
-        resolved = resolve_latest(self.versions().drop(BATCH), keep_version=keep_version)
+        resolved = current_rows(self.versions(), keep_version)
         cols = PROTEIN_COLUMNS + (["version"] if keep_version else [])
         return resolved.select(*cols)
 
     def lookup(self, amino: str, db: str | None = None) -> DataFrame:
         """Rows whose sequence equals ``amino`` (within ``db`` if given).
 
-        Reads only the sequence's bucket directory: the bucket is computed
+        Reads only the sequence's bucket in each batch: it is computed
         from the searched sequence and becomes a partition filter.
         """
-        from seqforge.operators.lookup import find_sequence
-
-        found = find_sequence(self.versions(), amino, db, self.buckets).drop(BATCH)
-        return resolve_latest(found, keep_version=False).select(*PROTEIN_COLUMNS)
+        found = find_sequence(self.versions(), amino, db).where(F.col(BUCKET) == self.bucket_of(F.lit(amino)))
+        return current_rows(found).select(*PROTEIN_COLUMNS)
 
     def lookup_many(self, requests: DataFrame) -> DataFrame:
         """Answer a log of sequence searches (``request_id``, ``amino``, ``db``).
@@ -204,18 +205,18 @@ class ProteinTable:
         so only the keys a search can match are resolved; all versions of a
         key share its sequence and bucket, so this changes no answer.
         """
-        from seqforge.functions.derived import hash_bucket
-        from seqforge.operators.lookup import batch_lookup
-
         wanted = (requests.where(F.col("amino").isNotNull())
-                  .select(hash_bucket(F.col("amino"), self.buckets).alias(BUCKET), "amino").distinct())
-        touched = self.versions().drop(BATCH).join(wanted, [BUCKET, "amino"], "left_semi")
-        return batch_lookup(requests, resolve_latest(touched, keep_version=False), buckets=self.buckets)
+                  .select(self.bucket_of(F.col("amino")).alias(BUCKET), "amino").distinct())
+        return batch_lookup(requests, current_rows(self.versions().join(wanted, [BUCKET, "amino"], "left_semi")))
 
     def compact_to(self, target: ProteinTable, batch: str = "compacted") -> ProteinTable:
         """Rewrite this table as one row per key into ``target``; this table is unchanged."""
         if target.location == self.location:
             raise ValueError("compaction writes to a new table")
-        target.create()
-        target.write_batch(resolve_latest(self.versions().drop(BATCH)), batch)
+        target.write_batch(current_rows(self.versions(), keep_version=True), batch)
         return target
+
+
+def current_rows(versions: DataFrame, keep_version: bool = False) -> DataFrame:
+    """The highest version of each key, without withdrawn keys."""
+    return resolve_latest(versions.drop(BATCH), keep_version=keep_version).where(~F.col(WITHDRAWN)).drop(WITHDRAWN)

@@ -81,7 +81,7 @@ def start_from_latest(stream: DataFrame, checkpoint: str) -> None:
     arrives after this call, like a subscription from the latest offsets.
     Does nothing when the checkpoint already exists (a restart resumes).
     """
-    from seqforge.sinks.table import path_exists
+    from seqforge.sinks.commits import path_exists
 
     spark = stream.sparkSession
     if path_exists(spark, f"{checkpoint}/offsets"):

@@ -28,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from seqforge.operators import fasta as fasta_ops
 from seqforge.operators.records import annotate_headers, file_version, to_protein_rows
 from seqforge.plans.bulk_load import FILE_REJECTS_SCHEMA
-from seqforge.sinks.table import BATCH, BatchTable, ProteinTable, path_exists
+from seqforge.sinks.commits import BATCH, BatchTable, path_exists
+from seqforge.sinks.table import ProteinTable
 from seqforge.sources.fasta_text import RECORD_DELIMITER, qualified_uri, record_rows, relative_path
 
 
@@ -64,6 +65,8 @@ class FastaFolderIngest:
             self.process(batch_df, f"files-{epoch_id:012d}")
         finally:
             batch_df.unpersist()
+        self.table.fold("files")
+        self.rejects.fold("files")
 
     def process(self, batch_df: DataFrame, batch: str) -> None:
         rows = record_rows(batch_df, self.path)

@@ -4,9 +4,12 @@ Each micro-batch is decoded, enriched and written once: one table write, one
 rejects write and one metrics write, all under the batch id
 ``stream-<epoch>``.  Structured Streaming logs a batch's input range before
 running it and replays exactly that range after a failure, and every write
-replaces the partitions of its batch id, so a replay leaves the same files.
+replaces its whole batch, so a replay leaves the same rows.
 Ids, buckets and versions come from the message itself, never from the clock
 or a random draw, so replays also reproduce the same rows.
+
+As micro-batches pile up, the finished ones are folded together, in the table
+and beside it.  With ``rows_per_bucket``, the table also gets further buckets then.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seqforge.operators import messages as msg
 from seqforge.operators.records import message_version, to_protein_rows
-from seqforge.sinks.table import BATCH, BatchTable, ProteinTable
+from seqforge.sinks.commits import BATCH, BatchTable, stream_of
+from seqforge.sinks.table import ProteinTable
 
 # The interval of the deployed job.
 TRIGGER_INTERVAL = "2 seconds"
@@ -62,11 +66,12 @@ class MessageIngest:
     """The per-micro-batch step of the message ingest (a ``foreachBatch`` function)."""
 
     def __init__(self, table: ProteinTable, rejects: BatchTable, counts: BatchTable | None = None,
-                 offsets: BatchTable | None = None):
+                 offsets: BatchTable | None = None, rows_per_bucket: int | None = None):
         self.table = table
         self.rejects = rejects
         self.counts = counts
         self.offsets = offsets
+        self.rows_per_bucket = rows_per_bucket
 
     def __call__(self, batch_df: DataFrame, epoch_id: int) -> None:
         self.process(batch_df, epoch_id, stream_batch_id(epoch_id))
@@ -79,13 +84,18 @@ class MessageIngest:
             self._write(batch_df, decoded, epoch_id, batch)
         finally:
             decoded.unpersist()
+        for side in (self.rejects, self.counts, self.offsets):
+            if side is not None:
+                side.fold(stream_of(batch))
+        if self.table.fold(stream_of(batch)) and self.rows_per_bucket:
+            self.table.grow_by_rows(self.rows_per_bucket)
 
     def _write(self, batch_df: DataFrame, decoded: DataFrame, epoch_id: int, batch: str) -> None:
         records = msg.decoded_records(decoded)
         version = message_version(F.col("timestamp"), F.col("topic"), F.col("partition"), F.col("offset"))
-        rows = to_protein_rows(records, version, self.table.buckets).withColumn(BATCH, F.lit(batch))
-        self.table.write_batch(rows, layout="bucket")
-        self.rejects.write(msg.decode_rejects(decoded).withColumn(BATCH, F.lit(batch)))
+        rows = to_protein_rows(records, version, self.table.buckets)
+        self.table.write_batch(rows, batch, layout="bucket")
+        self.rejects.write(msg.decode_rejects(decoded).withColumn(BATCH, F.lit(batch)), [batch])
         if self.offsets is not None:
             self.offsets.write(msg.offset_ranges(batch_df)
                                .withColumn("epoch", F.lit(epoch_id).cast("long"))
@@ -135,13 +145,15 @@ def batch_counts(decoded: DataFrame, epoch_id: int, batch: str, buckets: int = 1
 class IngestTables:
     """The tables a message ingest writes, under one workspace folder."""
 
-    def __init__(self, spark, workspace: str, table: ProteinTable | None = None, buckets: int = 16):
+    def __init__(self, spark, workspace: str, table: ProteinTable | None = None, buckets: int = 16,
+                 rows_per_bucket: int | None = None):
         ws = workspace.rstrip("/")
         self.table = table or ProteinTable(spark, f"{ws}/proteins", buckets)
         self.rejects = BatchTable(spark, f"{ws}/message_rejects", MESSAGE_REJECTS_SCHEMA)
         self.counts = BatchTable(spark, f"{ws}/batch_counts", BATCH_COUNTS_SCHEMA)
         self.offsets = BatchTable(spark, f"{ws}/batch_offsets", BATCH_OFFSETS_SCHEMA)
         self.checkpoint = f"{ws}/_checkpoint"
+        self.rows_per_bucket = rows_per_bucket
 
     def ingest(self) -> MessageIngest:
-        return MessageIngest(self.table, self.rejects, self.counts, self.offsets)
+        return MessageIngest(self.table, self.rejects, self.counts, self.offsets, self.rows_per_bucket)

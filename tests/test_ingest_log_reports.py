@@ -6,7 +6,7 @@ import pytest
 
 from seqforge.plans import delivery_reports, jobs, message_reports, offset_reports
 from seqforge.schema import KEY_COLUMNS
-from seqforge.sinks.table import BATCH
+from seqforge.sinks.commits import BATCH
 from seqforge.sources import tables
 from seqforge.streaming.ingest import IngestTables
 from tests.conftest import assert_same, duck_rows, norm_rows, sf_dir

@@ -63,7 +63,7 @@ def test_bulk_load_reports(spark, scratch_dir):
 def test_files_sorted_within_buckets(spark, scratch_dir):
     base = sf_dir("sf0.01")
     lt = jobs.load_files(spark, base, os.path.join(scratch_dir, "load"))
-    files = glob.glob(os.path.join(lt.table.location, "randompartition=*", "batch=*", "*.parquet"))
+    files = glob.glob(os.path.join(lt.table.location, "write=*", "batch=*", "randompartition=*", "*.parquet"))
     assert files
     for f in files:
         t = pq.read_table(f, columns=["amino", "accession"]).to_pylist()

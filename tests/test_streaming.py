@@ -125,7 +125,7 @@ def test_stream_files_sorted_within_buckets(spark, scratch_dir):
     for t in (it.rejects, it.counts, it.offsets):
         t.create()
     it.ingest()(spark.read.parquet(os.path.join(base, "messages.parquet")), 7)
-    files = glob.glob(os.path.join(it.table.location, "randompartition=*", "batch=*", "*.parquet"))
+    files = glob.glob(os.path.join(it.table.location, "write=*", "batch=*", "randompartition=*", "*.parquet"))
     assert files
     for f in files:
         rows = pq.read_table(f, columns=["amino", "accession"]).to_pylist()
