@@ -60,9 +60,14 @@ def hash_bucket(amino: Column, n: int = DEFAULT_BUCKETS, first: int | None = Non
     these holds half of one older bucket (linear hashing), so adding one moves the
     rows of one other bucket only.
     """
+    return digest_bucket(F.md5(amino), n, first)
+
+
+def digest_bucket(digest: Column, n: int, first: int | None = None) -> Column:
+    """The bucket of a sequence, from its MD5 digest."""
     if n <= 0:
         raise ValueError("bucket count must be positive")
-    head = F.conv(F.substring(F.md5(amino), 1, 8), 16, 10).cast("long")
+    head = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
     whole = full_round(n, first or n)
     if whole == n:
         return F.pmod(head, F.lit(n)).cast("int")

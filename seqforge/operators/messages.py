@@ -7,7 +7,7 @@ and on a streaming frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,25 @@ JSON_OPTIONS = {
 }
 
 
+# Spark writes numbers with a fraction or an exponent anew when a field takes them
+# as text (1.50 becomes 1.5).  So they are put in quotes first, between two marks
+# that no text holds.  What may precede one: strings, names, whole numbers, other characters.
+_MARK = "\ufdd0"
+_PRECEDING = r"""\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[A-Za-z_$][\w$]*+|-?\d++(?![.eE])|[^"'\w$-])*+)"""
+_DECIMAL = r"(-?\d++(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++))"
+_MAY_HOLD_DECIMAL = r"[:,\[]\s*-?\d+[.eE]"
+
+
+def _decimals_quoted(text: Column) -> Column:
+    quoted = F.regexp_replace(text, _PRECEDING + _DECIMAL, f'$1"{_MARK}$2{_MARK}"')
+    return F.when(text.rlike(_MAY_HOLD_DECIMAL), quoted).otherwise(text)
+
+
+def _as_sent(field: Column) -> Column:
+    """A decoded field with its numbers as the message wrote them."""
+    return F.when(field.contains(_MARK), F.regexp_replace(field, f'"?{_MARK}([^{_MARK}]*){_MARK}"?', "$1")).otherwise(field)
+
+
 def key_values(messages: DataFrame) -> DataFrame:
     """Key and value as UTF-8 text (invalid sequences become U+FFFD)."""
     return messages.select("topic", "partition", "offset",
@@ -55,7 +74,7 @@ def decode(messages: DataFrame) -> DataFrame:
     value as text, db, accession, description, amino and reason.
     """
     text = utf8_text(F.col("value"))
-    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
+    closed = F.concat(F.lit("["), _decimals_quoted(text), F.lit(f',{{"{_END}":"1"}}]'))
     parsed = F.from_json(closed, T.ArrayType(_PAYLOAD), JSON_OPTIONS)
     # Spark copies a projected expression into the filters above it, but not what
     # a generator returns; so each message is parsed once.
@@ -69,8 +88,7 @@ def decode(messages: DataFrame) -> DataFrame:
               .when(F.col("p.db").isNull() | F.col("p.accession").isNull(), F.lit(MISSING_KEY))
               .when(F.col("p.amino").isNull(), F.lit(MISSING_SEQUENCE)))
     return staged.select("topic", "partition", "offset", "timestamp", "value_text",
-                         F.col("p.db").alias("db"), F.col("p.accession").alias("accession"),
-                         F.col("p.description").alias("description"), F.col("p.amino").alias("amino"),
+                         *[_as_sent(F.col(f"p.{name}")).alias(name) for name in ("db", "accession", "description", "amino")],
                          reason.alias("reason"))
 
 

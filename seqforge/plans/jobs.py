@@ -109,6 +109,16 @@ def combined_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return shared.read()
 
 
+def accession_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed an indexed table from the FASTA bulk load and the message stream;
+    return which buckets hold each accession, and how many rows of it."""
+    workspace = run_dir(spark, "accession-index")
+    shared = ProteinTable(spark, f"{workspace}/proteins", DEFAULT_BUCKETS, indexed=True)
+    load_files(spark, base_dir, f"{workspace}/files", table=shared)
+    ingest_topic(spark, messages_source(base_dir), f"{workspace}/stream", table=shared)
+    return shared.accession_buckets()
+
+
 def table_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite the stream's append-only versioned table as one row per key."""
     workspace = run_dir(spark, "compaction")

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqforge.functions.derived import DEFAULT_BUCKETS, full_round, hash_bucket
-from seqforge.operators.lookup import batch_lookup, find_sequence
+from seqforge.operators.lookup import batch_lookup, find_accession, find_sequence
 from seqforge.operators.upsert import resolve_latest
 from seqforge.schema import KEY_COLUMNS, PROTEIN_COLUMNS, PROTEIN_SCHEMA, VERSION_TYPE
+from seqforge.sinks.accession_index import AccessionIndex
 from seqforge.sinks.commits import BATCH, BatchTable
 
 BUCKET = "randompartition"
@@ -42,12 +43,13 @@ class ProteinTable:
     """The keyed protein table: versioned appends, resolved on read."""
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS,
-                 name: str | None = None, keep_seconds: float = 3600):
+                 name: str | None = None, keep_seconds: float = 3600, indexed: bool = False):
         self.spark = spark
         self.location = location.rstrip("/")
         self.buckets = buckets
         self.name = name
         self.batches = BatchTable(spark, self.location, VERSIONED_SCHEMA, (BUCKET,), keep_seconds)
+        self.index = AccessionIndex(spark, f"{self.location}_accessions", keep_seconds) if indexed else None
 
     # -- definition -----------------------------------------------------
     def create(self) -> ProteinTable:
@@ -144,7 +146,8 @@ class ProteinTable:
             count = self.bucket_count()
             placed = rows if count == self.buckets else rows.withColumn(BUCKET, self.bucket_of(F.col("amino"), count))
             written = self.batches.write(self._laid_out(resolve_latest(placed, key=[*KEY_COLUMNS, BATCH]), layout), replaces,
-                                         accept=lambda state, count=count: self.bucket_count(state) == count)
+                                         accept=lambda state, count=count: self.bucket_count(state) == count,
+                                         prepare=self.index and (lambda new: self.index.add(new, replaces)))
         self._publish()
         return written
 
@@ -176,6 +179,8 @@ class ProteinTable:
                                    .sortWithinPartitions(BUCKET, "amino", "accession"))
         if folded:
             self._publish()
+        if self.index:
+            self.index.fold(stream)
         return folded
 
     # -- reads ----------------------------------------------------------
@@ -209,6 +214,18 @@ class ProteinTable:
                   .select(self.bucket_of(F.col("amino")).alias(BUCKET), "amino").distinct())
         return batch_lookup(requests, current_rows(self.versions().join(wanted, [BUCKET, "amino"], "left_semi")))
 
+    def find_accession(self, accession: str, db: str | None = None) -> DataFrame:
+        """Rows of one accession.  With an index, only the buckets that hold it are read."""
+        versions = self.versions()
+        if self.index:
+            named = self.accession_buckets(accession).select(BUCKET).collect()
+            versions = versions.where(F.col(BUCKET).isin([row[0] for row in named]))
+        return current_rows(find_accession(versions, accession, db)).select(*PROTEIN_COLUMNS)
+
+    def accession_buckets(self, accession: str | None = None) -> DataFrame:
+        """``accession, randompartition, entries`` from the index, for one accession or all."""
+        return self.index.entries(self.bucket_count(), self.buckets, accession)
+
     def compact_to(self, target: ProteinTable, batch: str = "compacted") -> ProteinTable:
         """Rewrite this table as one row per key into ``target``; this table is unchanged."""
         if target.location == self.location:
