@@ -17,15 +17,18 @@ from seqforge.llm.text import folded, words
 
 SHINGLE_WORDS = 5
 KEEP_ONE_IN = 2
+SHORT = 32
 
 
 def _threshold(one_in: int) -> int:
     return -(1 << 63) + (1 << 64) // one_in
 
 
-def _or_smallest(kept: Column, hashes: Column) -> Column:
-    """``kept``, the hashes below the threshold, or the smallest of all if there are none."""
-    return (F.when((F.size(kept) == 0) & (F.size(hashes) > 0), F.array(F.array_min(hashes)))
+def _sketch(hashes: Column, one_in: int) -> Column:
+    """What a sketch keeps of all ``hashes`` of a text."""
+    kept = F.filter(hashes, lambda h: h < _threshold(one_in))
+    return (F.when(F.size(hashes) <= SHORT, F.array_sort(F.array_distinct(hashes)))
+            .when(F.size(kept) == 0, F.array(F.array_min(hashes)))
             .otherwise(F.array_sort(F.array_distinct(kept))))
 
 
@@ -34,23 +37,22 @@ def with_sketch(docs: DataFrame, text: str, out: str, shingle: int = SHINGLE_WOR
     """Add ``out``: the sorted hashes of the text's distinct shingles that lie in
     the lowest ``1 / one_in`` of the hash range.
 
-    A text of fewer than ``shingle`` words is one shingle.  If no hash of a text
-    lies below the threshold, its smallest one stands for it, so only null and
-    blank texts have an empty sketch.  That is rare beyond a few words: one text of
-    12 words in 256.  Write the sketches to a table before
-    filtering by them: Spark would repeat their computation inside the filter.
+    A text of fewer than ``shingle`` words is one shingle.  A text of at most
+    ``SHORT`` shingles keeps them all, so short texts are compared exactly with each
+    other.  Should a longer one have no hash below the threshold, its smallest one
+    stands for it: only null and blank texts have an empty sketch.  Write the
+    sketches to a table before filtering by them: Spark would repeat their
+    computation inside the filter.
     """
     def hashed(i: Column) -> Column:
         return F.xxhash64(*[F.get(F.col("_sketch_words"), i + k) for k in range(shingle)])
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("_sketch_words") - shingle, F.lit(0)))
-    kept = F.filter("_sketch_hashes", lambda h: h < _threshold(one_in))
     return (docs.withColumn("_sketch_words", words(folded(F.col(text))))
             .withColumn("_sketch_hashes", F.when(F.size("_sketch_words") > 0, F.transform(starts, hashed))
                         .otherwise(F.array().cast("array<bigint>")))
-            .withColumn("_sketch_kept", kept)
-            .withColumn(out, _or_smallest(F.col("_sketch_kept"), F.col("_sketch_hashes")))
-            .drop("_sketch_words", "_sketch_hashes", "_sketch_kept"))
+            .withColumn(out, _sketch(F.col("_sketch_hashes"), one_in))
+            .drop("_sketch_words", "_sketch_hashes"))
 
 
 def fingerprint_text(sketch: Column) -> Column:
@@ -60,19 +62,23 @@ def fingerprint_text(sketch: Column) -> Column:
 
 def merged(a: Column, b: Column, one_in: int = KEEP_ONE_IN) -> Column:
     """The sketch of two texts, or collections, taken together."""
-    both = F.array_union(a, b)
-    return _or_smallest(F.filter(both, lambda h: h < _threshold(one_in)), both)
+    return _sketch(F.array_union(a, b), one_in)
 
 
 def containment(a: Column, b: Column, one_in: int = KEEP_ONE_IN) -> Column:
     """The estimated share of the smaller text's shingles that the other holds too,
     from 0 to 1.  Two empty sketches are alike; an empty one is unlike any other.
 
-    Null, no estimate, if a sketch holds only a hash above the threshold and the
-    other lacks it: the other leaves such hashes out even where its text has them.
+    Null, no estimate, if one of them is the sketch of a longer text and the other
+    has nothing below the threshold: the longer one leaves such hashes out.
     """
-    smaller, shared = F.least(F.size(a), F.size(b)), F.size(F.array_intersect(a, b))
-    stand_in = F.greatest(F.get(a, F.lit(0)), F.get(b, F.lit(0))) >= _threshold(one_in)
-    return (F.when((smaller > 0) & stand_in & (shared == 0), F.lit(None).cast("double"))
-            .when(smaller > 0, shared / smaller)
-            .when(F.size(a) == F.size(b), 1.0).otherwise(0.0))
+    def below(sketch: Column) -> Column:
+        return F.filter(sketch, lambda h: h < _threshold(one_in))
+
+    def share(x: Column, y: Column) -> Column:
+        return F.size(F.array_intersect(x, y)) / F.least(F.size(x), F.size(y))
+
+    whole = (F.element_at(a, -1) >= _threshold(one_in)) & (F.element_at(b, -1) >= _threshold(one_in))
+    return (F.when((F.size(a) == 0) | (F.size(b) == 0), F.when(F.size(a) == F.size(b), 1.0).otherwise(0.0))
+            .when((a == b) | whole, share(a, b))
+            .when((F.size(below(a)) > 0) & (F.size(below(b)) > 0), share(below(a), below(b))))

@@ -76,10 +76,12 @@ def mix_plan(sizes: DataFrame, seed: int = 7, **shares) -> DataFrame:
               .select("e.source", "e.bucket", "draw", "size", "missing"))
     earlier = Window.partitionBy("source", "bucket").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.sum("size").over(earlier), F.lit(0)) + F.col("size") / 2
+    # Where no document of the edge bucket fits, the cut lies just before it; nothing lies before the lowest.
+    before_bucket = F.when(F.col("bucket") > -(1 << (_BUCKET_BITS - 1)), F.shiftleft("bucket", 64 - _BUCKET_BITS) - 1)
     cuts = (inside.withColumn("fits", reached <= F.col("missing"))
             .groupBy("source", "bucket").agg(F.max(F.when(F.col("fits"), F.col("draw"))).alias("last"))
             .select(F.col("source").alias("cut_source"),
-                    F.coalesce("last", F.shiftleft("bucket", 64 - _BUCKET_BITS) - 1).alias("cut")))
+                    F.coalesce("last", before_bucket).alias("cut")))
     return (plan.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
             .select("source", "source_size", "target", "whole", "cut"))
 
@@ -99,7 +101,8 @@ def mix_documents(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
     Null texts have size 0, a null source is a source of its own, and repeated
     rows are taken alike.  Columns of ``docs`` keep their names and order.
     """
-    plan = mix_plan(staged(document_sizes(docs), "mix-sizes"), seed, **shares)
+    # Written first, the plan has a known size of one row a source, and Spark sends it to the documents.
+    plan = staged(mix_plan(staged(document_sizes(docs), "mix-sizes"), seed, **shares), "mix-plan")
     plan = plan.select(F.struct("source", "whole", "cut").alias("_mix_plan"))
     taken = copies(docs["doc_id"], F.col("_mix_plan.whole"), F.col("_mix_plan.cut"), seed)
     return (docs.join(plan, docs["source"].eqNullSafe(F.col("_mix_plan.source")))
@@ -110,7 +113,7 @@ def mix_documents(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
 def mixture_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's target."""
     sizes = staged(document_sizes(read_table(spark, base_dir, "documents")), "mix-sizes")
-    plan = mix_plan(sizes).withColumnRenamed("source", "plan_source")
+    plan = staged(mix_plan(sizes), "mix-plan").withColumnRenamed("source", "plan_source")
     taken = copies(F.col("doc_id"), F.col("whole"), F.col("cut")) * F.col("size")
     return (sizes.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
             .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source"))

@@ -207,8 +207,20 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without all but the first document of each group of near-duplicates, columns unchanged."""
-    surplus = duplicate_groups(docs, shingle_words, percent).where(~F.col("kept")).select("doc_id").distinct()
+    """One document of each group of near-duplicates, columns unchanged.
+
+    It is the one with the smallest doc_id.  Where rows share a doc_id or have
+    none, each row is a document of its own, and the first one written stays.
+    """
+    ids = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if not ids.isEmpty():
+        rows = staged(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row")), "rows")
+        return _first_of_each(rows, shingle_words, percent).select("row.*")
+    return _first_of_each(docs, shingle_words, percent)
+
+
+def _first_of_each(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    surplus = duplicate_groups(docs, shingle_words, percent).where(~F.col("kept")).select("doc_id")
     return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 
 

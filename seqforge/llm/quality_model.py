@@ -127,8 +127,9 @@ def keep_good(docs: DataFrame, model: RuleModel) -> DataFrame:
     The statistics pass through ``explode``, as Spark would otherwise copy their
     computation into the filter once per use.
     """
-    held = with_statistics(docs).withColumn("_held", F.explode(F.array("_statistics")))
-    return held.where(model.score("_held") >= 0.5).drop("_statistics", "_held")
+    held = (with_statistics(docs.select("text", F.struct("*").alias("document")))
+            .select("document", F.explode(F.array("_statistics")).alias("held")))
+    return held.where(model.score("held") >= 0.5).select("document.*")
 
 
 def training_fold(doc_id: Column, folds: int, left_out: int) -> Column:

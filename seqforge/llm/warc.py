@@ -157,7 +157,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES, payloads: bo
     splits = (files.where("size > 0")
               .withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))))
               .select("path", "start", F.least("size", F.col("start") + split_bytes).alias("end"))
-              .repartition(F.col("path"), F.col("start")))
+              .repartition(files.sparkSession.sparkContext.defaultParallelism * 4, "path", "start"))
     names = ["record_id", "record_type", "uri", "refers_to", "payload_bytes", "payload_digest"] + ["payload"] * payloads
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -62,6 +62,20 @@ def test_water_filling_caps_small_sources(spark):
     assert got == pytest.approx({"a": 20, "b": 995, "c": 995})
 
 
+def test_mix_cut_in_the_lowest_bucket(spark):
+    """The only document of the middle source has a draw in the lowest of all buckets."""
+    sizes = spark.createDataFrame([(1, "a", 20), (2419, "b", 60), (3, "c", 20)], "doc_id long, source string, size long")
+    plan = {r.source: r for r in mixing.mix_plan(sizes).collect()}
+    assert len(plan) == 3 and plan["b"].cut is None
+
+
+def test_mixing_leaves_texts_where_they_are(spark):
+    mixed = mixing.mix_documents(documents(spark, ["x y"] * 30))
+    mixed.collect()
+    moved = [line for line in mixed._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in line]
+    assert not moved
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mix_documents(documents(spark, ["x"]).limit(0)).count() == 0
 
@@ -132,6 +146,11 @@ def test_near_duplicates_equal_brute_force(spark):
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns and kept.count() == len({c for _, c in got.values()})
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
+    # A load that came twice, and rows without an id, still leave one row of each group.
+    twice = docs.union(docs).withColumn("doc_id", F.when(F.col("doc_id") % 5 > 0, F.col("doc_id")))
+    kept = near_duplicates.keep_one_of_each(twice.select("*", F.lit(1).alias("row")))
+    blank = [t for t in texts if not (t or "").strip()]
+    assert kept.count() == len({c for _, c in got.values()}) + len(blank) and "row" in kept.columns
 
 
 def test_best_two_fit():
@@ -210,6 +229,13 @@ def test_archives_round_trip(spark, scratch_dir):
         assert {r.record_id[-1]: r.refers_to[-1] for r in rows if r.refers_to} == {"2": "1", "3": "0"}
 
 
+def test_archives_are_read_by_many_tasks(spark, scratch_dir):
+    pages = spark.createDataFrame([(i, f"http://{i}", random.Random(i).randbytes(900).hex()) for i in range(200)],
+                                  "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(pages, "file://" + scratch_dir + "/w"), 4096)
+    assert len({r[0] for r in records.select(F.spark_partition_id()).collect()}) > 8
+
+
 def test_reader_skips_damage():
     good = [warc._member(i, "http://a", b"x" * 50 * i, None) for i in range(4)]
     damaged = good[0] + b"\x1f\x8b\x08 no member" + good[1] + good[2][:40] + good[3]
