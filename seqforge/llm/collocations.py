@@ -17,11 +17,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqforge.llm.text import read_table, staged, utf8
@@ -29,18 +30,16 @@ from seqforge.llm.text import read_table, staged, utf8
 LONGEST = 4
 CHUNK_WORDS = 16
 FILTER_BITS = 24
-_HELD_ROWS = 1 << 19
-_SEED = 42  # of Spark's xxhash64
+_HELD_ROWS = 1 << 20
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _STOPS = re.compile(rb"[.,;:!?\x0A-\x0D]")
 
 
-class _Triggers(dict):
-    """Whether a word starts a new chunk."""
-
-    def __missing__(self, word: bytes) -> bool:
+class _WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
         if len(self) > _HELD_ROWS:
             self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word) % CHUNK_WORDS == 0
+        found = self[word] = xxhash.xxh3_64_intdigest(word)
         return found
 
 
@@ -50,12 +49,12 @@ def distinct_chunks(docs: DataFrame) -> DataFrame:
     Phrases of a chunk start at its first ``starts`` words; the others belong to the next chunk.
     """
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        starts_chunk, held = _Triggers(), defaultdict(int)
+        hashes, held = _WordHashes(), defaultdict(int)
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 for piece in _STOPS.split(text.lower()):
                     words = piece.split()
-                    cuts = [at for at, word in enumerate(words) if starts_chunk[word] and at]
+                    cuts = [at for at, word in enumerate(words) if at and hashes[word] % CHUNK_WORDS == 0]
                     for begin, end in zip([0, *cuts], [*cuts, len(words)]):
                         if end > begin:
                             held[lang, b" ".join(words[begin:end + LONGEST - 1]), end - begin] += 1
@@ -73,34 +72,31 @@ def distinct_chunks(docs: DataFrame) -> DataFrame:
     return found.groupBy("lang", "chunk", "starts").agg(F.sum("held").alias("held"))
 
 
-def _slot(lang: Column, phrase: Column) -> Column:
-    return F.pmod(F.xxhash64(F.concat_ws(" ", lang, phrase)), F.lit(1 << FILTER_BITS))
-
+def filter_slots(langs: np.ndarray, hashes: np.ndarray, words: int) -> np.ndarray:
+    """The filter's bit for every run of ``words`` words; both arrays have one hash a word."""
+    mixed = langs[:len(hashes) - words + 1]
+    for k in range(words):
+        mixed = (mixed ^ hashes[k:len(hashes) - words + 1 + k]) * _MIX
+        mixed ^= mixed >> np.uint64(29)
+    return (mixed >> np.uint64(64 - FILTER_BITS)).astype("i8")
 
-def frequent_filter(phrases: DataFrame) -> np.ndarray:
-    """One bit for each hash of ``phrases(lang, phrase)``; its size doesn't depend on their number."""
-    slot = _slot(F.col("lang"), F.col("phrase"))
-    words = (phrases.select(F.shiftright(slot, 6).cast("int").alias("at"),
-                            (slot % 64).cast("int").alias("bit"))
-             .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
-    found = np.zeros(1 << (FILTER_BITS - 6), "i8")
-    found[words["at"]] = words["bits"]
-    return found
 
+def frequent_filter(phrases: DataFrame, words: int) -> np.ndarray:
+    """One bit for each slot of ``phrases(lang, phrase)``, of ``words`` words each; its size doesn't depend on their number."""
+    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _WordHashes()
+        for batch in batches:
+            flat = [word for phrase in batch["phrase"] for word in phrase.split(b" ")]
+            hashes = np.fromiter(map(known.__getitem__, flat), "u8", len(flat))
+            langs = np.fromiter((known[lang.encode()] for lang in batch["lang"]), "u8", len(batch))
+            found = filter_slots(np.repeat(langs, words), hashes, words)[::words]
+            yield pd.DataFrame({"at": found >> 6, "bit": found & 63})
 
-class _Frequent(dict):
-    """Whether the filter has a phrase of one language."""
-
-    def __init__(self, bits: np.ndarray, lang: str):
-        super().__init__()
-        self.bits, self.lang = bits, lang.encode() + b" "
-
-    def __missing__(self, phrase: bytes) -> bool:
-        if len(self) > _HELD_ROWS:
-            self.clear()
-        slot = xxhash.xxh64_intdigest(self.lang + phrase, _SEED) % (1 << FILTER_BITS)
-        found = self[phrase] = bool(int(self.bits[slot >> 6]) >> (slot & 63) & 1)
-        return found
+    held = (phrases.select("lang", F.col("phrase").cast("binary").alias("phrase")).mapInPandas(slots, "at int, bit int")
+            .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
+    found = np.zeros(1 << (FILTER_BITS - 6), "<i8")
+    found[held["at"]] = held["bits"]
+    return found.view("u1")
 
 
 def phrase_counts(chunks: DataFrame, sizes: tuple[int, ...], at_least: int, parts: int = 0,
@@ -110,28 +106,39 @@ def phrase_counts(chunks: DataFrame, sizes: tuple[int, ...], at_least: int, part
     With ``bits``, only those whose runs of ``parts`` words are all in that filter are counted.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, frequent = defaultdict(lambda: defaultdict(int)), {}
+        known, found = _WordHashes(), defaultdict(lambda: defaultdict(int))
         for batch in batches:
-            for lang, chunk, starts, held in batch.itertuples(index=False):
-                words, counts = chunk.split(b" "), found[lang]
-                if bits is None:
+            split = [chunk.split(b" ") for chunk in batch["chunk"]]
+            if bits is None:
+                for lang, words, starts, held in zip(batch["lang"], split, batch["starts"], batch["held"]):
+                    counts = found[lang]
                     for word in words[:starts]:
                         counts[word] += held
-                    continue
-                known = frequent.get(lang) or frequent.setdefault(lang, _Frequent(bits, lang))
-                run, last = 0, len(words) - parts
-                for at in range(last, -1, -1):
-                    # run: how many runs of words from here on are frequent without a break
-                    run = run + 1 if known[b" ".join(words[at:at + parts])] else 0
-                    if at < starts:
-                        for size in sizes:
-                            if size < run + parts:
-                                counts[b" ".join(words[at:at + size])] += held
+            else:
+                count_passing(batch, split, known, found)
             if sum(map(len, found.values())) > _HELD_ROWS:
                 yield from rows(found)
                 found.clear()
         yield from rows(found)
 
+    def count_passing(batch: pd.DataFrame, split: list[list[bytes]], known: _WordHashes, found: dict) -> None:
+        words, lengths = list(chain.from_iterable(split)), np.fromiter(map(len, split), "i8", len(split))
+        if len(words) <= parts:
+            return
+        place = np.arange(len(words))
+        ends = np.cumsum(lengths)
+        left = np.repeat(ends, lengths) - place  # words from here to the end of the chunk
+        own = place < np.repeat(ends - lengths + batch["starts"].to_numpy(), lengths)
+        langs, held = np.repeat(batch["lang"].to_numpy(), lengths), np.repeat(batch["held"].to_numpy(), lengths)
+        seeds = np.fromiter((known[lang.encode()] for lang in batch["lang"]), "u8", len(batch))
+        slots = filter_slots(np.repeat(seeds, lengths), np.fromiter(map(known.__getitem__, words), "u8", len(words)), parts)
+        passing = (bits[slots >> 3] >> (slots & 7).astype("u1") & 1).astype(bool)
+        for size in range(parts + 1, max(sizes) + 1):
+            passing = passing[:-1] & passing[1:]  # both phrases of size - 1 words inside
+            if size in sizes:
+                for at in np.flatnonzero(passing & (own & (left >= size))[:len(passing)]).tolist():
+                    found[langs[at]][b" ".join(words[at:at + size])] += held[at]
+
     def rows(found: dict) -> Iterator[pd.DataFrame]:
         for lang, counts in found.items():
             yield pd.DataFrame({"lang": lang, "phrase": list(counts), "f": np.fromiter(counts.values(), "i8", len(counts))})
@@ -186,8 +193,8 @@ def collocations(docs: DataFrame, top: int = 2000, at_least: int = 30) -> DataFr
     """
     chunks = staged(distinct_chunks(docs), "chunks")
     words = staged(phrase_counts(chunks, (1,), at_least), "frequent-words")
-    pairs = staged(phrase_counts(chunks, (2,), at_least, 1, frequent_filter(words)), "frequent-pairs")
-    longer = phrase_counts(chunks, tuple(range(3, LONGEST + 1)), at_least, 2, frequent_filter(pairs))
+    pairs = staged(phrase_counts(chunks, (2,), at_least, 1, frequent_filter(words, 1)), "frequent-pairs")
+    longer = phrase_counts(chunks, tuple(range(3, LONGEST + 1)), at_least, 2, frequent_filter(pairs, 2))
     counts = words.union(pairs).union(staged(longer, "frequent-phrases"))
     totals = chunks.groupBy("lang").agg(F.sum(F.col("held") * F.col("starts")).alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
