@@ -163,6 +163,14 @@ def batch_lookup_ingested(spark: SparkSession, base_dir: str) -> DataFrame:
     return shared.lookup_many(tables.lookup_requests(spark, base_dir))
 
 
+def similar_sequence_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer the search log with all rows at 90 % identity or more, from the
+    table fed by files and stream: revised, mutated and misread relatives too."""
+    from seqforge.operators.similar import find_similar
+
+    return find_similar(tables.lookup_requests(spark, base_dir), combined_ingest(spark, base_dir))
+
+
 def oversize_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """File and message records whose sequence is too long to be a store key.
 
