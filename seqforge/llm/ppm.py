@@ -7,16 +7,19 @@ to equal chances, leaving out the bytes that the longer contexts would have
 shown.  The trie is trained on the whole corpus.  On top of it, an adaptive part
 lets each document predict its own words again.
 
-Contexts end at the start of a word, so a word's code length is the same
-wherever it occurs.  Every distinct word is scored once, in groups that share
-their first bytes, and the scores are joined back to blocks of documents.  No
-task ever holds the vocabulary of more than a block.
+A word's first byte is also predicted from the last two bytes of the word before,
+so a text scores better than its words in another order.  The other bytes depend on
+their word and language alone.  So every distinct word is scored once, in groups that
+share their first bytes, and the scores are joined back to blocks of documents, where
+the first bytes' chances are set right.  No task ever holds the vocabulary of more than
+a block.
 """
 
 from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -38,9 +41,10 @@ GROUP_WORDS = 200_000
 def tokenized(docs: DataFrame, learn: Column) -> DataFrame:
     """Documents as word numbers, and the words behind the numbers, block by block.
 
-    A row is a document (``block, doc_id, learn, tokens``), its word numbers sorted
-    and given as steps, which compress well, or one of the block's
-    words (``block, number, lang, word, seen``), ``seen`` counting the documents to learn from.
+    A row is a document (``block, doc_id, learn, lang, tokens``), its word numbers packed
+    in order; or one of the block's words (``block, number, lang, word, seen, edge``);
+    or a joint of two words (``block, lang, seen, edge``), its last bytes before and
+    first byte behind.  ``seen`` counts the occurrences to learn from.
     """
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -55,16 +59,39 @@ def tokenized(docs: DataFrame, learn: Column) -> DataFrame:
             learnt = [t for t, use in zip(tokens, batch["learn"]) if use]
             seen = np.bincount(np.concatenate(learnt), minlength=size) if learnt else np.zeros(size, "i8")
             yield pd.DataFrame({"block": block, "doc_id": batch["doc_id"].astype("Int64"), "learn": batch["learn"],
-                                "tokens": [np.diff(np.sort(t), prepend=np.int32(0)).astype("<i4").tobytes() for t in tokens], "number": None, "lang": None, "word": None, "seen": None})
+                                "tokens": list(map(packed, tokens)), "number": None, "lang": batch["lang"], "word": None,
+                                "seen": None, "edge": None})
+            edges = np.zeros(size, "i4")
             for lang, words in known.items():
                 at = np.fromiter(words.values(), "i4", len(words))
+                edges[at] = [int.from_bytes((b" " + word)[-2:] + word[:1], "big") for word in words]
                 yield pd.DataFrame({"block": block, "doc_id": None, "learn": None, "tokens": None, "number": at,
-                                    "lang": lang, "word": list(words), "seen": seen[at]})
+                                    "lang": lang, "word": list(words), "seen": seen[at], "edge": edges[at]})
+            for lang in known:
+                used = [joints(edges[t]) for t, own, use in zip(tokens, batch["lang"], batch["learn"]) if use and own == lang]
+                edge, n = np.unique(np.concatenate(used), return_counts=True) if used else ([], [])
+                yield pd.DataFrame({"block": block, "doc_id": None, "learn": None, "tokens": None, "number": None,
+                                    "lang": lang, "word": None, "seen": n, "edge": edge})
 
     rows = docs.select("doc_id", learn.alias("learn"), F.coalesce("lang", F.lit("")).alias("lang"),
                        utf8(F.col("text")).alias("text"))
     return staged(rows.mapInPandas(number, "block long, doc_id long, learn boolean, tokens binary, "
-                                           "number int, lang string, word binary, seen long"), "ppm-blocks")
+                                           "number int, lang string, word binary, seen long, edge int"), "ppm-blocks")
+
+
+def packed(tokens: np.ndarray) -> bytes:
+    """Word numbers with their first bytes together, then their second ones and so on, compressed."""
+    return zlib.compress(tokens.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(tokens: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(tokens), "u1").reshape(4, -1).T).view("<u4").ravel().astype("i4")
+
+
+def joints(edges: np.ndarray) -> np.ndarray:
+    """For each word of a text, the last two bytes before it and its first byte; the end of a text precedes the first."""
+    before = np.concatenate([[int.from_bytes(b" " + END, "big")], edges[:-1] >> 8])
+    return before << 8 | edges & 0xFF
 
 
 class ShortContexts(dict):
@@ -82,10 +109,11 @@ class ShortContexts(dict):
                 contexts[code >> 8 & keep][code & 0xFF] += n
             self.orders.append({c: dict(s) for c, s in contexts.items()})
 
-    def chance(self, code: int, excluded: set[int]) -> float:
+    def chance(self, code: int, excluded: set[int], longest: int = 2) -> float:
+        """The byte's chance in at most the ``longest`` last bytes of its context, but for the ``excluded`` bytes."""
         total, byte = 0.0, code & 0xFF
         excluded = set(excluded)
-        for contexts, keep in zip(self.orders, (0xFFFF, 0xFF, 0)):
+        for contexts, keep in list(zip(self.orders, (0xFFFF, 0xFF, 0)))[2 - longest:]:
             left = {b: n for b, n in contexts.get(code >> 8 & keep, {}).items() if b not in excluded}
             if not left:
                 continue
@@ -107,6 +135,14 @@ class ShortContexts(dict):
         return int.from_bytes(padded[-3:], "big")
 
 
+class Joints(ShortContexts):
+    """log10 of how much likelier a word's first byte is behind the last two bytes of another word than anywhere."""
+
+    def __missing__(self, code: int) -> float:
+        found = self[code] = self.chance(code, set()) - self.chance(code, set(), 0)
+        return found
+
+
 def short_counts(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """How many distinct words of ``words(word)`` hold each run of three bytes, blanks around them."""
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,27 +241,34 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
                    .withColumn("first", F.min("lang").over(by_word) == F.col("lang")), "ppm-words")
     n, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.expr("first AND all_seen > 0"))).first()
     scored = words.select("lang", "word", "all_seen").join(word_scores(words.select("lang", "word", "seen")), ["lang", "word"])
-    numbered = entries.select("block", "number", "lang", "word").join(scored, ["lang", "word"]).select(
-        F.col("block").alias("part"), "number", "all_seen", F.col("chance").cast("float"))
+    numbered = entries.select("block", "number", "edge", "lang", "word").join(scored, ["lang", "word"]).select(
+        F.col("block").alias("part"), "number", "edge", "all_seen", F.col("chance").cast("float"))
+    # At most 256 ** 3 counts for each language, however large the corpus.
+    met = (blocks.where("word IS NULL AND tokens IS NULL").groupBy("lang", "edge").agg(F.sum("seen").alias("n")).toPandas())
+    behind = {lang: Joints(rows["edge"].to_numpy(), rows["n"].to_numpy()) for lang, rows in met.groupby("lang")}
+    unmet = Joints(np.zeros(0, "i8"), np.zeros(0, "i8"))
 
     def add_up(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         order = np.argsort(known["number"].to_numpy())
         seen = known["all_seen"].to_numpy("i8")[order]
         base = np.log10((seen + 0.1) / (n + 0.1 * (distinct + 1)))
-        prior = ADAPTIVE * 10 ** known["chance"].to_numpy("f8")[order]
+        chance, edges = known["chance"].to_numpy("f8")[order], known["edge"].to_numpy("i4")[order]
         rows = []
-        for tokens in texts["tokens"]:
-            tokens = np.cumsum(np.frombuffer(tokens, "<i4"))
+        for lang, tokens in zip(texts["lang"], map(unpacked, texts["tokens"])):
             places = np.arange(len(tokens))
-            again = places - np.maximum.accumulate(np.where(np.diff(tokens, prepend=-1) != 0, places, 0))
-            score = np.log10(again + prior[tokens]).sum() - np.log10(places + ADAPTIVE).sum()
+            by_word = np.argsort(tokens, kind="stable")
+            again = np.empty(len(tokens), "i8")  # how often the text had the word before
+            again[by_word] = places - np.maximum.accumulate(np.where(np.diff(tokens[by_word], prepend=-1) != 0, places, 0))
+            behind_word = np.fromiter(map(behind.get(lang, unmet).__getitem__, joints(edges[tokens]).tolist()), "f8", len(tokens))
+            prior = ADAPTIVE * 10 ** (chance[tokens] + behind_word)
+            score = np.log10(again + prior).sum() - np.log10(places + ADAPTIVE).sum()
             rows.append((len(tokens), int((seen[tokens] > 0).sum()), n, float(base[tokens].sum()), float(score)))
         found = pd.DataFrame(rows, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
         found.insert(0, "doc_id", texts["doc_id"].astype("Int64").to_numpy())
         found.insert(1, "held_out", ~texts["learn"].to_numpy(bool))
         return found
 
-    texts = blocks.where("tokens IS NOT NULL").select("block", "doc_id", "learn", "tokens")
+    texts = blocks.where("tokens IS NOT NULL").select("block", "doc_id", "learn", "lang", "tokens")
     return texts.groupBy("block").cogroup(numbered.groupBy("part")).applyInPandas(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

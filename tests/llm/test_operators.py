@@ -213,6 +213,32 @@ def test_text_scores(spark):
         assert got[i].score < 0 and got[i].held_out == (i % 10 == 0)
 
 
+def test_texts_score_above_their_shuffled_words(spark):
+    """On sentences made up from a small grammar; equal words in another order score lower."""
+    draw = random.Random(12)
+    slots = [["the", "a", "every"], ["old", "red", "quiet"], ["cat", "farmer", "river"], ["sees", "likes", "finds"],
+             ["their", "some"], ["houses", "friends", "gardens"]]
+
+    def prose(n):
+        return [draw.choice(slot) for _ in range(n) for slot in slots]
+
+    held = [prose(12) for _ in range(20)]
+    texts = [" ".join(prose(20)) for _ in range(300)]
+    texts += [" ".join(words) for words in held] + [" ".join(draw.sample(words, len(words))) for words in held]
+    got = {r.doc_id: r.score for r in ppm.score_documents(documents(spark, texts), F.col("doc_id") < 300).collect()}
+    assert all(got[300 + i] > got[320 + i] + 3 for i in range(20))
+
+
+def test_first_bytes_behind_a_word_are_a_distribution():
+    draw = np.random.default_rng(3)
+    codes = draw.integers(97, 103, (500, 3)) @ [1 << 16, 1 << 8, 1]
+    model = ppm.Joints(*np.unique(codes, return_counts=True))
+    for tail in (b"ab", b"zb", b"zz"):
+        all_bytes = [int.from_bytes(tail + bytes([b]), "big") for b in range(256)]
+        assert sum(10 ** model.chance(code, set()) for code in all_bytes) == pytest.approx(1)
+        assert sum(10 ** (model[code] + model.chance(code, set(), 0)) for code in all_bytes) == pytest.approx(1)
+
+
 def test_archives_round_trip(spark, scratch_dir):
     noise = random.Random(6).randbytes(3000).decode("latin-1")
     pages = [(0, "http://a/\r\n x", "<p>one</p>"), (1, None, None), (2, "http://b", ""), (3, "http://c", "<p>one</p>"),
