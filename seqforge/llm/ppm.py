@@ -76,7 +76,7 @@ def tokenized(docs: DataFrame, learn: Column) -> DataFrame:
     rows = docs.select("doc_id", learn.alias("learn"), F.coalesce("lang", F.lit("")).alias("lang"),
                        utf8(F.col("text")).alias("text"))
     return staged(rows.mapInPandas(number, "block long, doc_id long, learn boolean, tokens binary, "
-                                           "number int, lang string, word binary, seen long, edge int"), "ppm-blocks")
+                                           "number int, lang string, word binary, seen long, edge int"), "ppm-blocks", "zstd")
 
 
 def packed(tokens: np.ndarray) -> bytes:
@@ -238,7 +238,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     by_word = Window.partitionBy("word")
     words = staged(entries.repartition("word").groupBy("word", "lang").agg(F.sum("seen").alias("seen"))
                    .withColumn("all_seen", F.sum("seen").over(by_word))
-                   .withColumn("first", F.min("lang").over(by_word) == F.col("lang")), "ppm-words")
+                   .withColumn("first", F.min("lang").over(by_word) == F.col("lang")), "ppm-words", "zstd")
     n, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.expr("first AND all_seen > 0"))).first()
     scored = words.select("lang", "word", "all_seen").join(word_scores(words.select("lang", "word", "seen")), ["lang", "word"])
     numbered = entries.select("block", "number", "edge", "lang", "word").join(scored, ["lang", "word"]).select(
