@@ -74,13 +74,16 @@ def decode(messages: DataFrame) -> DataFrame:
     value as text, db, accession, description, amino and reason.
     """
     text = utf8_text(F.col("value"))
-    closed = F.concat(F.lit("["), _decimals_quoted(text), F.lit(f',{{"{_END}":"1"}}]'))
-    parsed = F.from_json(closed, T.ArrayType(_PAYLOAD), JSON_OPTIONS)
+
+    def with_payload(text: Column) -> Column:
+        closed = F.concat(F.lit("["), _decimals_quoted(text), F.lit(f',{{"{_END}":"1"}}]'))
+        return F.struct(text.alias("value_text"), F.from_json(closed, T.ArrayType(_PAYLOAD), JSON_OPTIONS).alias("_all"))
+
     # Spark copies a projected expression into the filters above it, but not what
     # a generator returns; so each message is parsed once.
     staged = messages.select("topic", "partition", "offset", "timestamp",
                              (F.col("value").isNull() | (F.octet_length("value") == 0)).alias("_empty"),
-                             F.inline_outer(F.array(F.struct(text.alias("value_text"), parsed.alias("_all"))))
+                             F.inline_outer(F.transform(F.array(text), with_payload))
                              ).withColumn("p", F.get("_all", F.lit(0)))
     whole = (F.size("_all") == 2) & (F.get("_all", F.lit(1))[_END] == "1")
     reason = (F.when(F.col("_empty"), F.lit(EMPTY_MESSAGE))
