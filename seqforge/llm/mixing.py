@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqforge.llm.text import read_table, staged, word_count
+from seqforge.llm.text import read_table, word_count
+from seqforge.session import staged
 
 _BUCKET_BITS = 12
 

@@ -1,4 +1,4 @@
-"""Words, case folding and staged tables, shared by the training-data operators.
+"""Words and case folding, shared by the training-data operators.
 
 A word is a run of characters other than the six ASCII white-space characters.
 Case folding lowers A-Z only.  Python's ``bytes.split`` and ``bytes.lower``
@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqforge.session import run_dir, table_path
+from seqforge.session import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -41,14 +41,3 @@ def word_count(text: Column) -> Column:
 def utf8(text: Column) -> Column:
     """The text's UTF-8 bytes; null texts count as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
-
-
-def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-    """``df`` written once as a table in the shared folder, and read from there.
-
-    Later steps start from the files, so a lost executor costs no recomputation.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, name)
-    df.write.parquet(path, compression=compression)
-    return spark.read.schema(df.schema).parquet(path)

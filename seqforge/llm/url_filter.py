@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqforge.llm.text import folded, read_table, staged
+from seqforge.llm.text import folded, read_table
+from seqforge.session import staged
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
