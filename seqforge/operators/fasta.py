@@ -212,8 +212,9 @@ def scan_line_table(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
 # ---------------------------------------------------------------------------
 # Raw text read with the record delimiter "\n>": each row is one record (or,
 # for the file's first row, the text before the first header), so records are
-# assembled without a shuffle.  CR-only files have no "\n>" and arrive as one
-# row, which is cut at line ends followed by '>'.
+# assembled without a shuffle.  Files may be cut at "\r>" instead.  A row that
+# holds several records, as a small CR-only file cut at "\n>" does, is cut at
+# line ends followed by '>'.
 
 SPLIT_BEFORE_HEADER = r"(?:\r\n|\n|\r)(?=>)"
 LINE_BREAK = r"\r\n|\n|\r"

@@ -197,11 +197,9 @@ def first_defects(rejects: DataFrame) -> DataFrame:
 def landing_records(spark: SparkSession, landing: str) -> DataFrame:
     """Every FASTA file under ``landing``, one record per row, with its path
     relative to ``landing`` (the manifest's naming)."""
-    from seqforge.sources.fasta_text import RECORD_DELIMITER, qualified_uri, record_rows, relative_path
+    from seqforge.sources.fasta_text import qualified_uri, read_fasta_records, relative_path
 
-    text = (spark.read.option("lineSep", RECORD_DELIMITER).option("recursiveFileLookup", "true")
-            .text(landing).select("value", "_metadata"))
-    return record_rows(text, relative_path(qualified_uri(spark, landing)))
+    return read_fasta_records(spark, landing, recursive=True, path=relative_path(qualified_uri(spark, landing)))
 
 
 def load_reports(pending: DataFrame, present: DataFrame, records: DataFrame, file_rejects: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ restart from the latest offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqforge.schema import KEY_COLUMNS
-from seqforge.session import run_dir
+from seqforge.session import run_dir, staged
 from seqforge.sinks.commits import BATCH
 from seqforge.sinks.table import ProteinTable
 from seqforge.sources import tables
@@ -38,6 +38,37 @@ def offsets_read(log: DataFrame) -> DataFrame:
         F.sequence("begin", F.least(F.col("begin") + _STEP, "until_offset") - 1)).alias("offset"))
 
 
+def stretches_read(log: DataFrame) -> DataFrame:
+    """``topic, partition, from_offset, until_offset, block``: what the micro-batches read, taken together.
+
+    Ranges that overlap or adjoin are one stretch; it has a row for each block
+    of offsets it reaches into, so a log of years without a gap stays small.
+    """
+    queue = ["topic", "partition"]
+    before = Window.partitionBy(queue).orderBy("from_offset").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(queue).orderBy("from_offset").rowsBetween(Window.unboundedPreceding, 0)
+    opens = F.coalesce(F.col("from_offset") > F.max("until_offset").over(before), F.lit(True))
+    ranges = (log.where("from_offset < until_offset")
+              .select("topic", F.col("partition").cast("int").alias("partition"), "from_offset", "until_offset").distinct())
+    return (ranges.withColumn("opens", opens.cast("int")).withColumn("stretch", F.sum("opens").over(so_far))
+            .groupBy(*queue, "stretch").agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
+            .select(*queue, "from_offset", "until_offset",
+                    F.explode(F.sequence(_block("from_offset"), _block(F.col("until_offset") - 1))).alias("block")))
+
+
+def _block(offset: Column | str) -> Column:
+    return F.shiftright(offset, 16)
+
+
+def messages_read(messages: DataFrame, stretches: DataFrame, read: bool = True) -> DataFrame:
+    """The messages at positions inside ``stretches``, or those outside."""
+    m, s = messages.alias("m"), stretches.alias("s")
+    inside = ((F.col("m.topic") == F.col("s.topic")) & (F.col("m.partition") == F.col("s.partition"))
+              & (_block("m.offset") == F.col("s.block"))
+              & (F.col("m.offset") >= F.col("s.from_offset")) & (F.col("m.offset") < F.col("s.until_offset")))
+    return m.join(s, inside, "left_semi" if read else "left_anti")
+
+
 def stream_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per micro-batch, how far its processing time lies behind its messages'
     timestamps: least, greatest and mean lag in microseconds."""
@@ -56,23 +87,26 @@ def stream_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def missed_message_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the messages that no micro-batch read into the table that the
-    logged ones left; returns the keys that now hold a missed message."""
+    logged ones left; returns the keys that now hold a missed message.
+
+    The stretches read are stored first: Spark then knows that they are small,
+    and leaves the messages where they are."""
     messages = tables.messages(spark, base_dir)
-    read = offsets_read(tables.offset_log(spark, base_dir)).select(POSITION)
+    read = staged(stretches_read(tables.offset_log(spark, base_dir)), "stretches-read")
     target = IngestTables(spark, run_dir(spark, "message-backfill"))
     ingest = MessageIngest(target.table, target.rejects)
-    ingest.process(messages.join(read, POSITION, "left_semi"), 0, "logged")
+    ingest.process(messages_read(messages, read), 0, "logged")
     backfill(ingest, messages, read)
     return backfilled(target.table)
 
 
 def backfill(ingest: MessageIngest, messages: DataFrame, read: DataFrame, batch: str = BACKFILL) -> None:
-    """Write the messages at positions not in ``read`` as one batch.
+    """Write the messages outside the stretches ``read`` as one batch.
 
     Each has its own version, so it loses to a higher one already stored, and
     running the same batch again changes nothing.
     """
-    ingest.process(messages.join(read, POSITION, "left_anti"), 0, batch)
+    ingest.process(messages_read(messages, read, read=False), 0, batch)
 
 
 def backfilled(table: ProteinTable, batch: str = BACKFILL) -> DataFrame:

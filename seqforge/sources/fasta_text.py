@@ -24,7 +24,9 @@ dense.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +83,9 @@ def read_fasta_parts(spark: SparkSession, root: str, chunk_lines: int = DEFAULT_
 
 # Cut text before every line that starts with '>', so each row is a record.
 RECORD_DELIMITER = "\n>"
+CR_RECORD_DELIMITER = "\r>"
+# Bytes of a file in which its first line end is looked for.
+_PROBE_BYTES = 1 << 16
 
 
 def record_rows(text: DataFrame, path: Column | None = None) -> DataFrame:
@@ -93,16 +98,56 @@ def record_rows(text: DataFrame, path: Column | None = None) -> DataFrame:
         "value")
 
 
-def read_fasta_records(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> DataFrame:
+def large_cr_files(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> list[str]:
+    """URIs of the files longer than one read split whose lines end in CR alone.
+
+    Spark lists the files; of the large ones, the first bytes up to a line end
+    are read. Compressed files are looked into as well.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(paths)
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    large = (listed.where(F.col("_metadata.file_size") > split)
+             .select(F.col("_metadata.file_path").alias("file")).collect())
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def ends_in_cr(file: str) -> bool:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        codec = codecs.getCodec(path)
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            head = bytes((codec.createInputStream(stream) if codec else stream).readNBytes(_PROBE_BYTES))
+        finally:
+            stream.close()
+        first = re.search(rb"\r\n|\n|\r(?!$)", head)
+        return first is not None and first[0] == b"\r"
+
+    with ThreadPoolExecutor(32) as pool:
+        files = [row.file for row in large]
+        return [file for file, found in zip(files, pool.map(ends_in_cr, files)) if found]
+
+
+def read_fasta_records(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False,
+                       path: Column | None = None) -> DataFrame:
     """Read FASTA files one record per row (see ``operators.fasta.scan_record_rows``).
 
     The text source cuts at ``\\n>``, so records are assembled where they are
-    read; only the numbering needs a small per-split summary.
+    read; only the numbering needs a small per-split summary. Large files whose
+    lines end in CR alone are cut at ``\\r>``, so their splits are read in
+    parallel too.
     """
-    reader = spark.read.option("lineSep", RECORD_DELIMITER)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return record_rows(reader.text(paths if isinstance(paths, str) else list(paths)))
+    paths = paths if isinstance(paths, str) else list(paths)
+
+    def cut_at(delimiter: str) -> DataFrame:
+        return (spark.read.option("lineSep", delimiter).option("recursiveFileLookup", str(recursive).lower())
+                .text(paths).select("value", "_metadata"))
+
+    cr_files = large_cr_files(spark, paths, recursive)
+    if not cr_files:
+        return record_rows(cut_at(RECORD_DELIMITER), path)
+    by_cr = F.col("_metadata.file_path").isin(cr_files)
+    return record_rows(cut_at(RECORD_DELIMITER).where(~by_cr), path).unionByName(
+        record_rows(cut_at(CR_RECORD_DELIMITER).where(by_cr), path))
 
 
 def read_fasta_record_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,8 @@ from seqforge.operators.records import annotate_headers, file_version, to_protei
 from seqforge.plans.bulk_load import FILE_REJECTS_SCHEMA
 from seqforge.sinks.commits import BATCH, BatchTable, path_exists
 from seqforge.sinks.table import ProteinTable
-from seqforge.sources.fasta_text import RECORD_DELIMITER, qualified_uri, record_rows, relative_path
+from seqforge.sources.fasta_text import (RECORD_DELIMITER, qualified_uri, read_fasta_records, record_rows,
+                                         relative_path)
 
 
 def first_listings(manifest: DataFrame) -> DataFrame:
@@ -90,9 +91,8 @@ class FastaFolderIngest:
         # Spark takes the files to read as a list of names.
         files = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(r.file)) for r in due.collect()]
         if files:
-            text = self.table.spark.read.option("lineSep", RECORD_DELIMITER).text(files).select("value", "_metadata")
             late_batch = F.concat(F.lit(LATE_BATCH), F.md5("path"))
-            loaded = record_rows(text, self.path)
+            loaded = read_fasta_records(self.table.spark, files, path=self.path)
             self._load(loaded, listings, late_batch)
             self.unlisted.write(loaded.select("path", F.col("part").alias("file")).distinct()
                                 .withColumn(BATCH, late_batch))

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from seqforge.operators import fasta
-from seqforge.sources.fasta_text import read_fasta_records
+from seqforge.sources.fasta_text import large_cr_files, read_fasta_records
 from tests.test_fasta_scan import CASES
 
 
@@ -42,6 +42,31 @@ def test_cases(spark, folder, split):
     assert {n for n, (c, _, _) in CASES.items() if c} == files
 
 
+def test_large_cr_file_is_read_in_splits(spark, scratch_dir):
+    """Three copies of made-up records that differ in their line ends only; one folder has a name to be escaped."""
+    lines = [line for i in range(400) for line in (f">sp|P{i}|x", "MKTAYIAK" * (i % 5), "GG")]
+    for name, eol in {"lf": "\n", "crlf": "\r\n", "cr": "\r"}.items():
+        os.makedirs(f"{scratch_dir}/cr files+/{name}")
+        with open(f"{scratch_dir}/cr files+/{name}/a%b.fa", "w", newline="") as f:
+            f.write(eol.join(lines) + eol)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+    try:
+        root = f"{scratch_dir}/cr files+"
+        assert [f.split("/")[-2] for f in large_cr_files(spark, root, recursive=True)] == ["cr"]
+        rows = read_fasta_records(spark, root, recursive=True)
+        found = {}
+        for r in fasta.scan_record_rows(rows).records.collect():
+            found.setdefault(r.path.split("/")[-2], set()).add((r.record_no, r.description, r.amino))
+        splits = rows.where("path like '%/cr/%'").select("split_start").distinct().count()
+        longest = rows.selectExpr("max(length(value))").first()[0]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(found["lf"]) == 400 and found["cr"] == found["lf"] == found["crlf"]
+    assert splits > 5 and longest < 100
+
+
 # The line reader cannot see whether a file's last line ends with a line break,
 # so it drops a final '>' line either way.
 LINE_READER_UNDECIDABLE = {"final_marker_with_newline", "bom_marker_newline"}

@@ -1,6 +1,7 @@
 """Lags and missed messages of a logged ingest, and changes between file deliveries."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -27,14 +28,29 @@ def test_long_ranges_unfold_in_steps(spark):
     assert tuple(row) == (200_000, 200_000, 10, 200_009)
 
 
+def test_stretches_hold_exactly_the_offsets_read(spark):
+    chance = random.Random(4)
+    ranges = [(b, "t", chance.randrange(2), start, start + chance.choice([0, 1, 7, 900, 140_000]))
+              for b, start in enumerate(chance.choices(range(0, 600_000, 50), k=40))] + [(99, "t", 1, 900_000, 900_005)] * 2
+    log = spark.createDataFrame(ranges, "batch_id long, topic string, partition long, from_offset long, until_offset long")
+    edges = {o + d for r in ranges for o in r[3:] for d in (-1, 0, 1)} | {k * 65_536 + d for k in range(14) for d in (-1, 0)}
+    places = [(t, p, o) for t in "tu" for p in (0, 1) for o in sorted(edges) if o >= 0]
+    messages = spark.createDataFrame(places, "topic string, partition int, offset long")
+    read = offset_reports.stretches_read(log)
+    expected = {(t, p, o) for t, p, o in places if any(t == r[1] and p == r[2] and r[3] <= o < r[4] for r in ranges)}
+    assert {tuple(r) for r in offset_reports.messages_read(messages, read).collect()} == expected
+    missed = [tuple(r) for r in offset_reports.messages_read(messages, read, read=False).collect()]
+    assert len(missed) == len(places) - len(expected) and not expected & set(missed)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_backfilled_table_equals_an_ingest_without_gaps(spark, scratch_dir, sf):
     base = sf_dir(sf)
     messages = tables.messages(spark, base)
-    read = offset_reports.offsets_read(tables.offset_log(spark, base)).select(offset_reports.POSITION)
+    read = offset_reports.stretches_read(tables.offset_log(spark, base))
     target = IngestTables(spark, scratch_dir + "/ingest")
     ingest = target.ingest()
-    ingest.process(messages.join(read, offset_reports.POSITION, "left_semi"), 0, "logged")
+    ingest.process(offset_reports.messages_read(messages, read), 0, "logged")
     before = {tuple(r[c] for c in KEY_COLUMNS) for r in target.table.read().collect()}
     offset_reports.backfill(ingest, messages, read)
     whole = norm_rows(message_reports.keyed_upsert(spark, base).collect())
