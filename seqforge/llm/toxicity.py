@@ -2,14 +2,17 @@
 
 Labelled documents first give each word form and word beginning an evidence: the
 lower bound of its log-odds to occur in toxic rather than in clean documents.
-Words with evidence in toxic documents are the labelled tokens on which the
-field learns how far to trust evidence and how toxic words follow each other.
+The labelled tokens come from the same documents, in two halves: a word of a toxic
+document is toxic if its own half has evidence for it, while the field sees the
+evidence of the other half. So it learns how far evidence holds for texts that
+didn't give it, and how toxic words follow each other.
 Forward-backward marginals then give the offending spans and, taken together,
 a document's score, to which repeated weak words add up.  Scoring is a projection: nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -25,8 +28,6 @@ from seqforge.llm.fingerprint import with_sketch
 from seqforge.llm.text import read_table, utf8
 
 SAMPLE_ROWS = 20_000
-LEXICON_SIZE = 20_000
-WINDOWS = 1_000
 REACH = 16  # tokens on either side of an evident word whose marginals it can change
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -62,7 +63,7 @@ class ToxicityModel:
     @cached_property
     def neutral(self) -> float:
         """The marginal of a word without evidence far from any with evidence."""
-        return float(marginals(np.zeros((1, 4 * REACH + 1)), self.weights)[0, 2 * REACH])
+        return float(marginals(np.zeros(4 * REACH + 1), self.weights)[2 * REACH])
 
     def tag(self, words: list[bytes]) -> tuple[float, list[int]]:
         """The text's score, and the positions of its toxic words.
@@ -71,89 +72,117 @@ class ToxicityModel:
         without evidence: such texts, and empty ones, score 0.
         """
         evidence = list(map(self.of_word.__getitem__, words))
-        if not any(evidence):
-            return 0.0, []
-        found = np.array(evidence)
-        near = np.zeros(len(found) + 1, "i8")
-        at = np.flatnonzero(found)
-        np.add.at(near, np.maximum(at - REACH, 0), 1)
-        np.add.at(near, np.minimum(at + REACH + 1, len(found)), -1)
-        inside = np.flatnonzero(np.cumsum(near[:-1]) > 0)
+        at = [i for i, e in enumerate(evidence) if e]
         clean, toxic = 0.0, []
-        for run in np.split(inside, np.flatnonzero(np.diff(inside) > 1) + 1):
-            chance = marginals(found[run][None], self.weights)[0]
-            clean += float(np.log1p(-np.minimum(chance, 1 - 1e-12)).sum()) - len(run) * np.log1p(-self.neutral)
-            toxic += run[chance >= 0.5].tolist()
-        return float(min(1.0, max(0.0, 1 - np.exp(clean)))), toxic
-
-
-def _messages(evidence: np.ndarray, weights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Normalised forward and backward messages, and the potentials between neighbours."""
-    bias, trust, enter, leave, stay = weights
-    toxic = np.exp(np.clip(bias + trust * evidence, -40, 40))
-    step = np.exp(np.array([[0.0, enter], [leave, stay]]))
-    rows, length = evidence.shape
-    ahead, behind = np.ones((length, rows, 2)), np.ones((length, rows, 2))
-    local = np.stack([np.ones_like(toxic), toxic], -1).transpose(1, 0, 2)
-    for t in range(length):
-        ahead[t] = local[t] * (ahead[t - 1] @ step if t else 1)
-        ahead[t] /= ahead[t].sum(-1, keepdims=True)
-    for t in range(length - 2, -1, -1):
-        behind[t] = (behind[t + 1] * local[t + 1]) @ step.T
-        behind[t] /= behind[t].sum(-1, keepdims=True)
-    return ahead, behind, local
+        for start, end in surroundings(at, len(evidence)):
+            chance = marginals(np.array(evidence[start:end]), self.weights)
+            clean += float(np.log1p(-np.minimum(chance, 1 - 1e-12)).sum()) - (end - start) * math.log1p(-self.neutral)
+            toxic += (start + np.flatnonzero(chance >= 0.5)).tolist()
+        return min(1.0, max(0.0, 1 - math.exp(clean))), toxic
+
+
+def surroundings(at: list[int], length: int) -> list[tuple[int, int]]:
+    """The stretches of a text within ``REACH`` words of the positions ``at``."""
+    found: list[tuple[int, int]] = []
+    for i in at:
+        start, end = max(0, i - REACH), min(length, i + REACH + 1)
+        if found and start <= found[-1][1]:
+            start = found.pop()[0]
+        found.append((start, end))
+    return found
+
+
+def _potentials(evidence: np.ndarray, weights) -> np.ndarray:
+    return np.exp(np.clip(weights[0] + weights[1] * evidence, -40, 40))
+
+
+def _messages(potentials: list, weights) -> tuple[list, list]:
+    """Each token's odds to be toxic by the tokens up to it, and by those after it.
+
+    A token's item is a number or, for several texts at once, an array.
+    """
+    enter, leave, stay = map(math.exp, weights[2:])
+    ahead, behind = [potentials[0]], [potentials[-1] * 0 + 1]
+    for own in potentials[1:]:
+        ahead.append(own * (enter + stay * ahead[-1]) / (1 + leave * ahead[-1]))
+    for own in potentials[:0:-1]:
+        after = own * behind[-1]
+        behind.append((leave + stay * after) / (1 + enter * after))
+    return ahead, behind[::-1]
 
 
 def marginals(evidence: np.ndarray, weights) -> np.ndarray:
-    """The chance of each token to be toxic; one sequence per row of ``evidence``."""
-    ahead, behind, _ = _messages(evidence, weights)
-    both = ahead * behind
-    return (both[..., 1] / both.sum(-1)).T
+    """The chance of each token of a text to be toxic."""
+    ahead, behind = map(np.array, _messages(_potentials(evidence, weights).tolist(), weights))
+    return ahead * behind / (1 + ahead * behind)
+
 
+def fit_field(evidence: np.ndarray, toxic: np.ndarray, times: np.ndarray, steps: int = 200,
+              decay: float = 1e-3) -> tuple[float, ...]:
+    """Weights that make the 0/1 tags ``toxic`` likeliest given ``evidence``.
 
-def fit_field(evidence: np.ndarray, toxic: np.ndarray, steps: int = 200, decay: float = 1e-3) -> tuple[float, ...]:
-    """Weights that make the 0/1 tags ``toxic`` likeliest given ``evidence``, one window per row."""
+    Each column is a window of a text, which occurs ``times`` times.
+    """
     weights, drift, swing = np.array([-4.0, 1.0, 0.0, 0.0, 0.0]), np.zeros(5), np.zeros(5)
-    before, after = toxic[:, :-1], toxic[:, 1:]
-    seen = np.array([toxic.sum(), (toxic * evidence).sum(), ((1 - before) * after).sum(),
-                     (before * (1 - after)).sum(), (before * after).sum()])
+    before, after = toxic[:-1], toxic[1:]
+    evident = max(1, times[evidence.any(axis=0)].sum())
+
+    def totals(*counts: np.ndarray) -> np.ndarray:
+        return np.array([(c @ times).sum() for c in counts])
+
+    seen = totals(toxic, toxic * evidence, (1 - before) * after, before * (1 - after), before * after)
     for k in range(1, steps + 1):
-        ahead, behind, local = _messages(evidence, weights)
-        both = ahead * behind
-        chance = (both[..., 1] / both.sum(-1)).T
-        step = np.exp(np.array([[0.0, weights[2]], [weights[3], weights[4]]]))
-        pairs = ahead[:-1, :, :, None] * step * (behind[1:] * local[1:])[:, :, None, :]
-        pairs = (pairs / pairs.sum((-1, -2), keepdims=True)).sum((0, 1))
-        expected = np.array([chance.sum(), (chance * evidence).sum(), pairs[0, 1], pairs[1, 0], pairs[1, 1]])
-        slope = (seen - expected) / len(evidence) - decay * weights
+        own = _potentials(evidence, weights)
+        ahead, behind = map(np.array, _messages(list(own), weights))
+        chance = ahead * behind / (1 + ahead * behind)
+        enter, leave, stay = np.exp(weights[2:])
+        left, entered = leave * ahead[:-1], enter * own[1:] * behind[1:]
+        stayed = stay * ahead[:-1] * own[1:] * behind[1:]
+        every = 1 + left + entered + stayed
+        slope = (seen - totals(chance, chance * evidence, entered / every, left / every, stayed / every)) / evident
+        slope -= decay * weights
         drift, swing = 0.9 * drift + 0.1 * slope, 0.99 * swing + 0.01 * slope ** 2
         weights = weights + 0.1 * (drift / (1 - 0.9 ** k)) / (np.sqrt(swing / (1 - 0.99 ** k)) + 1e-8)
     return tuple(float(w) for w in weights)
 
 
-def fit_evidence(examples: DataFrame, size: int = LEXICON_SIZE, least: float = 1.0) -> dict[bytes, float]:
-    """The ``size`` features with the most evidence, at least ``least``, in ``examples(text binary, toxic)``.
+def fit_evidence(examples: DataFrame, least: float = 1.0) -> list[dict[bytes, float]]:
+    """Features with an evidence of at least ``least`` in ``examples(text binary, toxic, half)``:
+    in half 0, in half 1, and in all.
 
     Rates are compared, not counts, so toxic words that clean texts hold now and
     then stay. The beginning of a toxic word is often that of harmless ones too:
     it is left out if a longer beginning has more evidence.
     """
+    kinds = [(half, toxic) for half in (0, 1) for toxic in (0, 1)]
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = {0: Counter(), 1: Counter()}
+        found = {kind: Counter() for kind in kinds}
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                found[toxic].update({f for word in set(text.lower().split()) for f in token_features(word)})
-        both = list(found[0].keys() | found[1].keys())
-        yield pd.DataFrame({"feature": both, "clean": [found[0][f] for f in both], "toxic": [found[1][f] for f in both]})
-
-    totals = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    clean, toxic = F.col("clean") + 0.5, F.col("toxic") + 0.5
-    odds = F.log(toxic / (totals.get(1, 0) + 1)) - F.log(clean / (totals.get(0, 0) + 1))
-    rows = (examples.mapInPandas(count, "feature binary, clean long, toxic long")
-            .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .select("feature", (odds - 1.64 * F.sqrt(1 / toxic + 1 / clean)).alias("evidence"))
-            .where(F.col("evidence") >= least).orderBy(F.desc("evidence"), "feature").limit(size).collect())
-    evidence = {bytes(r.feature): r.evidence for r in rows}
+            for text, toxic, half in zip(batch["text"], batch["toxic"], batch["half"]):
+                found[half, toxic].update({f for word in set(text.lower().split()) for f in token_features(word)})
+        features = list(set().union(*found.values()))
+        yield pd.DataFrame({"feature": features} | {f"n{h}{t}": [found[h, t][f] for f in features] for h, t in kinds})
+
+    texts = {(r["half"], r["toxic"]): r["count"] for r in examples.groupBy("half", "toxic").count().collect()}
+
+    def evidence(halves: tuple[int, ...]) -> Column:
+        # Of all texts the mean half counts, so that the field finds the scale it knows.
+        clean, toxic = (sum(F.col(f"n{h}{t}") for h in halves) / len(halves) + 0.5 for t in (0, 1))
+        n_clean, n_toxic = (sum(texts.get((h, t), 0) for h in halves) / len(halves) + 1 for t in (0, 1))
+        bound = F.log(toxic / n_toxic) - F.log(clean / n_clean) - 1.64 * F.sqrt(1 / toxic + 1 / clean)
+        return F.when(bound >= least, bound)
+
+    names = [f"n{h}{t}" for h, t in kinds]
+    rows = (examples.mapInPandas(count, "feature binary, " + ", ".join(f"{n} long" for n in names))
+            .groupBy("feature").agg(*(F.sum(n).alias(n) for n in names))
+            .select("feature", *(evidence(halves).alias(f"e{i}") for i, halves in enumerate([(0,), (1,), (0, 1)])))
+            .where("coalesce(e0, e1, e2) IS NOT NULL").collect())
+    return [_longest({bytes(r.feature): r[f"e{i}"] for r in rows if r[f"e{i}"] is not None}) for i in range(3)]
+
+
+def _longest(evidence: dict[bytes, float]) -> dict[bytes, float]:
+    """``evidence`` without word beginnings of which a longer one has more."""
     longer: dict[bytes, float] = {}
     for feature, found in evidence.items():
         for end in range(5, len(feature) if feature.startswith(b"^") else 0):
@@ -161,6 +190,41 @@ def fit_evidence(examples: DataFrame, size: int = LEXICON_SIZE, least: float = 1
     return {f: e for f, e in evidence.items() if e >= longer.get(f, 0.0)}
 
 
+def tagged_windows(examples: DataFrame, halves: list[dict[bytes, float]]) -> DataFrame:
+    """Every word of ``examples`` in windows of ``2 * REACH``: ``evidence`` and ``tags`` as
+    32-bit numbers, and how many ``times`` the window occurs.
+
+    A window begins up to ``REACH`` words before a word with evidence or a tag, so
+    that many are equal; all words between them count as windows without either.
+    """
+    width = 2 * REACH
+    models = [ToxicityModel(half, ()) for half in halves]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, quiet = Counter(), 0
+        for batch in batches:
+            for text, toxic, half in zip(batch["text"], batch["toxic"], batch["half"]):
+                words = text.lower().split()
+                found = np.fromiter(map(models[1 - half].of_word.__getitem__, words), "f4", len(words))
+                tags = np.zeros(len(words), "f4")
+                if toxic:
+                    tags[:] = np.fromiter(map(models[half].of_word.__getitem__, words), "f4", len(words)) > 0
+                end = 0
+                for i in np.flatnonzero((found > 0) | (tags > 0)).tolist():
+                    if i >= end:
+                        start = max(end, i - REACH)
+                        quiet += start - end
+                        end = start + width
+                        beyond = max(0, end - len(words))
+                        seen[tuple(np.pad(part[start:end], (0, beyond)).tobytes() for part in (found, tags))] += 1
+                quiet += max(0, len(words) - end)
+        seen[bytes(4 * width), bytes(4 * width)] += quiet / width
+        yield pd.DataFrame([(*window, float(n)) for window, n in seen.items()], columns=["evidence", "tags", "times"])
+
+    return (examples.mapInPandas(cut, "evidence binary, tags binary, times double")
+            .groupBy("evidence", "tags").agg(F.sum("times").alias("times")))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of doc_id.
 
@@ -171,30 +235,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     chosen = (labels.select("doc_id", "toxic").dropna()
               .orderBy(F.xxhash64("doc_id", F.lit(9)), "doc_id", "toxic").limit(sample_rows))
     picked = with_sketch(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "text", "sketch")
-    examples = (picked.groupBy(F.get("sketch", F.lit(0)).alias("key")).agg(F.min_by(F.struct(utf8(F.col("text")).alias("text"), F.col("toxic").cast("int").alias("toxic")),
-                                             F.struct("doc_id", "toxic")).alias("row"))
-                .select("row.*").persist())
-    evidence = fit_evidence(examples)
-    untrained = ToxicityModel(evidence, (-4.0, 1.0, 0.0, 0.0, 0.0))
-    width = 2 * REACH
-
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Around the first evident word, or from the start of a text without one."""
-        for batch in batches:
-            rows = []
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                found = list(map(untrained.of_word.__getitem__, text.lower().split()))
-                first = next((i for i, e in enumerate(found) if e), 0)
-                part = found[max(0, first - REACH):][:width]
-                rows.append((part + [0.0] * (width - len(part)), [int(toxic and e > 0) for e in part] + [0] * (width - len(part))))
-            yield pd.DataFrame(rows, columns=["evidence", "tags"])
-
-    seen = (examples.mapInPandas(windows, "evidence array<double>, tags array<int>")
-            .orderBy(F.xxhash64("evidence", "tags")).limit(WINDOWS).collect())
+    example = F.struct(utf8(F.col("text")).alias("text"), F.col("toxic").cast("int").alias("toxic"),
+                       F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half"))
+    examples = (picked.groupBy(F.get("sketch", F.lit(0)).alias("key"))
+                .agg(F.min_by(example, F.struct("doc_id", "toxic")).alias("row")).select("row.*").persist())
+    *halves, evidence = fit_evidence(examples)
+    windows = tagged_windows(examples, halves).orderBy("evidence", "tags").collect()
     examples.unpersist()
     if not evidence:
-        return untrained
-    return ToxicityModel(evidence, fit_field(np.array([r.evidence for r in seen]), np.array([r.tags for r in seen], float)))
+        return ToxicityModel({}, (-4.0, 1.0, 0.0, 0.0, 0.0))
+    seen, tags = (np.array([np.frombuffer(w[part], "f4") for w in windows], float).T for part in ("evidence", "tags"))
+    return ToxicityModel(evidence, fit_field(seen, tags, np.array([w.times for w in windows])))
 
 
 def tagged(text: Column, model: ToxicityModel) -> Column:

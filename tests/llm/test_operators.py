@@ -320,6 +320,40 @@ def test_toxic_words_that_clean_texts_hold_too_are_evidence(spark):
     assert all(model.tag(texts[i].encode().split())[0] < 0.5 for i in range(400, 500) if i % 10 > 1)
 
 
+def test_toxic_chances_equal_the_sum_over_all_taggings():
+    evidence, weights = np.array([0.0, 1.5, 0.0, 2.5, 0.7, 0.0]), (-2.0, 1.3, -0.4, 0.3, 0.9)
+    moves = {(0, 0): 0.0, (0, 1): weights[2], (1, 0): weights[3], (1, 1): weights[4]}
+    total, toxic = 0.0, np.zeros(len(evidence))
+    for tags in itertools.product((0, 1), repeat=len(evidence)):
+        fit = sum(t * (weights[0] + weights[1] * e) for t, e in zip(tags, evidence)) + sum(map(moves.get, zip(tags, tags[1:])))
+        total += math.exp(fit)
+        toxic += math.exp(fit) * np.array(tags)
+    assert np.allclose(toxicity.marginals(evidence, weights), toxic / total)
+
+
+def test_field_learns_the_weights_that_drew_its_tags():
+    """Tags drawn from known chances: words with evidence are toxic three times in four, others never."""
+    draw = np.random.default_rng(3)
+    evidence = (draw.random((8, 4000)) < 0.3).astype(float)
+    tags = evidence * (draw.random(evidence.shape) < 0.75)
+    weights = toxicity.fit_field(evidence, tags, np.ones(4000), steps=600)
+    chances = np.array([toxicity.marginals(column, weights) for column in evidence.T]).T
+    assert abs(chances[evidence == 1].mean() - 0.75) < 0.03 and chances[evidence == 0].max() < 0.05
+    assert np.allclose(toxicity.fit_field(evidence, tags, np.full(4000, 7.0), steps=600), weights)
+
+
+def test_every_word_is_in_one_training_window(spark):
+    """Made-up words: "grub" is evident in both halves, "vex" in the other half only."""
+    texts = ["a " * 70 + "grub " + "b " * 5, "grub vex " * 30, "", "c " * 64, "a vex"]
+    examples = spark.createDataFrame([(t.encode(), int(i < 2), 0) for i, t in enumerate(texts)], "text binary, toxic int, half int")
+    rows = toxicity.tagged_windows(examples, [{b"=grub": 2.0}, {b"=grub": 3.0, b"=vex": 1.0}]).collect()
+    found = {(np.frombuffer(r.evidence, "f4").tobytes(), np.frombuffer(r.tags, "f4").tobytes()): r.times for r in rows}
+    assert len(found) == len(rows)
+    evident = sum(r.times * np.count_nonzero(np.frombuffer(r.evidence, "f4")) for r in rows)
+    tagged = sum(r.times * np.count_nonzero(np.frombuffer(r.tags, "f4")) for r in rows)
+    assert (evident, tagged) == (1 + 60 + 1, 1 + 30)
+
+
 def test_urls_are_judged_by_rule_then_template(spark):
     urls = ([f"http://Shop.example/cart/{i}?x" for i in range(80)] + [f"http://shop.example/item/{i}" for i in range(80)]
             + [None, "no scheme", "http://bad.example/x", "http://a.bad.example/ok/1", "http://notbad.example/x"])
