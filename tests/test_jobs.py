@@ -77,6 +77,20 @@ def test_stream_ingest_equals_batch_upsert(spark):
     assert_same(got, message_reports.keyed_upsert(spark, base).collect(), PROTEIN)
 
 
+def test_streams_read_a_message_table_of_several_files(spark, scratch_dir):
+    odd = sf_dir("odd")
+    tables.messages(spark, odd).repartition(3).write.parquet(os.path.join(scratch_dir, "messages.parquet"))
+    for stream in (jobs.topic_console_preview, jobs.stream_ingest):
+        got = stream(spark, scratch_dir)
+        assert got.count() > 0
+        assert_same(got, stream(spark, odd).collect())
+
+
+def test_preview_of_a_message_table_without_rows(spark, scratch_dir):
+    tables.messages(spark, sf_dir("odd")).limit(0).write.parquet(os.path.join(scratch_dir, "messages.parquet"))
+    assert jobs.topic_console_preview(spark, scratch_dir).collect() == []
+
+
 def test_compaction_leaves_source_and_equals_ingest(spark, scratch_dir):
     base = sf_dir("odd")
     src = jobs.ingest_topic(spark, jobs.messages_source(base), os.path.join(scratch_dir, "stream")).table
