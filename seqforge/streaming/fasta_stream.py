@@ -117,17 +117,22 @@ class FastaFolderIngest:
 def start_fasta_folder_ingest(spark: SparkSession, landing: str, read_manifest: Callable[[], DataFrame],
                               table: ProteinTable, rejects: BatchTable, checkpoint: str,
                               max_files_per_trigger: int | None = None, available_now: bool = False,
-                              trigger: str | None = "2 seconds", path: Column | None = None) -> StreamingQuery:
+                              trigger: str | None = "2 seconds", path: Column | None = None,
+                              max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start ingesting FASTA files that land (in any subfolder) under ``landing``.
 
     ``read_manifest`` returns the manifest as it is now.  ``path`` gives the name
     a file has in the manifest; by default that is its path below ``landing``.
+    Every micro-batch writes to all tables, so where many small files land, limit
+    it by ``max_bytes_per_trigger`` rather than by their number.
     """
     table.create()
     rejects.create()
     reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", RECORD_DELIMITER)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     stream = reader.text(landing).select("value", "_metadata")
     if path is None:
         path = relative_path(qualified_uri(spark, landing))
