@@ -258,7 +258,8 @@ def scan_record_rows(rows: DataFrame) -> FastaScan:
     per-split summary of one row per split; only splits holding a CR-only file (several
     records in one row) need a running count, over those rows alone.
     """
-    joined = rows.join(_split_summary(rows), ["path", "part", "split_start"])
+    # One small row per split; sent to the records, so that these stay where they were read.
+    joined = rows.join(F.broadcast(_split_summary(rows)), ["path", "part", "split_start"])
     row_index = F.col("pos") - F.col("first_pos")
     file_first = F.col("first_split") & (row_index == 0)
     file_last = F.col("last_split") & (F.col("pos") == F.col("last_pos"))
