@@ -212,7 +212,7 @@ def topic_console_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     preview = ConsolePreview(f"{workspace}/preview")
     preview.start(read_envelope_files(spark, messages_source(base_dir)), f"{workspace}/_checkpoint",
                   available_now=True).awaitTermination()
-    return spark.read.schema(PREVIEW_SCHEMA).parquet(preview.sink)
+    return spark.read.schema(PREVIEW_SCHEMA).parquet(preview.sink).drop("epoch")
 
 
 def cassandra_export(spark: SparkSession, base_dir: str, keyspace: str = "proteins",

@@ -84,6 +84,7 @@ def test_streams_read_a_message_table_of_several_files(spark, scratch_dir):
         got = stream(spark, scratch_dir)
         assert got.count() > 0
         assert_same(got, stream(spark, odd).collect())
+    assert jobs.topic_console_preview(spark, odd).columns == ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
 def test_preview_of_a_message_table_without_rows(spark, scratch_dir):
