@@ -90,6 +90,22 @@ def test_folder_stream_restart(spark, scratch_dir):
     assert got == [("file", "a/two.fasta", "text_before_header"), ("record", "b/three.fa", "malformed_header")]
 
 
+def test_small_files_share_a_micro_batch(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for n in range(20):
+        with open(os.path.join(landing, f"{n}.fasta"), "w") as f:
+            f.write(f">sp|P{n}|made up\nMKV\n")
+    listed = [(f"{n}.fasta", 1, dt.datetime(2026, 1, 1)) for n in range(20)]
+    table = ProteinTable(spark, os.path.join(scratch_dir, "proteins"))
+    start_fasta_folder_ingest(
+        spark, landing, lambda: spark.createDataFrame(listed, "path string, load_id long, submitted_at timestamp"),
+        table, rejects_table(spark, os.path.join(scratch_dir, "rejects")), os.path.join(scratch_dir, "_checkpoint"),
+        available_now=True, max_bytes_per_trigger=1 << 20).awaitTermination()
+    assert table.read().count() == 20
+    assert len({folder["batch"] for folder in table.batches.folders()}) == 1
+
+
 def test_files_that_land_before_their_listing(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     t0 = dt.datetime(2026, 1, 1)
