@@ -92,3 +92,13 @@ def test_cases_line_reader(spark, folder):
         got = sorted(records.get(name, []))
         assert [(d, a) for _, d, a in got] == expected, (name, got)
         assert ([rejected[name]] if name in rejected else []) == [t for _, t in expected_rejects], name
+
+
+def test_records_stay_where_they_are_read(spark, folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = fasta.scan_record_rows(read_fasta_records(spark, folder, recursive=True)).records
+        plan = records._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
