@@ -5,8 +5,8 @@ One run loads every pending load of the manifest in a single distributed job:
 1. listings (path, load_id, submitted_at) of the loads to do: those without a
    completion report, or whose listings or present files have changed since;
 2. the lines of their files are assembled into numbered record pieces (see
-   ``operators.fasta``), which are checkpointed to shared storage; this cuts
-   the lineage, so the table, rejects and report steps and any task retry
+   ``operators.fasta``), which are written to shared storage, compressed;
+   this cuts the lineage, so the table, rejects and report steps and any task retry
    start from the pieces and never rescan or reshuffle the lines;
 3. records join their listings (a path listed twice is loaded twice, each
    listing giving its own version ``(submitted_at, path, record_no)``);
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from seqforge.functions.derived import DEFAULT_BUCKETS
 from seqforge.operators import fasta as fasta_ops
 from seqforge.operators.records import annotate_headers, file_version, to_protein_rows
+from seqforge.session import staged
 from seqforge.sinks.commits import BATCH, BatchTable
 from seqforge.sinks.table import ProteinTable
 
@@ -147,13 +148,13 @@ def bulk_load(spark: SparkSession, lines: DataFrame | None, manifest: DataFrame,
     paths = pending.select("path").distinct()
     if record_rows is None:
         chunked = fasta_ops.chunk_line_table(lines.join(paths, "path", "left_semi"), chunk_lines)
-        scan = fasta_ops.finish(fasta_ops.place(chunked).checkpoint(eager=True))
+        scan = fasta_ops.finish(staged(fasta_ops.place(chunked), "placed-pieces", "zstd"))
         records = annotate_headers(scan.records)
         file_rejects = scan.rejects
         present = scan.files
     else:
-        scan = fasta_ops.scan_record_rows(record_rows.join(paths, "path", "left_semi"))
-        records = annotate_headers(scan.records).checkpoint(eager=True)
+        scan = fasta_ops.scan_record_rows(record_rows.join(F.broadcast(paths), "path", "left_semi"))
+        records = staged(annotate_headers(scan.records), "records", "zstd")
         file_rejects = scan.rejects.checkpoint(eager=True)
         present = scan.files.checkpoint(eager=True)
 
