@@ -5,7 +5,7 @@ import random
 import duckdb
 import pytest
 
-from seqforge.operators.similar import ALL_PAIRS_SQL, find_similar
+from seqforge.operators.similar import ALL_PAIRS_SQL, find_similar, searched_pieces, stored_pieces
 from seqforge.plans import jobs
 from tests.conftest import assert_same, norm_rows, sf_dir
 
@@ -47,3 +47,11 @@ def test_exact_matches_have_no_edits(spark):
     found = {(r.request_id, r.db, r.accession) for r in similar if r.edits == 0}
     assert {(r.request_id, r.db, r.accession) for r in exact} - found == set() or len(exact) == 0
     assert len(norm_rows(similar)) == len(set(norm_rows(similar)))
+
+
+def test_search_moves_pieces_as_numbers(spark):
+    sequences = spark.createDataFrame([(1, "ACDEFGHIKLMNPQRSTVWY" * 20)], "target long, sequence string")
+    stored = stored_pieces(sequences)
+    searched = searched_pieces(sequences.withColumnRenamed("target", "query"))
+    assert {t for side in (stored, searched) for _, t in side.dtypes} == {"bigint", "int"}
+    assert stored.join(searched, "piece").where("place = q_place").count() == stored.count() == 45
