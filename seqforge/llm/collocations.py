@@ -9,13 +9,14 @@ before the overlap it starts, so none counts twice.
 A phrase can only be frequent if its parts are.  Each pass over the distinct
 chunks therefore leaves out phrases with a rare part, which it knows from a
 filter of fixed size.  The filter may let a rare one pass, which then is counted
-for nothing, but never holds back a frequent one.
+for nothing, but never holds back a frequent one.  While they are counted, phrases
+are rows of 64-bit word hashes; only frequent ones are spelled out again.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
@@ -40,7 +41,7 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > _HELD_ROWS:
             self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
+        found = self[word] = xxhash.xxh64_intdigest(word, 42)  # Spark's xxhash64
         return found
 
 
@@ -48,25 +49,32 @@ def distinct_chunks(docs: DataFrame) -> DataFrame:
     """``lang, chunk, starts, held``: each distinct chunk of ``docs(lang, text)``, and how often it occurs.
 
     Phrases of a chunk start at its first ``starts`` words; the others belong to the next chunk.
+    Rows with 0 ``starts`` are single words, with their number in all texts.
     """
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, held = _WordHashes(), defaultdict(int)
+        hashes, held, single = _WordHashes(), defaultdict(int), defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
+                counts = single[lang]
                 for piece in _STOPS.split(text.lower()):
                     words = piece.split()
+                    counts.update(words)
                     cuts = [at for at, word in enumerate(words) if at and hashes[word] % CHUNK_WORDS == 0]
                     for begin, end in zip([0, *cuts], [*cuts, len(words)]):
                         if end > begin:
                             held[lang, b" ".join(words[begin:end + LONGEST - 1]), end - begin] += 1
-                if len(held) > _HELD_ROWS:
-                    yield rows(held)
+                if len(held) + len(counts) > _HELD_ROWS:
+                    yield from rows(held, single)
                     held.clear()
-        yield rows(held)
+                    single.clear()
+        yield from rows(held, single)
 
-    def rows(held: dict) -> pd.DataFrame:
+    def rows(held: dict, single: dict) -> Iterator[pd.DataFrame]:
         frame = pd.DataFrame(held.keys(), columns=["lang", "chunk", "starts"])
-        return frame.assign(held=np.fromiter(held.values(), "i8", len(held)))
+        yield frame.assign(held=np.fromiter(held.values(), "i8", len(held)))
+        for lang, counts in single.items():
+            yield pd.DataFrame({"lang": lang, "chunk": list(counts), "starts": 0,
+                                "held": np.fromiter(counts.values(), "i8", len(counts))})
 
     found = (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), utf8(F.col("text")).alias("text"))
              .mapInPandas(parse, "lang string, chunk binary, starts long, held long"))
@@ -100,53 +108,71 @@ def frequent_filter(phrases: DataFrame, words: int) -> np.ndarray:
     return found.view("u1")
 
 
-def phrase_counts(chunks: DataFrame, sizes: tuple[int, ...], at_least: int, parts: int = 0,
-                  bits: np.ndarray | None = None) -> DataFrame:
+def phrase_counts(chunks: DataFrame, words: DataFrame, sizes: tuple[int, ...], at_least: int, parts: int,
+                  bits: np.ndarray) -> DataFrame:
     """``lang, phrase, f``: phrases of ``sizes`` words that occur ``at_least`` times in distinct ``chunks``.
 
-    With ``bits``, only those whose runs of ``parts`` words are all in that filter are counted.
+    Only those whose runs of ``parts`` words are all in the filter ``bits`` are
+    counted.  ``words(lang, phrase)`` has all words of frequent phrases.
     """
+    places = [f"w{n}" for n in range(max(sizes))]
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, found = _WordHashes(), defaultdict(lambda: defaultdict(int))
+        known, waiting, held = _WordHashes(), [], 0
         for batch in batches:
-            split = [chunk.split(b" ") for chunk in batch["chunk"]]
-            if bits is None:
-                for lang, words, starts, held in zip(batch["lang"], split, batch["starts"], batch["held"]):
-                    counts = found[lang]
-                    for word in words[:starts]:
-                        counts[word] += held
-            else:
-                count_passing(batch, split, known, found)
-            if sum(map(len, found.values())) > _HELD_ROWS:
-                yield from rows(found)
-                found.clear()
-        yield from rows(found)
-
-    def count_passing(batch: pd.DataFrame, split: list[list[bytes]], known: _WordHashes, found: dict) -> None:
-        words, lengths = list(chain.from_iterable(split)), np.fromiter(map(len, split), "i8", len(split))
-        if len(words) <= parts:
+            waiting += passing(batch, known)
+            held = sum(map(len, waiting)) if len(waiting) % 16 == 0 else held
+            if held > _HELD_ROWS:
+                yield summed(np.concatenate(waiting))
+                waiting, held = [], 0
+        if waiting:
+            yield summed(np.concatenate(waiting))
+
+    def passing(batch: pd.DataFrame, known: _WordHashes) -> Iterator[np.ndarray]:
+        """Rows of a language's hash, the hashes of a phrase's words (0 after the last) and its frequency."""
+        split = [chunk.split(b" ") for chunk in batch["chunk"]]
+        lengths = np.fromiter(map(len, split), "i8", len(split))
+        total = int(lengths.sum())
+        if total <= parts:
             return
-        place = np.arange(len(words))
-        ends = np.cumsum(lengths)
+        hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), "u8", total)
+        place, ends = np.arange(total), np.cumsum(lengths)
         left = np.repeat(ends, lengths) - place  # words from here to the end of the chunk
         own = place < np.repeat(ends - lengths + batch["starts"].to_numpy(), lengths)
-        langs, held = np.repeat(batch["lang"].to_numpy(), lengths), np.repeat(batch["held"].to_numpy(), lengths)
-        seeds = np.fromiter((known[lang.encode()] for lang in batch["lang"]), "u8", len(batch))
-        slots = filter_slots(np.repeat(seeds, lengths), np.fromiter(map(known.__getitem__, words), "u8", len(words)), parts)
-        passing = (bits[slots >> 3] >> (slots & 7).astype("u1") & 1).astype(bool)
+        langs = np.repeat(np.fromiter((known[lang.encode()] for lang in batch["lang"]), "u8", len(batch)), lengths)
+        held = np.repeat(batch["held"].to_numpy(), lengths)
+        slots = filter_slots(langs, hashes, parts)
+        good = (bits[slots >> 3] >> (slots & 7).astype("u1") & 1).astype(bool)
         for size in range(parts + 1, max(sizes) + 1):
-            passing = passing[:-1] & passing[1:]  # both phrases of size - 1 words inside
+            good = good[:-1] & good[1:]  # both phrases of size - 1 words inside
             if size in sizes:
-                for at in np.flatnonzero(passing & (own & (left >= size))[:len(passing)]).tolist():
-                    found[langs[at]][b" ".join(words[at:at + size])] += held[at]
-
-    def rows(found: dict) -> Iterator[pd.DataFrame]:
-        for lang, counts in found.items():
-            yield pd.DataFrame({"lang": lang, "phrase": list(counts), "f": np.fromiter(counts.values(), "i8", len(counts))})
-
-    return (chunks.select("lang", "chunk", "starts", "held").mapInPandas(count, "lang string, phrase binary, f long")
-            .groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f"))
-            .where(F.col("f") >= at_least))
+                at = np.flatnonzero(good & (own & (left >= size))[:len(good)])
+                found = np.zeros((len(at), len(places) + 2), "i8")
+                found[:, 0], found[:, -1] = langs[at].view("i8"), held[at]
+                for n in range(size):
+                    found[:, n + 1] = hashes[at + n].view("i8")
+                yield found
+
+    def summed(found: np.ndarray) -> pd.DataFrame:
+        mixed = np.zeros(len(found), "u8")
+        for column in found.T[:-1]:
+            mixed = (mixed ^ column.astype("u8")) * _MIX
+            mixed ^= mixed >> np.uint64(29)
+        found = found[np.argsort(mixed)]
+        first = np.flatnonzero(np.r_[True, (found[1:, :-1] != found[:-1, :-1]).any(axis=1)][:len(found)])
+        frame = pd.DataFrame(found[first, :-1], columns=["in_lang", *places])
+        return frame.assign(f=np.add.reduceat(found[:, -1], first) if len(first) else first)
+
+    schema = ", ".join(f"{name} long" for name in ["in_lang", *places, "f"])
+    found = (chunks.where("starts > 0").select("lang", "chunk", "starts", "held").mapInPandas(count, schema)
+             .groupBy("in_lang", *places).agg(F.sum("f").alias("f")).where(F.col("f") >= at_least))
+    # Spell the phrases out, a word at a time.
+    spelled = words.select(F.xxhash64("lang").alias("in_lang"), F.xxhash64("phrase").alias("hash"), "lang", "phrase")
+    for n, place in enumerate(places):
+        word = spelled.select("in_lang", F.col("hash").alias(place), F.col("phrase").alias(f"word{n}"),
+                              *(["lang"] if n == 0 else []))
+        found = found.join(word, ["in_lang", place], "inner" if n < min(sizes) else "left")
+    return found.select("lang", F.concat_ws(" ", *[f"word{n}" for n in range(len(places))]).alias("phrase"), "f")
 
 
 def scored(counts: DataFrame) -> DataFrame:
@@ -193,9 +219,10 @@ def collocations(docs: DataFrame, top: int = 2000, at_least: int = 30) -> DataFr
     ``und``.  Equal scores are ranked by count, then by the phrase's bytes.
     """
     chunks = staged(distinct_chunks(docs), "chunks")
-    words = staged(phrase_counts(chunks, (1,), at_least), "frequent-words")
-    pairs = staged(phrase_counts(chunks, (2,), at_least, 1, frequent_filter(words, 1)), "frequent-pairs")
-    longer = phrase_counts(chunks, tuple(range(3, LONGEST + 1)), at_least, 2, frequent_filter(pairs, 2))
+    words = staged(chunks.where((F.col("starts") == 0) & (F.col("held") >= at_least))
+                   .select("lang", F.col("chunk").cast("string").alias("phrase"), F.col("held").alias("f")), "frequent-words")
+    pairs = staged(phrase_counts(chunks, words, (2,), at_least, 1, frequent_filter(words, 1)), "frequent-pairs")
+    longer = phrase_counts(chunks, words, tuple(range(3, LONGEST + 1)), at_least, 2, frequent_filter(pairs, 2))
     counts = words.union(pairs).union(staged(longer, "frequent-phrases"))
     totals = chunks.groupBy("lang").agg(F.sum(F.col("held") * F.col("starts")).alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

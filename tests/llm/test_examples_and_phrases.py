@@ -117,3 +117,10 @@ def test_no_documents(spark):
     assert sentence_pieces.encode_texts(nothing).count() == 0
     assert collocations.collocations(nothing).count() == 0
     assert collocations.collocations(documents(spark, [None, ""])).count() == 0
+
+
+def test_words_are_counted_while_texts_are_cut(spark):
+    docs = documents(spark, ["one two. two three", "Two\tthree, one two", None]).selectExpr("'en' AS lang", "text")
+    chunks = collocations.distinct_chunks(docs)
+    assert {bytes(r.chunk): r.held for r in chunks.where("starts = 0").collect()} == {b"one": 2, b"two": 4, b"three": 2}
+    assert chunks.selectExpr("sum(held * starts)").first()[0] == 8
